@@ -143,10 +143,13 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         if kind in _BLOCK_AGG:
             summary_aggs.append(_BLOCK_AGG[kind](t).alias(t))
         elif kind == "first":
-            summary_aggs.append(F.min_by(t, order_struct).alias(t))
-        elif kind == "last_nonnull":
             summary_aggs.append(
-                F.max_by(t, F.when(F.col(t).isNotNull(), order_struct)).alias(t))
+                F.min(F.struct(order_struct.alias("o"), F.col(t).alias("v")))["v"].alias(t))
+        elif kind == "last_nonnull":
+            # max over structs skips the nulls produced for null values.
+            summary_aggs.append(F.max(F.when(
+                F.col(t).isNotNull(),
+                F.struct(order_struct.alias("o"), F.col(t).alias("v"))))["v"].alias(t))
         elif kind == "concat":
             # Block list in order: sort (order, array) pairs, then flatten.
             summary_aggs.append(F.flatten(F.transform(
