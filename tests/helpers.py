@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["user_behavior", "sensor_readings", "sensor_lines", "sensor_switches",
@@ -21,7 +22,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -29,8 +30,10 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
