@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, np.ndarray):
@@ -43,19 +43,39 @@ def rows(pdf: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in pdf[list(cols)].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return repr(_coarse(row))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(got: pd.DataFrame, exp: pd.DataFrame, cols=None):
+    """Multiset equality of rows; floats agree to a relative 1e-9."""
     cols = list(cols or exp.columns)
-    for c in cols:
-        if str(got[c].dtype).startswith("datetime64"):
-            got[c] = got[c].dt.tz_localize(None) if got[c].dt.tz is not None else got[c]
-            got[c] = got[c].astype("datetime64[us]")
-        if str(exp[c].dtype).startswith("datetime64"):
-            exp[c] = exp[c].dt.tz_localize(None) if exp[c].dt.tz is not None else exp[c]
-            exp[c] = exp[c].astype("datetime64[us]")
+    for frame in (got, exp):
+        for c in cols:
+            if str(frame[c].dtype).startswith("datetime64"):
+                if frame[c].dt.tz is not None:
+                    frame[c] = frame[c].dt.tz_localize(None)
+                frame[c] = frame[c].astype("datetime64[us]")
     g, e = rows(got, cols), rows(exp, cols)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
-    diff = [(a, b) for a, b in zip(g, e) if a != b]
+    diff = [(a, b) for a, b in zip(g, e) if not _same(a, b)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
