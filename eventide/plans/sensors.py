@@ -19,6 +19,7 @@ from eventide.operators.grouped import apply_sorted_groups
 from eventide.operators.ranking import top_n_values
 from eventide.operators.windows import (
     ms_to_ts, sliding_agg, tumbling_agg, tumbling_start_ms)
+from eventide.sources import sensor_files as SF
 from eventide.sources.tables import read_table
 
 FREEZING_F = 32.0
@@ -322,3 +323,56 @@ FROM (SELECT *, floor(timestamp / 10000)::BIGINT * 10000 AS w FROM sensor_readin
 GROUP BY id, w"""
 EVENT_TIME_REMINDERS_REFERENCE_SQL = """
 SELECT DISTINCT id, timestamp + 10000 AS due_ms FROM sensor_readings"""
+
+
+# --- sensor text files ----------------------------------------------------------
+
+def sensor_file_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted readings of the raw sensor lines (rejected lines go to the
+    quarantine branch of the same pass; see ``sensor_files.write_parsed``)."""
+    tagged = SF.parse_sensor_lines(read_table(spark, base_dir, "sensor_lines"))
+    return SF.accepted_readings(tagged)
+
+
+SENSOR_1_CSV_SQL = "SELECT id, temperature FROM {view} WHERE id = 'sensor_1'"
+
+
+def sensor_csv_table_filter(spark: SparkSession, base_dir: str,
+                            view: str = "sensor_csv") -> DataFrame:
+    """The raw lines registered as a CSV table with the declared schema, then
+    ``id, temperature`` of sensor_1 -- here as SQL; :func:`csv_sensor_1_expr`
+    gives the same rows through expressions."""
+    SF.register_csv_table(read_table(spark, base_dir, "sensor_lines"), view)
+    return spark.sql(SENSOR_1_CSV_SQL.format(view=view))
+
+
+def csv_sensor_1_expr(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SF.csv_sensor_table(read_table(spark, base_dir, "sensor_lines"))
+    return t.where("parsed").select("id", "temperature").where("id = 'sensor_1'")
+
+
+_TRIM = "'^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$'"
+_DEC = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+SENSOR_FILE_PARSE_REFERENCE_SQL = f"""
+WITH s AS (SELECT line_no, string_split(line, ',') AS f FROM sensor_lines),
+t AS (SELECT line_no, regexp_replace(f[1], {_TRIM}, '', 'g') AS a,
+             regexp_replace(f[2], {_TRIM}, '', 'g') AS b,
+             regexp_replace(f[3], {_TRIM}, '', 'g') AS c
+      FROM s WHERE len(f) = 3),
+u AS (SELECT line_no, CASE WHEN length(a) >= 2 AND starts_with(a, '"') AND ends_with(a, '"')
+                           THEN substring(a, 2, length(a) - 2) ELSE a END AS id, b, c FROM t)
+SELECT line_no, id, b::BIGINT AS timestamp, c::DOUBLE AS temperature FROM u
+WHERE id <> '' AND regexp_full_match(b, '-?[0-9]+') AND TRY_CAST(b AS BIGINT) IS NOT NULL
+  AND regexp_full_match(c, {_DEC}) AND isfinite(TRY_CAST(c AS DOUBLE))"""
+
+SENSOR_CSV_TABLE_FILTER_REFERENCE_SQL = f"""
+WITH s AS (SELECT regexp_replace(line, '\\r$', '') AS l FROM sensor_lines),
+t AS (SELECT l, string_split(l, ',') AS f FROM s
+      WHERE len(string_split(regexp_replace(l, '"[^"]*"', '', 'g'), ',')) = 3),
+u AS (SELECT CASE WHEN length(f[1]) >= 2 AND starts_with(f[1], '"') AND ends_with(f[1], '"')
+                  THEN substring(f[1], 2, length(f[1]) - 2) ELSE f[1] END AS id,
+             f[2] AS b, f[3] AS c FROM t)
+SELECT id, c::DOUBLE AS temperature FROM u
+WHERE id = 'sensor_1' AND regexp_full_match(b, '-?[0-9]+') AND TRY_CAST(b AS BIGINT) IS NOT NULL
+  AND regexp_full_match(c, {_DEC})"""
