@@ -127,3 +127,42 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "10 seconds",
 
     return src.groupBy("order_id").applyInPandasWithState(
         step, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def late_tagged_stream(readings: DataFrame, delay: str = "1 millisecond"):
+    """Tag each reading late when its time is below the watermark current
+    for its micro-batch (the largest time of earlier batches minus the
+    delay).  A stateful operator is used only to read that watermark; it
+    keeps no state, so it sees every row, late ones included."""
+    src = (readings.withColumn("_t", F.timestamp_millis("timestamp"))
+           .withWatermark("_t", delay)
+           .select("id", "seq", "timestamp", "temperature", "_t"))
+    schema = "seq long, id string, timestamp long, temperature double, late boolean"
+
+    def step(key, pdfs, state):
+        wm = state.getCurrentWatermarkMs()
+        for pdf in pdfs:
+            yield pd.DataFrame({
+                "seq": pdf["seq"], "id": pdf["id"], "timestamp": pdf["timestamp"],
+                "temperature": pdf["temperature"],
+                "late": (pdf["timestamp"] < wm) if wm > 0 else False,
+            })
+
+    return src.groupBy("id").applyInPandasWithState(
+        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def split_sinks(on_time_dir: str, late_dir: str):
+    """``foreachBatch`` callback writing on-time and late rows to separate
+    folders from one pass over the batch, idempotently per batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for flag, folder in ((False, on_time_dir), (True, late_dir)):
+                (batch.where(F.col("late") == flag).drop("late")
+                 .withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(folder))
+        finally:
+            batch.unpersist()
+    return write
