@@ -57,32 +57,34 @@ def range_blocks(df: DataFrame, order_col: str,
     return df.withColumn(BLOCK, blk), n_blocks
 
 
-def prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
-               inclusive: bool, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
-               ) -> DataFrame:
+def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],
+               out_col: str | Sequence[str], inclusive: bool,
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """``out_col`` = max of ``value_col`` over all rows ordered before this one.
 
     ``inclusive=False`` takes rows with a strictly smaller order value (so
     redelivered copies sharing a position do not see each other);
     ``inclusive=True`` also takes rows sharing the position.  Null when no
-    such row holds a value.
+    such row holds a value.  Several value columns (with as many output
+    columns) are computed in the same pass.
 
-    Plan: per-block maxima (a few thousand rows, proven by construction),
-    an exclusive prefix over them, broadcast back, combined with a running
-    maximum inside each block.
+    Plan: per-block maxima (one row per block, a bound fixed by
+    construction), an exclusive prefix over them, broadcast back, combined
+    with a running maximum inside each block.
     """
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     b, _ = range_blocks(df, order_col, rows_per_block)
-    per_block = b.groupBy(BLOCK).agg(F.max(value_col).alias("_bmax"))
+    per_block = b.groupBy(BLOCK).agg(*[F.max(v).alias(f"_bmax{i}") for i, v in enumerate(values)])
+    earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = per_block.select(
-        BLOCK,
-        F.max("_bmax").over(Window.orderBy(BLOCK).rowsBetween(
-            Window.unboundedPreceding, -1)).alias("_before"))
+        BLOCK, *[F.max(f"_bmax{i}").over(earlier).alias(f"_before{i}") for i in range(len(values))])
     inner = (Window.partitionBy(BLOCK).orderBy(order_col)
              .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    return (b.join(F.broadcast(before), BLOCK, "left")
-            .withColumn(out_col, F.greatest(F.col("_before"),
-                                            F.max(value_col).over(inner)))
-            .drop("_before", BLOCK))
+    out = b.join(F.broadcast(before), BLOCK, "left")
+    for i, (v, o) in enumerate(zip(values, outs)):
+        out = out.withColumn(o, F.greatest(F.col(f"_before{i}"), F.max(v).over(inner)))
+    return out.drop(BLOCK, *[f"_before{i}" for i in range(len(values))])
 
 
 def with_watermark_column(df: DataFrame, time_ms_col: str, delay_ms: int,

@@ -153,3 +153,29 @@ class OrderTimeout(KeyMachine):
         if self.timer is not None:
             self._fire(out)
         return out
+
+
+class TopNChanges(KeyMachine):
+    """Keeps a group's top ``n`` of (item, running count) and reports an
+    add message for every rank whose (item, count) changes.  A ``carry``
+    row seeds the ranking that held before the group's first row."""
+
+    def __init__(self, key: tuple, n: int, key_names: tuple[str, ...]):
+        self.key = dict(zip(key_names, key))
+        self.n = n
+        self.top: list[tuple[int, int]] = []   # (-count, item), best first
+
+    def row(self, r):
+        if r["kind"] == "carry":
+            carried = [] if r["top"] is None else list(r["top"])
+            self.top = sorted((-e["c"], e["item"]) for e in carried)[: self.n]
+            return []
+        item, count = r["item_id"], r["views"]
+        new = sorted([e for e in self.top if e[1] != item] + [(-count, item)])[: self.n]
+        out = []
+        for rank, entry in enumerate(new, start=1):
+            if rank > len(self.top) or self.top[rank - 1] != entry:
+                out.append(dict(self.key, rank=rank, item_id=entry[1], views=-entry[0],
+                                seq=r["seq"]))
+        self.top = new
+        return out

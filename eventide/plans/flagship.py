@@ -8,10 +8,12 @@ category, as SQL text, and as a printable report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.arrival import BLOCK, keyed_running, range_blocks
 from eventide.operators.ranking import top_n
+from eventide.operators.statemachines import TopNChanges, ordered_scan
 from eventide.operators.windows import ms_to_ts, sliding_count_by_panes
 from eventide.sources.tables import read_table
 
@@ -123,6 +125,56 @@ def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return render_report(hot_items(spark, base_dir))
 
 
+def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
+    """Every add message of the incrementally maintained ranking: after each
+    view (in arrival order), each rank of each of its windows whose
+    (item, views) changed, including ranks that later views replace.
+
+    Counts only grow, so the ranking after a stretch of rows is the top
+    ``n`` of (ranking before it) merged with (the stretch's own top ``n`` by
+    latest count).  Per (window, block of arrival positions) those tops are
+    small summaries; merging the earlier ones gives every block the ranking
+    it starts from, and the blocks are then replayed in parallel.
+    """
+    views = page_views(read_table(spark, base_dir, "user_behavior"))
+    exploded = views.select("item_id", "seq", F.explode(F.sequence(
+        F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + SLIDE_MS,
+        F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + WINDOW_MS,
+        F.lit(SLIDE_MS))).alias("window_end_ms"))
+    counted = keyed_running(exploded, ["item_id", "window_end_ms"], ["seq"],
+                            [("views", "count", F.lit(1))])
+    blocked, _ = range_blocks(counted, "seq")
+    grp = ["window_end_ms", BLOCK]
+    best = top_n(blocked.groupBy(*grp, "item_id").agg(F.max("views").alias("c")),
+                 grp, [F.col("c").desc(), F.col("item_id").asc()], n)
+    tops = best.groupBy(*grp).agg(F.collect_list(F.struct(
+        F.col("c"), F.col("item_id").alias("item"))).alias("top"))
+    earlier = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(
+        Window.unboundedPreceding, -1)
+    merged = F.flatten(F.collect_list("top").over(earlier))
+    # Keep each item's highest count, then the n best (count desc, item asc).
+    by_item = F.array_sort(F.transform(merged, lambda e: F.struct(
+        e["item"].alias("item"), (-e["c"]).alias("nc"))))
+    firsts = F.filter(by_item, lambda e, i: (i == 0) | (e["item"] != by_item[i - 1]["item"]))
+    entering = F.slice(F.array_sort(F.transform(firsts, lambda e: F.struct(
+        e["nc"].alias("nc"), e["item"].alias("item")))), 1, n)
+    carry = tops.select(*grp, F.transform(entering, lambda e: F.struct(
+        (-e["nc"]).alias("c"), e["item"].alias("item"))).alias("top"))
+    events = (blocked.select(*grp, "item_id", "views", "seq", F.lit("row").alias("kind"),
+                             F.lit(None).cast("array<struct<c:bigint,item:bigint>>").alias("top"))
+              .unionByName(carry.select(*grp, F.lit(None).cast("bigint").alias("item_id"),
+                                        F.lit(None).cast("bigint").alias("views"),
+                                        F.lit(-1).cast("bigint").alias("seq"),
+                                        F.lit("carry").alias("kind"), "top")))
+    changes = ordered_scan(events, grp, ["seq", "views"],
+                           lambda k: TopNChanges(k, n, ("window_end_ms", BLOCK)),
+                           f"window_end_ms long, {BLOCK} int, rank int, item_id long, "
+                           "views long, seq long",
+                           columns=["kind", "item_id", "views", "seq", "top"])
+    return changes.select(ms_to_ts("window_end_ms").alias("window_end"), "rank", "item_id",
+                          "views", "seq")
+
+
 # Reference SQL (DuckDB dialect) for the ranking, used by the tests: each
 # view at second t lies in the 12 windows ending at
 # (t // 300 + i) * 300 for i = 1..12.

@@ -68,3 +68,58 @@ def order_state(df: pd.DataFrame, wait: int = 5_000) -> list[tuple]:
         if timer is not None and state == "create":
             out.append((key, "timeout", timer))
     return out
+
+
+def early_event_time(df: pd.DataFrame, size: int = 10_000, delay: int = 1) -> list[tuple]:
+    """Ticks when the watermark first enters a whole second inside a
+    window, finals when it reaches the window end; late rows dropped."""
+    df = df.sort_values("seq", kind="stable")
+    per_seq = df.groupby("seq")["timestamp"].max().sort_index()
+    wm_of = (per_seq.cummax().shift(1) - delay).to_dict()
+    counts: dict[tuple, int] = {}
+    final: set = set()
+    out = []
+    last_sec = None
+    for seq, g in df.groupby("seq", sort=True):
+        wm = wm_of[seq]
+        if wm == wm:
+            sec = int(wm // 1000)
+            if last_sec is None or sec > last_sec:
+                last_sec = sec
+                for (i, ws), n in counts.items():
+                    if (i, ws) in final:
+                        continue
+                    if ws < sec * 1000 < ws + size:
+                        out.append((i, ws, sec * 1000, n, False))
+                    elif sec * 1000 >= ws + size:
+                        out.append((i, ws, ws + size, n, True))
+                        final.add((i, ws))
+        for i, t in zip(g["id"], g["timestamp"]):
+            ws = t - t % size
+            if last_sec is not None and last_sec * 1000 >= ws + size:
+                continue
+            counts[(i, ws)] = counts.get((i, ws), 0) + 1
+    for (i, ws), n in counts.items():
+        if (i, ws) not in final:
+            out.append((i, ws, ws + size, n, True))
+    return out
+
+
+def hot_items_changes(ub: pd.DataFrame, n: int = 3) -> list[tuple]:
+    """Add messages of the running top-n per sliding window, row by row."""
+    v = ub[ub["behavior"] == "pv"].sort_values("seq", kind="stable")
+    counts: dict[tuple, int] = {}
+    tops: dict[int, list] = {}
+    out = []
+    for item, ts, seq in zip(v["item_id"], v["ts"], v["seq"]):
+        first_end = (ts * 1000 - (ts * 1000) % 300_000) + 300_000
+        for k in range(12):
+            we = first_end + k * 300_000
+            c = counts[(item, we)] = counts.get((item, we), 0) + 1
+            old = tops.get(we, [])
+            new = sorted([e for e in old if e[1] != item] + [(-c, item)])[:n]
+            for rank, e in enumerate(new, start=1):
+                if rank > len(old) or old[rank - 1] != e:
+                    out.append((we, rank, e[1], -e[0], seq))
+            tops[we] = new
+    return out

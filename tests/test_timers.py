@@ -34,3 +34,29 @@ def test_order_state_matches_model(spark, data_dir, folder):
     got = [tuple(r) for r in timers.order_timeout_state(spark, base).collect()]
     exp = models.order_state(pd.read_parquet(f"{base}/order_events.parquet"))
     assert Counter(got) == Counter(exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_early_results_event_time_matches_model(spark, data_dir, folder):
+    from eventide.plans import lateness
+
+    base = f"{data_dir}/{folder}"
+    df = lateness.early_results_event_time(spark, base).toPandas()
+    got = Counter(
+        (r.id, int(pd.Timestamp(r.window_start).value // 10**6),
+         int(pd.Timestamp(r.at).value // 10**6), r.count, r.final)
+        for r in df.itertuples())
+    exp = models.early_event_time(pd.read_parquet(f"{base}/sensor_readings.parquet"))
+    assert got == Counter(exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_hot_items_changelog_matches_model(spark, data_dir, folder):
+    from eventide.plans import flagship
+
+    base = f"{data_dir}/{folder}"
+    df = flagship.hot_items_changelog(spark, base).toPandas()
+    got = Counter((int(pd.Timestamp(r.window_end).value // 10**6), r.rank, r.item_id, r.views, r.seq)
+                  for r in df.itertuples())
+    exp = models.hot_items_changes(pd.read_parquet(f"{base}/user_behavior.parquet"))
+    assert got == Counter(exp)
