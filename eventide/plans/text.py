@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import udfs as U
-from eventide.functions.scalars import ASCII_WHITESPACE_PATTERN, split_keep_leading
+from eventide.functions.scalars import (
+    ASCII_WHITESPACE_PATTERN, split_keep_leading, utf16_length)
 from eventide.operators.arrival import keyed_running
 from eventide.operators.transforms import repeat_rows
 from eventide.operators.windows import ms_to_ts, tumbling_start_ms
@@ -91,9 +92,25 @@ def udtf_split(spark: SparkSession, base_dir: str, view: str = "text_lines_view"
     return spark.sql(UDTF_SPLIT_SQL.format(view=view, fn=fn))
 
 
-def lateral_split(spark: SparkSession, base_dir: str, view: str = "text_lines_view") -> DataFrame:
-    """Left lateral join of every line to its pieces; lines without pieces
-    keep one row of nulls."""
+def lateral_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Left lateral join of every line to its '#'-pieces; lines without
+    pieces (only '#', or null) keep one row of nulls.
+
+    Written as a generator over each row (``posexplode_outer``): a narrow
+    step with no shuffle.  :func:`lateral_split_sql` is the same join in SQL
+    text; Spark decorrelates that form into a distinct over the lines and a
+    join back on the line text, which costs a shuffle of the texts.
+    """
+    lines = _lines(spark, base_dir)
+    out = lines.select("line_id", F.col("line").alias("s"), F.posexplode_outer(
+        split_keep_leading("line", "#")).alias("pos", "word"))
+    return out.select("line_id", "s", F.col("pos").cast("int").alias("pos"), "word",
+                      utf16_length("word").alias("length"))
+
+
+def lateral_split_sql(spark: SparkSession, base_dir: str,
+                      view: str = "text_lines_view") -> DataFrame:
+    """:func:`lateral_split` through the registered table function in SQL."""
     fn = U.register_hash_split(spark)
     _lines(spark, base_dir).createOrReplaceTempView(view)
     return spark.sql(LATERAL_SPLIT_SQL.format(view=view, fn=fn))

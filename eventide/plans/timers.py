@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.arrival import with_arrival_clock
+from eventide.operators.arrival import keyed_lag, keyed_running, with_arrival_clock
+from eventide.operators.chains import chain_starts
 from eventide.operators.statemachines import (
     AnchoredCount, OrderTimeout, RisingAlert, ordered_scan)
 from eventide.sources.tables import read_table
@@ -19,6 +20,15 @@ from eventide.sources.tables import read_table
 PERIOD_MS = 10_000
 RISE_MS = 1_000
 PAY_WAIT_MS = 5_000
+# Rows of one key that one task may walk in order; keys above it use the
+# chunked chain evaluation, which splits a key over many tasks.
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest key (one small aggregate)."""
+    n = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(n or 0)
 
 
 def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
@@ -28,23 +38,94 @@ def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFram
                         "id string, end_ms long, count long", columns=["clock"])
 
 
-def anchored_window_count(spark: SparkSession, base_dir: str,
-                          period_ms: int = PERIOD_MS) -> DataFrame:
+def anchored_counts_parallel(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
+    """:func:`anchored_counts` without walking a sensor's rows in one task.
+
+    Period starts are the greedy chain over each sensor's distinct clock
+    values (see :mod:`eventide.operators.chains`); every row belongs to the
+    latest start at or before its clock, found with a blocked as-of scan over
+    the per-(sensor, clock) row counts.
+    """
+    clocked = with_arrival_clock(readings.select("id", "timestamp", "seq"), "timestamp")
+    # Read four times below: cut the lineage once (reliable checkpoint in the
+    # shared checkpoint folder) instead of recomputing the clock each time.
+    per_value = clocked.groupBy("id", "clock").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    starts = chain_starts(per_value, ["id"], "clock", period_ms).withColumn(
+        "_start", F.col("clock"))
+    marked = per_value.join(starts, ["id", "clock"], "left")
+    owned = keyed_running(marked, ["id"], ["clock"],
+                          [("_period", "last_nonnull", F.col("_start"))])
+    return (owned.groupBy("id", "_period").agg(F.sum("n").alias("count"))
+            .select("id", (F.col("_period") + period_ms).alias("end_ms"),
+                    F.col("count").cast("long")))
+
+
+def anchored_window_count(spark: SparkSession, base_dir: str, period_ms: int = PERIOD_MS,
+                          max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
     """Per sensor, rows per period opened by the first row after the last
-    period closed, each ``period_ms`` long on the arrival clock."""
-    return anchored_counts(read_table(spark, base_dir, "sensor_readings"), period_ms)
+    period closed, each ``period_ms`` long on the arrival clock.
 
+    Both evaluations are exact; the ordered walk is used while every sensor
+    fits the per-task budget, the chunked chain beyond it.
+    """
+    r = read_table(spark, base_dir, "sensor_readings")
+    if largest_group(r, ["id"]) <= max_rows_per_task:
+        return anchored_counts(r, period_ms)
+    return anchored_counts_parallel(r, period_ms)
 
-def rising_alert(spark: SparkSession, base_dir: str, duration_ms: int = RISE_MS) -> DataFrame:
-    """Alerts when a sensor keeps rising for ``duration_ms`` of arrival clock
-    with no fall in between."""
-    r = read_table(spark, base_dir, "sensor_readings").select(
-        "id", "timestamp", "temperature", "seq")
+
+def rising_alerts_ordered(readings: DataFrame, duration_ms: int = RISE_MS) -> DataFrame:
+    r = readings.select("id", "timestamp", "temperature", "seq")
     clocked = with_arrival_clock(r, "timestamp").where(F.col("temperature").isNotNull())
     return ordered_scan(clocked, ["id"], ["seq"], lambda k: RisingAlert(k, duration_ms),
                         "id string, alert_ms long", columns=["clock", "temperature"])
 
 
+def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS) -> DataFrame:
+    """:func:`rising_alerts_ordered` without walking a sensor in one task.
+
+    A fall (or a previous value of 0.0) cancels any timer, so cancels cut a
+    sensor's readings into segments.  Inside a segment the timers are set by
+    the greedy chain over the clocks of its rises (the first rise, then the
+    first rise more than ``duration`` after the last setter), and a timer
+    fires exactly when the next segment starts after it, or no segment
+    follows.
+    """
+    r = readings.select("id", "timestamp", "temperature", "seq")
+    clocked = with_arrival_clock(r, "timestamp").where(F.col("temperature").isNotNull())
+    x = keyed_lag(clocked, ["id"], ["seq"], "seq", F.col("temperature"), 1, prefix="_prev")
+    prev = F.coalesce(F.col("_prev1"), F.lit(0.0))
+    x = (x.withColumn("_cancel", (prev == 0.0) | (F.col("temperature") < prev))
+         .withColumn("_rise", (prev != 0.0) & (F.col("temperature") > prev)))
+    x = keyed_running(x, ["id"], ["seq"], [("_seg", "sum", F.col("_cancel").cast("long"))])
+    segs = x.groupBy("id", "_seg").agg(F.min("clock").alias("_from"))
+    ends = segs.select("id", (F.col("_seg") - 1).alias("_seg"), F.col("_from").alias("_end"))
+    rises = x.where("_rise").select("id", "_seg", "clock")
+    spans = rises.groupBy("id", "_seg").agg(F.min("clock").alias("_first"),
+                                            F.max("clock").alias("_last"))
+    single = spans.where(F.col("_last") <= F.col("_first") + duration_ms).select(
+        "id", "_seg", F.col("_first").alias("clock"))
+    long_segs = spans.where(F.col("_last") > F.col("_first") + duration_ms).select("id", "_seg")
+    chained = chain_starts(rises.join(long_segs, ["id", "_seg"]), ["id", "_seg"], "clock",
+                           duration_ms)
+    setters = single.unionByName(chained)
+    due = (setters.join(ends, ["id", "_seg"], "left")
+           .withColumn("alert_ms", F.col("clock") + duration_ms))
+    return (due.where(F.col("_end").isNull() | (F.col("_end") > F.col("alert_ms")))
+            .select("id", "alert_ms"))
+
+
+def rising_alert(spark: SparkSession, base_dir: str, duration_ms: int = RISE_MS,
+                 max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Alerts when a sensor keeps rising for ``duration_ms`` of arrival clock
+    with no fall in between (ordered walk within the per-task budget,
+    chunked chains beyond it; both exact)."""
+    r = read_table(spark, base_dir, "sensor_readings")
+    if largest_group(r, ["id"]) <= max_rows_per_task:
+        return rising_alerts_ordered(r, duration_ms)
+    return rising_alerts_parallel(r, duration_ms)
+
+
 def order_timeout_state(spark: SparkSession, base_dir: str,
                         wait_ms: int = PAY_WAIT_MS) -> DataFrame:
     """Payments (main output) and timeouts (side output, ``status =

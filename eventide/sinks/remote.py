@@ -7,8 +7,9 @@ the client, also on failure.  Nothing passes through the driver.
 
 Clients implement ``send(chunk: list[dict])`` and ``close()``.  Two kinds are
 provided per store: a network client for a live service, and a folder client
-that records each request as one JSON-lines file, which makes the delivered
-state readable with Spark (used where no service is reachable).
+that records every request (one JSON-lines file per task, requests numbered),
+which makes the delivered state readable with Spark where no service is
+reachable.
 """
 
 from __future__ import annotations
@@ -63,24 +64,42 @@ class RedisHashClient:
         self.conn.close()
 
 
+class _RecordingFile:
+    """One JSON-lines file per task, published by an atomic rename when the
+    task closes its client -- also after a failure, since a live store would
+    have applied the requests already sent.  Each request is numbered."""
+
+    def __init__(self, folder: str, prefix: str):
+        self.dir = local_path(folder)
+        os.makedirs(self.dir, exist_ok=True)
+        self.name = f"{prefix}-{uuid.uuid4().hex}.jsonl"
+        self.tmp = os.path.join(self.dir, "." + self.name)
+        self.f = open(self.tmp, "w", encoding="utf-8")
+        self.requests = 0
+
+    def write(self, records: list[dict]) -> None:
+        self.requests += 1
+        for r in records:
+            self.f.write(json.dumps({"request": self.requests, **r}) + "\n")
+
+    def publish(self) -> None:
+        self.f.close()
+        os.replace(self.tmp, os.path.join(self.dir, self.name))
+
+
 class FolderHashClient:
-    """Records each pipelined chunk of one batch as a JSON-lines file."""
+    """Records each pipelined chunk of one batch (``batch_id``) of ``HSET``
+    commands."""
 
     def __init__(self, folder: str, hash_name: str, batch_id: int):
-        self.dir = os.path.join(local_path(folder), hash_name)
+        self.out = _RecordingFile(os.path.join(folder, hash_name), f"batch-{batch_id:012d}")
         self.batch_id = batch_id
-        os.makedirs(self.dir, exist_ok=True)
 
     def send(self, chunk: list[dict]) -> None:
-        name = f"batch-{self.batch_id:012d}-{uuid.uuid4().hex}.jsonl"
-        tmp = os.path.join(self.dir, "." + name)
-        with open(tmp, "w", encoding="utf-8") as f:
-            for r in chunk:
-                f.write(json.dumps({"batch": self.batch_id, **r}) + "\n")
-        os.replace(tmp, os.path.join(self.dir, name))
+        self.out.write([{"batch": self.batch_id, **r} for r in chunk])
 
     def close(self) -> None:
-        pass
+        self.out.publish()
 
 
 def hash_payloads(df: DataFrame, field_col: str, value_text: "F.Column",
@@ -126,22 +145,16 @@ class HttpBulkIndexClient:
 
 
 class FolderIndexClient:
-    """Records each bulk request as a JSON-lines file of (doc_id, body)."""
+    """Records each bulk request of (doc_id, body) documents."""
 
     def __init__(self, folder: str, index: str):
-        self.dir = os.path.join(local_path(folder), index)
-        os.makedirs(self.dir, exist_ok=True)
+        self.out = _RecordingFile(os.path.join(folder, index), "bulk")
 
     def send(self, chunk: list[dict]) -> None:
-        name = f"bulk-{uuid.uuid4().hex}.jsonl"
-        tmp = os.path.join(self.dir, "." + name)
-        with open(tmp, "w", encoding="utf-8") as f:
-            for r in chunk:
-                f.write(json.dumps({"doc_id": r["doc_id"], "body": r["body"]}) + "\n")
-        os.replace(tmp, os.path.join(self.dir, name))
+        self.out.write([{"doc_id": r["doc_id"], "body": r["body"]} for r in chunk])
 
     def close(self) -> None:
-        pass
+        self.out.publish()
 
 
 def read_folder_index(spark: SparkSession, folder: str, index: str) -> DataFrame:

@@ -207,3 +207,11 @@ def test_changelog(spark, tables):
     got = sorted((r["seq"], r["is_add"], r["avg_temp"])
                  for r in running.aggregate_changelog(spark, base).collect())
     assert got == [(1, True, 10.0), (2, False, 10.0), (2, True, 15.0)]
+
+
+def test_lateral_split_forms_agree(spark, tables):
+    base = tables(text_lines=[(1, 0, "hello#world"), (2, 0, "a##b#"), (3, 0, "#"),
+                              (4, 0, ""), (5, 0, None), (6, 0, "x\U0001F600#")])
+    cols = ("line_id", "s", "pos", "word", "length")
+    assert rows_of(text.lateral_split(spark, base), *cols) == \
+        rows_of(text.lateral_split_sql(spark, base), *cols)

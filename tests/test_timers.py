@@ -60,3 +60,13 @@ def test_hot_items_changelog_matches_model(spark, data_dir, folder):
                   for r in df.itertuples())
     exp = models.hot_items_changes(pd.read_parquet(f"{base}/user_behavior.parquet"))
     assert got == Counter(exp)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chunked_chain_paths_match_models(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    sr = pd.read_parquet(f"{base}/sensor_readings.parquet")
+    got = [tuple(r) for r in timers.anchored_window_count(spark, base, max_rows_per_task=0).collect()]
+    assert Counter(got) == Counter(models.anchored(sr))
+    got = [tuple(r) for r in timers.rising_alert(spark, base, max_rows_per_task=0).collect()]
+    assert Counter(got) == Counter(models.rising(sr))
