@@ -28,7 +28,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.grouped import apply_sorted_groups
+import numpy as np
+
+from eventide.operators.grouped import apply_sorted_batches, apply_sorted_groups
 
 NONE = -(1 << 62)
 
@@ -82,12 +84,73 @@ def chunk_size_for(vals: DataFrame, groups: Sequence[str], target_values: int) -
     return max(1, int(target_values / dens))
 
 
+def _walk_small_groups(pdf: pd.DataFrame, groups: list[str], value: str, w: int) -> pd.DataFrame:
+    """Chains of many complete groups at once (rows sorted by group, then
+    value, distinct): one global search on a composite (group, value) key
+    gives every row's successor, then all chains advance together."""
+    n = len(pdf)
+    new = np.zeros(n, dtype=bool)
+    new[0] = True
+    for g in groups:
+        col = pdf[g]
+        prev = col.shift(1)
+        new |= ~((col == prev) | (col.isna() & prev.isna())).to_numpy()
+    codes = np.cumsum(new) - 1
+    vals = pdf[value].to_numpy(dtype=np.int64)
+    vmin = int(vals.min())
+    span = int(vals.max()) - vmin + w + 1
+    if (int(codes[-1]) + 1) * span >= (1 << 62):
+        parts = [_walk_small_groups(pdf.iloc[i:j].reset_index(drop=True), groups, value, w)
+                 for i, j in _split_points(new)]
+        return pd.concat(parts, ignore_index=True)
+    key = codes * span + (vals - vmin)
+    j = np.searchsorted(key, key + w, side="left")
+    jj = np.minimum(j, n - 1)
+    nxt = np.where((j < n) & (codes[jj] == codes), jj, -1)
+    member = np.zeros(n, dtype=bool)
+    cur = np.flatnonzero(new)
+    while cur.size:
+        member[cur] = True
+        cur = nxt[cur]
+        cur = cur[cur >= 0]
+    return pdf.loc[member, [*groups, value]]
+
+
+def _split_points(new: np.ndarray) -> list[tuple[int, int]]:
+    starts = list(np.flatnonzero(new)) + [len(new)]
+    return [(starts[i], starts[i + 1]) for i in range(len(starts) - 1)]
+
+
 def chain_starts(df: DataFrame, groups: Sequence[str], value: str, gap: int,
                  chunk_buckets: int | None = None,
                  target_values: int = 100_000) -> DataFrame:
     """Distinct ``value``s of each group that are elements of the greedy
     chain with the given ``gap``; returns ``groups`` + ``value``.
 
+    Groups of at most ``target_values`` distinct values are walked whole,
+    many per Arrow batch with vectorised searches; larger groups are split
+    into chunks as described above.
+    """
+    groups = list(groups)
+    w = gap + 1
+    distinct = df.select(*groups, value).where(F.col(value).isNotNull()).distinct()
+    sizes = distinct.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.where(F.col("_n") > target_values).select(*groups)
+    key_schema = ", ".join(f"{g} {dict(df.dtypes)[g]}" for g in groups)
+    small = apply_sorted_batches(
+        distinct.join(big, groups, "left_anti"), groups, [value],
+        lambda pdf: _walk_small_groups(pdf, groups, value, w), f"{key_schema}, {value} long")
+    if big.limit(1).count() == 0:
+        return small
+    large = _chunked_chain(distinct.join(big, groups, "left_semi"), groups, value, gap,
+                           chunk_buckets, target_values)
+    return small.unionByName(large)
+
+
+def _chunked_chain(df: DataFrame, groups: list[str], value: str, gap: int,
+                   chunk_buckets: int | None, target_values: int) -> DataFrame:
+    """Chain elements of large groups through per-chunk transfer tables.
+
     ``chunk_buckets`` defaults to a size giving the densest group about
     ``target_values`` values per chunk: sparse groups are one chunk, a hot
     group is split into many.

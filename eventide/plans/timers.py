@@ -38,7 +38,8 @@ def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFram
                         "id string, end_ms long, count long", columns=["clock"])
 
 
-def anchored_counts_parallel(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
+def anchored_counts_parallel(readings: DataFrame, period_ms: int = PERIOD_MS,
+                             chain_target: int = 100_000) -> DataFrame:
     """:func:`anchored_counts` without walking a sensor's rows in one task.
 
     Period starts are the greedy chain over each sensor's distinct clock
@@ -50,7 +51,8 @@ def anchored_counts_parallel(readings: DataFrame, period_ms: int = PERIOD_MS) ->
     # Read four times below: cut the lineage once (reliable checkpoint in the
     # shared checkpoint folder) instead of recomputing the clock each time.
     per_value = clocked.groupBy("id", "clock").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    starts = chain_starts(per_value, ["id"], "clock", period_ms).withColumn(
+    starts = chain_starts(per_value, ["id"], "clock", period_ms,
+                          target_values=chain_target).withColumn(
         "_start", F.col("clock"))
     marked = per_value.join(starts, ["id", "clock"], "left")
     owned = keyed_running(marked, ["id"], ["clock"],
@@ -81,7 +83,8 @@ def rising_alerts_ordered(readings: DataFrame, duration_ms: int = RISE_MS) -> Da
                         "id string, alert_ms long", columns=["clock", "temperature"])
 
 
-def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS) -> DataFrame:
+def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS,
+                           chain_target: int = 100_000) -> DataFrame:
     """:func:`rising_alerts_ordered` without walking a sensor in one task.
 
     A fall (or a previous value of 0.0) cancels any timer, so cancels cut a
@@ -107,7 +110,7 @@ def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS) -> D
         "id", "_seg", F.col("_first").alias("clock"))
     long_segs = spans.where(F.col("_last") > F.col("_first") + duration_ms).select("id", "_seg")
     chained = chain_starts(rises.join(long_segs, ["id", "_seg"]), ["id", "_seg"], "clock",
-                           duration_ms)
+                           duration_ms, target_values=chain_target)
     setters = single.unionByName(chained)
     due = (setters.join(ends, ["id", "_seg"], "left")
            .withColumn("alert_ms", F.col("clock") + duration_ms))

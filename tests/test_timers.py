@@ -63,10 +63,14 @@ def test_hot_items_changelog_matches_model(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_chunked_chain_paths_match_models(spark, data_dir, folder):
+@pytest.mark.parametrize("target", [100_000, 5])
+def test_chain_paths_match_models(spark, data_dir, folder, target):
+    """target 100 000: whole groups walked together; 5: every group is split
+    into chunks of a few values."""
     base = f"{data_dir}/{folder}"
     sr = pd.read_parquet(f"{base}/sensor_readings.parquet")
-    got = [tuple(r) for r in timers.anchored_window_count(spark, base, max_rows_per_task=0).collect()]
+    r = spark.read.parquet(f"{base}/sensor_readings.parquet")
+    got = [tuple(x) for x in timers.anchored_counts_parallel(r, chain_target=target).collect()]
     assert Counter(got) == Counter(models.anchored(sr))
-    got = [tuple(r) for r in timers.rising_alert(spark, base, max_rows_per_task=0).collect()]
+    got = [tuple(x) for x in timers.rising_alerts_parallel(r, chain_target=target).collect()]
     assert Counter(got) == Counter(models.rising(sr))
