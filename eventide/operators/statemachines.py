@@ -31,6 +31,16 @@ class KeyMachine:
         return []
 
 
+class _RowView:
+    """Read-only view of row ``i`` of a batch's column lists (no per-row
+    dict is built)."""
+
+    __slots__ = ("cols", "i")
+
+    def __getitem__(self, name):
+        return self.cols[name][self.i]
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                  make_machine: Callable[[tuple], KeyMachine], schema: str,
                  columns: Sequence[str] | None = None) -> DataFrame:
@@ -45,17 +55,19 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         machine = None
+        view = _RowView()
         for batch in batches:
             out: list[dict] = []
             key_lists = [batch[k].tolist() for k in keys]
-            col_lists = {c: batch[c].tolist() for c in cols}
+            view.cols = {c: batch[c].tolist() for c in cols}
             for i in range(len(batch)):
                 key = tuple(kl[i] for kl in key_lists)
                 if key != current:
                     if machine is not None:
                         out.extend(machine.finish())
                     current, machine = key, make_machine(key)
-                out.extend(machine.row({c: v[i] for c, v in col_lists.items()}))
+                view.i = i
+                out.extend(machine.row(view))
             if out:
                 yield pd.DataFrame.from_records(out, columns=out_cols)
         if machine is not None:
@@ -171,6 +183,9 @@ class TopNChanges(KeyMachine):
             self.top = sorted((-e["c"], e["item"]) for e in carried)[: self.n]
             return []
         item, count = r["item_id"], r["views"]
+        top = self.top
+        if len(top) == self.n and (-count, item) > top[-1] and all(e[1] != item for e in top):
+            return []
         new = sorted([e for e in self.top if e[1] != item] + [(-count, item)])[: self.n]
         out = []
         for rank, entry in enumerate(new, start=1):
