@@ -9,7 +9,8 @@ from collections import Counter
 
 import pytest
 
-from eventide.plans import clicks, flagship, lateness, patterns, running, sensors, text, timers
+from eventide.plans import (
+    clicks, flagship, lateness, patterns, progress, running, sensors, text, timers)
 from eventide.sources.tables import SCHEMAS
 
 
@@ -215,3 +216,46 @@ def test_lateral_split_forms_agree(spark, tables):
     cols = ("line_id", "s", "pos", "word", "length")
     assert rows_of(text.lateral_split(spark, base), *cols) == \
         rows_of(text.lateral_split_sql(spark, base), *cols)
+
+
+def test_freezing_boundary(spark, tables):
+    base = tables(sensor_readings=[("s", 1, 31.9, 1), ("s", 2, 32.0, 2), ("s", 3, None, 3)])
+    got = rows_of(sensors.freezing_alarm_side_output(spark, base), "branch", "temperature")
+    assert got == Counter([("main", 31.9), ("main", 32.0), ("main", None), ("alarm", 31.9)])
+
+
+def test_event_time_reminders_merge(spark, tables):
+    base = tables(sensor_readings=[("s", t * 1000, 1.0, i) for i, t in enumerate([1, 1, 2])])
+    assert rows_of(sensors.event_time_reminders(spark, base), "due_ms") == \
+        Counter([(11000,), (12000,)])
+
+
+def test_window_join_pairs(spark, tables):
+    base = tables(page_clicks=[("u", "0", "click", "p", 1)],
+                  product_browses=[("u", "1", "browse", "b", "1", 2),
+                                   ("u", "2", "browse", "b", "1", 3)])
+    assert rows_of(clicks.window_join(spark, base), "click_ms", "browse_ms") == \
+        Counter([(0, 1000)])
+
+
+def test_two_feed_progress(spark, tables):
+    base = tables(page_clicks=[("u", str(t), "click", "p", i) for i, t in enumerate([1, 2, 3])],
+                  product_browses=[("u", str(t), "browse", "b", "1", 10 + i)
+                                   for i, t in enumerate([100, 101, 102, 103])])
+    rows = sorted(progress.two_stream_progress(spark, base).collect(), key=lambda r: r["seq"])
+    assert rows[-1]["progress"] == 2999
+    assert rows[0]["progress"] is None
+
+
+def test_co_map_and_co_flat_map(spark, tables):
+    base = tables(sensor_readings=[("1", 0, 65.0, 1)], sensor_switches=[("1", 7, 0, 2)])
+    assert rows_of(sensors.co_map(spark, base), "side", "value") == \
+        Counter([("left", "65.0"), ("right", "7")])
+    assert rows_of(sensors.co_flat_map(spark, base), "side", "copy") == \
+        Counter([("left", 1), ("left", 2), ("right", 1)])
+
+
+def test_partition_transform_adds_one(spark, tables):
+    base = tables(sensor_switches=[("s", d, 0, i) for i, d in enumerate([1, 2, 3, None])])
+    got = rows_of(sensors.partition_transform(spark, base), "seq", "value")
+    assert got == Counter([(0, 2), (1, 3), (2, 4), (3, None)])
