@@ -2,8 +2,9 @@
 alerts and order payment timeouts.
 
 The arrival clock of a row is the largest event time seen up to and
-including its own arrival position, across all keys; it makes the
-reference's processing-time behaviour reproducible from the stored feed.
+including its own arrival position, across all keys; it stands in for a
+processing-time clock and makes these jobs reproducible from the stored
+feed.
 """
 
 from __future__ import annotations
