@@ -31,7 +31,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _trimmed(fields: Column, i: int) -> Column:
-    return F.regexp_replace(fields[i], ASCII_SPACE_EDGES, "")
+    return F.regexp_replace(F.get(fields, i), ASCII_SPACE_EDGES, "")
 
 
 def _finite(x: Column) -> Column:

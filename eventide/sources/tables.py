@@ -47,3 +47,14 @@ def read_stream_table(spark: SparkSession, folder: str, name: str,
             .option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", "*.parquet")
             .parquet(folder))
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """An unbounded stream of text lines from a socket, as column ``line``.
+
+    Meant for demonstrations: a socket source keeps no offsets and cannot
+    replay after a failure; production feeds land as files or in a message
+    queue (see :func:`read_stream_table`).
+    """
+    return (spark.readStream.format("socket").option("host", host).option("port", port)
+            .load().withColumnRenamed("value", "line"))

@@ -259,3 +259,18 @@ def test_partition_transform_adds_one(spark, tables):
     base = tables(sensor_switches=[("s", d, 0, i) for i, d in enumerate([1, 2, 3, None])])
     got = rows_of(sensors.partition_transform(spark, base), "seq", "value")
     assert got == Counter([(0, 2), (1, 3), (2, 4), (3, None)])
+
+
+def test_delimited_layouts(spark):
+    from eventide.sources import delimited as D
+    lines = spark.createDataFrame([("sensor_1,1547718199,35.8",), ("sensor_1,x,1",), ("a,1",)],
+                                  "line string")
+    got = [(r["id"], r["timestamp"], r["parsed"])
+           for r in D.parse_delimited(lines, D.SENSOR_LAYOUT).collect()]
+    assert got[0] == ("sensor_1", 1547718199, True) and not got[1][2] and not got[2][2]
+    # made-up shop log line for the test
+    shop = spark.createDataFrame([("543462,1715,1464116,pv,1511658000",)], "line string")
+    r = D.parse_delimited(shop, D.BEHAVIOR_LAYOUT).first()
+    assert (r["item_id"], r["behavior"], r["parsed"]) == (1715, "pv", True)
+    ks = D.key_seconds(spark.createDataFrame([("a 1",)], "line string")).first()
+    assert (ks["key"], ks["ts_ms"]) == ("a", 1000)
