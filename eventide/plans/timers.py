@@ -9,7 +9,7 @@ feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import keyed_lag, keyed_running, with_arrival_clock
@@ -130,12 +130,99 @@ def rising_alert(spark: SparkSession, base_dir: str, duration_ms: int = RISE_MS,
     return rising_alerts_parallel(r, duration_ms)
 
 
-def order_timeout_state(spark: SparkSession, base_dir: str,
-                        wait_ms: int = PAY_WAIT_MS) -> DataFrame:
-    """Payments (main output) and timeouts (side output, ``status =
-    'timeout'``) from per-order state with a payment timer."""
-    o = read_table(spark, base_dir, "order_events")
-    clocked = with_arrival_clock(o, "event_time")
+def order_timeouts_ordered(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
+    clocked = with_arrival_clock(orders, "event_time")
     return ordered_scan(clocked, ["order_id"], ["seq"], lambda k: OrderTimeout(k, wait_ms),
                         "order_id string, status string, at_ms long",
                         columns=["clock", "event_type", "event_time"])
+
+
+def order_timeouts_parallel(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
+    """:func:`order_timeouts_ordered` without walking an order in one task.
+
+    Every event other than 'create' reports 'paid'.  The only sequential
+    part is the chain of creates that set a timer: the order's first row
+    (if a create), then, for a setter ``s``, the first later row ``q`` whose
+    clock exceeds ``time(s) + wait`` -- continuing while ``q`` is a create.
+    Each create's ``q`` comes from blocked as-of scans; the chain from the
+    first row is resolved by pointer doubling (log of the chain length
+    rounds, each a join, with the lineage cut by a checkpoint).  A setter
+    times out when no other event lies between it and its ``q``.
+    """
+    pos = Window.partitionBy("order_id", "seq").orderBy("event_type", "event_time")
+    rows = (with_arrival_clock(orders, "event_time")
+            .withColumn("cp", F.row_number().over(pos))
+            .withColumn("is_create", F.col("event_type") == F.lit("create")))
+    rows = keyed_running(rows, ["order_id"], ["seq", "cp"], [
+        ("nc", "sum", (~F.col("is_create")).cast("long")),
+        ("rank", "count", F.lit(1))])
+    rows = rows.checkpoint()
+    here = F.struct(F.col("seq"), F.col("cp"))
+    # First row (in position order) whose clock exceeds each create's time + wait.
+    queries = rows.where("is_create").select(
+        "order_id", (F.col("event_time") + wait_ms).alias("_v"), F.lit(1).alias("_k"),
+        F.col("seq").alias("_qs"), F.col("cp").alias("_qc"),
+        F.lit(None).cast("struct<seq:bigint,cp:int>").alias("_row"))
+    points = rows.select("order_id", F.col("clock").alias("_v"), F.lit(0).alias("_k"),
+                         F.col("seq").alias("_qs"), F.col("cp").alias("_qc"),
+                         F.struct("seq", "cp").alias("_row"))
+    scan = keyed_running(
+        queries.unionByName(points, allowMissingColumns=True)
+        .withColumn("_nv", -F.col("_v")).withColumn("_nk", -F.col("_k"))
+        .withColumn("_ns", -F.col("_qs")).withColumn("_ncp", -F.col("_qc")),
+        ["order_id"], ["_nv", "_nk", "_ns", "_ncp"],
+        [("_after", "last_nonnull", F.col("_row"))])
+    first_after = scan.where("_k = 1").select(
+        "order_id", F.col("_qs").alias("seq"), F.col("_qc").alias("cp"), "_after")
+    nxt = keyed_lag(rows.select("order_id", "seq", "cp"), ["order_id"], ["seq", "cp"], "seq",
+                    F.struct("seq", "cp"), 1, prefix="_next", descending=True)
+    creates = (rows.where("is_create").join(first_after, ["order_id", "seq", "cp"])
+               .join(nxt, ["order_id", "seq", "cp"]))
+    q = (F.when(F.col("_after").isNull(), F.lit(None))
+         .when(F.col("_after") <= here, F.col("_next1"))
+         .otherwise(F.col("_after")))
+    creates = creates.withColumn("q", q)
+    info = rows.select("order_id", F.struct("seq", "cp").alias("q"),
+                       F.col("is_create").alias("q_create"), F.col("nc").alias("q_nc"))
+    totals = rows.groupBy("order_id").agg(F.max("nc").alias("nc_total"))
+    nodes = (creates.join(info, ["order_id", "q"], "left").join(totals, "order_id")
+             .select("order_id", here.alias("node"), "event_time", "nc", "q",
+                     "q_create", "q_nc", "nc_total")).checkpoint()
+    # Pointer doubling over setter -> next setter.
+    jump = nodes.select("order_id", "node",
+                        F.when(F.col("q_create"), F.col("q")).alias("to")).checkpoint()
+    heads = (rows.where((F.col("rank") == 1) & F.col("is_create"))
+             .select("order_id", here.alias("node")))
+    reach = heads
+    while True:
+        hop = (reach.join(jump, ["order_id", "node"]).where(F.col("to").isNotNull())
+               .select("order_id", F.col("to").alias("node")))
+        reach = reach.unionByName(hop).distinct().checkpoint()
+        j2 = jump.alias("a").join(
+            jump.alias("b"),
+            (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.to") == F.col("b.node")),
+            "left").select(F.col("a.order_id").alias("order_id"), F.col("a.node").alias("node"),
+                           F.col("b.to").alias("to")).checkpoint()
+        # Every chain is shorter than the doubled jump: reach is complete.
+        if j2.where(F.col("to").isNotNull()).limit(1).count() == 0:
+            break
+        jump = j2
+    setters = nodes.join(reach, ["order_id", "node"], "left_semi")
+    between = F.when(F.col("q").isNull(), F.col("nc_total") - F.col("nc")).otherwise(
+        F.col("q_nc") - F.when(F.col("q_create"), 0).otherwise(1) - F.col("nc"))
+    timeouts = setters.where(between == 0).select(
+        "order_id", F.lit("timeout").alias("status"), (F.col("event_time") + wait_ms).alias("at_ms"))
+    paid = orders.where(F.col("event_type") != F.lit("create")).select(
+        "order_id", F.lit("paid").alias("status"), F.col("event_time").alias("at_ms"))
+    return paid.unionByName(timeouts)
+
+
+def order_timeout_state(spark: SparkSession, base_dir: str, wait_ms: int = PAY_WAIT_MS,
+                        max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    """Payments (main output) and timeouts (side output, ``status =
+    'timeout'``) from per-order state with a payment timer (ordered walk
+    within the per-task budget, pointer doubling beyond it; both exact)."""
+    o = read_table(spark, base_dir, "order_events")
+    if largest_group(o, ["order_id"]) <= max_rows_per_task:
+        return order_timeouts_ordered(o, wait_ms)
+    return order_timeouts_parallel(o, wait_ms)

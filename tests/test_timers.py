@@ -74,3 +74,36 @@ def test_chain_paths_match_models(spark, data_dir, folder, target):
     assert Counter(got) == Counter(models.anchored(sr))
     got = [tuple(x) for x in timers.rising_alerts_parallel(r, chain_target=target).collect()]
     assert Counter(got) == Counter(models.rising(sr))
+    if target == 5:
+        o = spark.read.parquet(f"{base}/order_events.parquet")
+        got = [tuple(x) for x in timers.order_timeouts_parallel(o).collect()]
+        assert Counter(got) == Counter(models.order_state(
+            pd.read_parquet(f"{base}/order_events.parquet")))
+
+
+def test_order_state_long_chains(spark, tmp_path):
+    """Made-up orders with long create/pay chains, late rows and copies:
+    both evaluations equal the model."""
+    import random
+
+    from eventide.sources.tables import SCHEMAS
+
+    rng = random.Random(7)
+    rows, t, seq = [], 1_000_000, 0
+    for order in ("o1", "o2", "o3"):
+        for _ in range(300):
+            t += rng.choice([500, 2_000, 4_000, 6_000, 12_000])
+            seq += 1
+            kind = rng.choice(["create", "create", "create", "pay", "cancel"])
+            et = t - rng.choice([0, 0, 0, 30_000])
+            rows.append((order, kind, et, seq))
+            if rng.random() < 0.05:
+                rows.append((order, kind, et, seq))
+    base = str(tmp_path)
+    spark.createDataFrame(rows, SCHEMAS["order_events"]).write.parquet(f"{base}/order_events.parquet")
+    exp = Counter(models.order_state(pd.DataFrame(rows, columns=["order_id", "event_type",
+                                                                 "event_time", "seq"])))
+    for budget in (0, 10**9):
+        got = Counter(tuple(r) for r in timers.order_timeout_state(
+            spark, base, max_rows_per_task=budget).collect())
+        assert got == exp
