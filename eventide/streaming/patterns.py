@@ -55,6 +55,49 @@ def _save(state, st: dict, extra_deadline: int | None = None) -> None:
         state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
 
 
+FAILURE_COLUMNS = ["user_id", "first_seq", "first_ms", "last_ms", "ip1", "ip2", "ip3"]
+ORDER_COLUMNS = ["order_id", "create_seq", "status", "at_ms"]
+
+
+def _failures_advance(user, st: dict, new: list[list], wm: int, span_ms: int) -> list[tuple]:
+    """Finalise rows older than ``wm`` and report completed matches."""
+    ready = _finalise(st, new, wm)
+    seq_rows = st["tail"] + ready
+    out = []
+    for i in range(max(2, len(st["tail"])), len(seq_rows)):
+        a, b, c = seq_rows[i - 2], seq_rows[i - 1], seq_rows[i]
+        if a[2] == b[2] == c[2] == "fail" and c[0] - a[0] < span_ms:
+            out.append((user, a[1], a[0], c[0], a[3], b[3], c[3]))
+    st["tail"] = seq_rows[-2:]
+    return out
+
+
+def _orders_advance(order, st: dict, new: list[list], wm: int,
+                    within_ms: int) -> tuple[list[tuple], int | None]:
+    """Finalise rows older than ``wm``; returns statuses and the time at
+    which a pending create must be looked at again."""
+    out = []
+    for r in _finalise(st, new, wm):
+        pending = st["tail"][0] if st["tail"] else None
+        if pending is not None:
+            if r[0] - pending[0] < within_ms:
+                if r[2] == "pay":
+                    out.append((order, pending[1], "paid", r[0]))
+            else:
+                out.append((order, pending[1], "timeout", pending[0] + within_ms))
+        st["tail"] = [r] if r[2] == "create" else []
+    deadline = None
+    if st["tail"]:
+        c = st["tail"][0]
+        if wm >= c[0] + within_ms:
+            # No row still to come can be less than within_ms after it.
+            out.append((order, c[1], "timeout", c[0] + within_ms))
+            st["tail"] = []
+        else:
+            deadline = c[0] + within_ms - 1
+    return out, deadline
+
+
 def failures_stream(logins: DataFrame, delay: str = "10 seconds", span_ms: int = 10_000):
     """Three adjacent 'fail' rows of a user spanning less than ``span_ms``."""
     src = (logins.withColumn("_t", F.timestamp_millis("event_time"))
@@ -64,25 +107,12 @@ def failures_stream(logins: DataFrame, delay: str = "10 seconds", span_ms: int =
               "ip1 string, ip2 string, ip3 string")
 
     def step(key, pdfs, state):
-        if state.hasTimedOut:
-            new = []
-        else:
-            new = _rows(pdfs, ["event_time", "seq", "event_type", "ip"])
+        new = [] if state.hasTimedOut else _rows(pdfs, ["event_time", "seq", "event_type", "ip"])
         st = _load(state)
-        ready = _finalise(st, new, state.getCurrentWatermarkMs())
-        seq_rows = st["tail"] + ready
-        out = []
-        for i in range(len(st["tail"]), len(seq_rows)):
-            if i < 2:
-                continue
-            a, b, c = seq_rows[i - 2], seq_rows[i - 1], seq_rows[i]
-            if a[2] == b[2] == c[2] == "fail" and c[0] - a[0] < span_ms:
-                out.append((key[0], a[1], a[0], c[0], a[3], b[3], c[3]))
-        st["tail"] = seq_rows[-2:]
+        out = _failures_advance(key[0], st, new, state.getCurrentWatermarkMs(), span_ms)
         _save(state, st)
         if out:
-            yield pd.DataFrame.from_records(out, columns=[
-                "user_id", "first_seq", "first_ms", "last_ms", "ip1", "ip2", "ip3"])
+            yield pd.DataFrame.from_records(out, columns=FAILURE_COLUMNS)
 
     return src.groupBy("user_id").applyInPandasWithState(
         step, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -101,29 +131,10 @@ def order_timeouts_stream(orders: DataFrame, delay: str = "10 seconds",
     def step(key, pdfs, state):
         new = [] if state.hasTimedOut else _rows(pdfs, ["event_time", "seq", "event_type"])
         st = _load(state)
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        for r in _finalise(st, new, wm):
-            pending = st["tail"][0] if st["tail"] else None
-            if pending is not None:
-                if r[0] - pending[0] < within_ms:
-                    if r[2] == "pay":
-                        out.append((key[0], pending[1], "paid", r[0]))
-                else:
-                    out.append((key[0], pending[1], "timeout", pending[0] + within_ms))
-            st["tail"] = [r] if r[2] == "create" else []
-        deadline = None
-        if st["tail"]:
-            c = st["tail"][0]
-            if wm >= c[0] + within_ms:
-                # No row still to come can be less than within_ms after it.
-                out.append((key[0], c[1], "timeout", c[0] + within_ms))
-                st["tail"] = []
-            else:
-                deadline = c[0] + within_ms - 1
+        out, deadline = _orders_advance(key[0], st, new, state.getCurrentWatermarkMs(), within_ms)
         _save(state, st, deadline)
         if out:
-            yield pd.DataFrame.from_records(out, columns=["order_id", "create_seq", "status", "at_ms"])
+            yield pd.DataFrame.from_records(out, columns=ORDER_COLUMNS)
 
     return src.groupBy("order_id").applyInPandasWithState(
         step, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
@@ -166,3 +177,70 @@ def split_sinks(on_time_dir: str, late_dir: str):
         finally:
             batch.unpersist()
     return write
+
+
+def _bucketed(src: DataFrame, key: str, buckets: int, cols: list[str], advance, schema: str,
+              columns: list[str]):
+    """Run a per-key ``advance`` for many keys per state entry: keys are
+    hashed into ``buckets`` groups, each holding the state of its in-flight
+    keys, with one timeout at the earliest deadline among them."""
+    def step(bkey, pdfs, state):
+        timed_out = state.hasTimedOut
+        book = json.loads(state.get[0]) if state.exists else {}
+        new: dict = {}
+        if not timed_out:
+            for pdf in pdfs:
+                vals = pdf[[key, *cols]].astype(object).where(pdf[[key, *cols]].notna(), None)
+                for row in vals.values.tolist():
+                    new.setdefault(row[0], []).append(row[1:])
+        wm = state.getCurrentWatermarkMs()
+        out, deadlines = [], []
+        for k in set(book) | set(new):
+            st = book.get(k, {"buf": [], "tail": []})
+            res = advance(k, st, new.get(k, []), wm)
+            rows, deadline = res if isinstance(res, tuple) else (res, None)
+            out.extend(rows)
+            if st["buf"] or st["tail"]:
+                book[k] = st
+                deadlines.extend(r[0] for r in st["buf"])
+                if deadline is not None:
+                    deadlines.append(deadline)
+            else:
+                book.pop(k, None)
+        if book:
+            state.update((json.dumps(book),))
+            if deadlines:
+                state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame.from_records(out, columns=columns)
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    return (src.withColumn("_bucket", bucket).groupBy("_bucket")
+            .applyInPandasWithState(step, schema, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def failures_stream_bucketed(logins: DataFrame, buckets: int = 1024, delay: str = "10 seconds",
+                             span_ms: int = 10_000):
+    """:func:`failures_stream` with users hashed into ``buckets`` state
+    entries (fewer, larger calls; same results)."""
+    src = (logins.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", delay)
+           .select("user_id", "event_time", "seq", "event_type", "ip", "_t"))
+    return _bucketed(src, "user_id", buckets, ["event_time", "seq", "event_type", "ip"],
+                     lambda k, st, new, wm: _failures_advance(k, st, new, wm, span_ms),
+                     "user_id string, first_seq long, first_ms long, last_ms long, "
+                     "ip1 string, ip2 string, ip3 string", FAILURE_COLUMNS)
+
+
+def order_timeouts_stream_bucketed(orders: DataFrame, buckets: int = 1024,
+                                   delay: str = "10 seconds", within_ms: int = 5_000):
+    """:func:`order_timeouts_stream` with orders hashed into ``buckets``
+    state entries (fewer, larger calls; same results)."""
+    src = (orders.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", delay)
+           .select("order_id", "event_time", "seq", "event_type", "_t"))
+    return _bucketed(src, "order_id", buckets, ["event_time", "seq", "event_type"],
+                     lambda k, st, new, wm: _orders_advance(k, st, new, wm, within_ms),
+                     "order_id string, create_seq long, status string, at_ms long",
+                     ORDER_COLUMNS)
