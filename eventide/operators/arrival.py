@@ -106,6 +106,20 @@ def with_arrival_clock(df: DataFrame, time_ms_col: str, out_col: str = "clock",
     return prefix_max(df, order_col, time_ms_col, out_col, inclusive=True)
 
 
+def _join_by_key_and_block(rows: DataFrame, per_block: DataFrame,
+                           keys: Sequence[str]) -> DataFrame:
+    """Left join of rows to per-(key, block) values; null keys form a group
+    of their own, so they match with null-safe equality."""
+    renamed = per_block.select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        F.col(BLOCK).alias("_kblk"),
+        *[c for c in per_block.columns if c not in keys and c != BLOCK])
+    cond = [rows[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)]
+    cond.append(rows[BLOCK] == renamed["_kblk"])
+    return (rows.join(renamed, cond, "left")
+            .drop(*[f"_key{i}" for i in range(len(keys))], "_kblk"))
+
+
 # ---------------------------------------------------------------------------
 # Keyed running aggregates
 # ---------------------------------------------------------------------------
@@ -183,7 +197,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     run = (Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = b.join(carry, [*keys, BLOCK], "left")
+    joined = _join_by_key_and_block(b, carry, keys)
     outs = []
     for t, (out, kind, _) in zip(tmp, specs):
         c = F.col("_c" + t)
@@ -256,7 +270,7 @@ def keyed_lag(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column |
     carried = tails.select(
         *keys, BLOCK,
         F.flatten(F.collect_list("_tail").over(prev)).alias("_before"))
-    joined = x.join(carried, [*keys, BLOCK], "left")
+    joined = _join_by_key_and_block(x, carried, keys)
     outs = []
     for i in range(1, depth + 1):
         # Row at distance i: inside the block when i < rn, else element

@@ -274,3 +274,13 @@ def test_delimited_layouts(spark):
     assert (r["item_id"], r["behavior"], r["parsed"]) == (1715, "pv", True)
     ks = D.key_seconds(spark.createDataFrame([("a 1",)], "line string")).first()
     assert (ks["key"], ks["ts_ms"]) == ("a", 1000)
+
+
+def test_null_key_runs_across_blocks(spark):
+    from eventide.operators.arrival import keyed_running
+    from pyspark.sql import functions as F
+    rows = [(None if i % 2 else "k", i, 1.0) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, seq long, v double")
+    out = keyed_running(df, ["k"], ["seq"], [("s", "sum", F.col("v"))], rows_per_block=5)
+    last = {r["k"]: r["s"] for r in out.where("seq >= 38").collect()}
+    assert last == {"k": 20.0, None: 20.0}
