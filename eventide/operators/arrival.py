@@ -106,18 +106,19 @@ def with_arrival_clock(df: DataFrame, time_ms_col: str, out_col: str = "clock",
     return prefix_max(df, order_col, time_ms_col, out_col, inclusive=True)
 
 
-def _join_by_key_and_block(rows: DataFrame, per_block: DataFrame,
-                           keys: Sequence[str]) -> DataFrame:
-    """Left join of rows to per-(key, block) values; null keys form a group
-    of their own, so they match with null-safe equality."""
-    renamed = per_block.select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
-        F.col(BLOCK).alias("_kblk"),
-        *[c for c in per_block.columns if c not in keys and c != BLOCK])
-    cond = [rows[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)]
-    cond.append(rows[BLOCK] == renamed["_kblk"])
-    return (rows.join(renamed, cond, "left")
-            .drop(*[f"_key{i}" for i in range(len(keys))], "_kblk"))
+def _surrogate_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by (is-null flag, value with nulls filled) so that
+    null keys form a group of their own under plain equality: joins on
+    these columns keep the partitioning the windows use, so no extra
+    shuffle is needed."""
+    out, names = df, []
+    types = dict(df.dtypes)
+    for i, k in enumerate(keys):
+        filler = F.lit("") if types[k] == "string" else F.lit(0).cast(types[k])
+        out = (out.withColumn(f"_kn{i}", F.col(k).isNull())
+               .withColumn(f"_kv{i}", F.coalesce(F.col(k), filler)))
+        names += [f"_kn{i}", f"_kv{i}"]
+    return out, names
 
 
 # ---------------------------------------------------------------------------
@@ -147,7 +148,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     window partition, and a per-(key, block) summary carries the state of
     earlier blocks.
     """
-    keys = list(keys)
+    df, keys = _surrogate_keys(df, list(keys))
     order_cols = list(order_cols)
     b, _ = range_blocks(df, order_cols[0], rows_per_block)
     tmp = [f"_v{i}" for i in range(len(specs))]
@@ -197,7 +198,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     run = (Window.partitionBy(*keys, BLOCK).orderBy(*order_cols)
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = _join_by_key_and_block(b, carry, keys)
+    joined = b.join(carry, [*keys, BLOCK], "left")
     outs = []
     for t, (out, kind, _) in zip(tmp, specs):
         c = F.col("_c" + t)
@@ -220,7 +221,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
                 F.coalesce(F.col(t), F.array().cast(b.schema[t].dataType))).over(run))
             val = F.concat(F.coalesce(c, F.array().cast(b.schema[t].dataType)), inb)
         outs.append(val.alias(out))
-    drop = [*tmp, *["_c" + t for t in tmp], "_nprev", BLOCK]
+    drop = [*tmp, *["_c" + t for t in tmp], "_nprev", BLOCK, *keys]
     return joined.select("*", *outs).drop(*drop)
 
 
@@ -240,7 +241,7 @@ def keyed_lag(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column |
     each (key, block) -- at most ``depth`` rows -- is the only thing carried
     across blocks.
     """
-    keys = list(keys)
+    df, keys = _surrogate_keys(df, list(keys))
     ocols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     if descending:
         ocols_sorted = [c.desc() for c in ocols]
@@ -270,7 +271,7 @@ def keyed_lag(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column |
     carried = tails.select(
         *keys, BLOCK,
         F.flatten(F.collect_list("_tail").over(prev)).alias("_before"))
-    joined = _join_by_key_and_block(x, carried, keys)
+    joined = x.join(carried, [*keys, BLOCK], "left")
     outs = []
     for i in range(1, depth + 1):
         # Row at distance i: inside the block when i < rn, else element
@@ -279,6 +280,6 @@ def keyed_lag(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column |
             F.col("_before"), (F.lit(i) - F.col("_rn") + 1).cast("int"))
         val = F.when(F.col("_rn") > i, F.col(f"_in{i}")["v"]).otherwise(from_before)
         outs.append(val.alias(f"{prefix}{i}"))
-    drop = ["_val", "_rn_tail", "_rn", "_before", BLOCK,
+    drop = ["_val", "_rn_tail", "_rn", "_before", BLOCK, *keys,
             *[f"_in{i}" for i in range(1, depth + 1)]]
     return joined.select("*", *outs).drop(*drop)
