@@ -25,7 +25,7 @@ from eventide.sources.tables import read_table
 FREEZING_F = 32.0
 
 
-def readings(spark: SparkSession, base_dir: str) -> DataFrame:
+def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
@@ -33,18 +33,18 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per reading with its sensor id, unchanged."""
-    return readings(spark, base_dir).select("seq", "id")
+    return _readings(spark, base_dir).select("seq", "id")
 
 
 def filter_rows(spark: SparkSession, base_dir: str, sensor: str = "sensor_1") -> DataFrame:
     """The readings of one sensor, all columns unchanged."""
-    return X.filter_equals(readings(spark, base_dir), "id", sensor).select(
+    return X.filter_equals(_readings(spark, base_dir), "id", sensor).select(
         "id", "timestamp", "temperature", "seq")
 
 
 def table_select_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projection and predicate given as expression strings."""
-    return readings(spark, base_dir).selectExpr("id", "temperature").where(
+    return _readings(spark, base_dir).selectExpr("id", "temperature").where(
         "id = 'sensor_1'")
 
 
@@ -54,7 +54,7 @@ SENSOR_1_SQL = "SELECT id, temperature FROM {view} WHERE id = 'sensor_1'"
 def sql_select_filter(spark: SparkSession, base_dir: str,
                       view: str = "sensor_readings_view") -> DataFrame:
     """The same selection as SQL text over a named view."""
-    readings(spark, base_dir).createOrReplaceTempView(view)
+    _readings(spark, base_dir).createOrReplaceTempView(view)
     return spark.sql(SENSOR_1_SQL.format(view=view))
 
 
@@ -62,7 +62,7 @@ def table_from_stream(spark: SparkSession, base_dir: str,
                       view: str = "sensor_table") -> DataFrame:
     """Readings as a named table of ``(id, ts, temp)`` with ``ts`` as the
     event-time column, read back as an append-only result."""
-    table = (readings(spark, base_dir)
+    table = (_readings(spark, base_dir)
              .select("id", F.timestamp_millis("timestamp").alias("ts"),
                      F.col("temperature").alias("temp"))
              .withWatermark("ts", "0 seconds"))
@@ -72,7 +72,7 @@ def table_from_stream(spark: SparkSession, base_dir: str,
 
 def console_render(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading in its printable ``SensorReading(id,ts,temp)`` form."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     return r.select("seq", S.reading_text("id", "timestamp", "temperature").alias("text"))
 
 
@@ -80,7 +80,7 @@ def freezing_alarm_side_output(spark: SparkSession, base_dir: str,
                                threshold: float = FREEZING_F) -> DataFrame:
     """Main branch: every reading.  Alarm branch: readings strictly below
     the threshold (null is no alarm).  Both from one pass."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     out = X.with_side_output(r, F.col("temperature") < F.lit(threshold))
     return out.select("branch", "seq", "id", "timestamp", "temperature")
 
@@ -94,7 +94,7 @@ def _switches(spark, base_dir):
 def co_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings and switches mapped to ``(side, seq, id, value)`` text rows."""
     return X.co_map(
-        readings(spark, base_dir), _switches(spark, base_dir),
+        _readings(spark, base_dir), _switches(spark, base_dir),
         lambda l: l.select(F.lit("left").alias("side"), "seq", "id",
                            S.double_text("temperature").alias("value")),
         lambda r: r.select(F.lit("right").alias("side"), "seq", "id",
@@ -104,7 +104,7 @@ def co_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def co_flat_map(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading twice and each switch once, as ``(side, seq, id, copy)``."""
     return X.co_flat_map(
-        readings(spark, base_dir), _switches(spark, base_dir),
+        _readings(spark, base_dir), _switches(spark, base_dir),
         F.lit(2), F.lit(1),
         lambda l: l.select(F.lit("left").alias("side"), "seq", "id",
                            F.col("copy").cast("int").alias("copy")),
@@ -138,18 +138,18 @@ def udf_scalar_hash(spark: SparkSession, base_dir: str, factor: int = 10,
                     view: str = "sensor_readings_view") -> DataFrame:
     """Registered string-hash function applied to every distinct id."""
     fn = U.register_hash_times(spark)
-    readings(spark, base_dir).createOrReplaceTempView(view)
+    _readings(spark, base_dir).createOrReplaceTempView(view)
     return spark.sql(HASH_OF_IDS_SQL.format(fn=fn, factor=factor, view=view))
 
 
 def udaf_group_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean temperature per sensor from the mergeable (sum, count) accumulator."""
-    return U.group_mean(readings(spark, base_dir), ["id"], "temperature", "avg_temp")
+    return U.group_mean(_readings(spark, base_dir), ["id"], "temperature", "avg_temp")
 
 
 def top2_per_key(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """The two highest temperatures per sensor, equal values kept."""
-    r = readings(spark, base_dir).select("id", "temperature")
+    r = _readings(spark, base_dir).select("id", "temperature")
     return top_n_values(r, ["id"], "temperature", n).select(
         "id", "temperature", F.col("rank").cast("int").alias("rank"))
 
@@ -158,7 +158,7 @@ def top2_per_key(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
 
 def tumbling_avg(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Mean temperature per sensor and 5 s tumbling window."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     out = tumbling_agg(r, ["id"], "timestamp", size_ms, U.mean_accumulator(F.col("temperature")))
     return out.select("id", ms_to_ts("window_start_ms").alias("window_start"),
                       ms_to_ts(F.col("window_start_ms") + size_ms).alias("window_end"),
@@ -194,7 +194,7 @@ def _mean_of_window(key, bounds, rows: pd.DataFrame) -> dict:
 def window_apply_avg(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
     """A caller's window function (here: the mean) over each sensor's rows
     of each 5 s window, given the window bounds."""
-    r = readings(spark, base_dir).select("id", "timestamp", "temperature")
+    r = _readings(spark, base_dir).select("id", "timestamp", "temperature")
     out = window_apply(r, ["id"], "timestamp", size_ms, _mean_of_window,
                        "id string, window_end_ms long, avg_temp double, n long")
     return out.select("id", ms_to_ts("window_end_ms").alias("window_end"), "avg_temp", "n")
@@ -202,7 +202,7 @@ def window_apply_avg(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -
 
 def tumbling_min_max(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Min and max temperature per sensor and 5 s window, end in epoch ms."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     out = tumbling_agg(r, ["id"], "timestamp", size_ms,
                        [F.min("temperature").alias("min"), F.max("temperature").alias("max")])
     return out.select("id", "min", "max", (F.col("window_start_ms") + size_ms).alias("endTs"))
@@ -211,7 +211,7 @@ def tumbling_min_max(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -
 def sliding_min(spark: SparkSession, base_dir: str, size_ms: int = 5_000,
                 slide_ms: int = 2_000) -> DataFrame:
     """Min temperature per sensor over 5 s windows sliding by 2 s."""
-    r = readings(spark, base_dir).select("id", "timestamp", "temperature")
+    r = _readings(spark, base_dir).select("id", "timestamp", "temperature")
     out = sliding_agg(r, ["id"], "timestamp", size_ms, slide_ms,
                       [F.min("temperature").alias("min_temp")])
     return out.select("id", ms_to_ts("window_start_ms").alias("window_start"),
@@ -222,7 +222,7 @@ def sliding_min(spark: SparkSession, base_dir: str, size_ms: int = 5_000,
 def tumbling_count_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per sensor and 10 s window through expression strings; the
     window bounds are grouped on but not selected."""
-    r = readings(spark, base_dir).selectExpr(
+    r = _readings(spark, base_dir).selectExpr(
         "id", "timestamp_millis(timestamp) AS ts")
     return (r.groupBy(F.col("id"), F.window("ts", "10 seconds"))
             .agg(F.expr("count(id)").alias("count"))
@@ -240,7 +240,7 @@ def tumbling_count_sql(spark: SparkSession, base_dir: str,
                        view: str = "sensor_events") -> DataFrame:
     """The 10 s per-sensor count written in SQL over a view with an
     event-time column."""
-    (readings(spark, base_dir)
+    (_readings(spark, base_dir)
      .select("id", F.timestamp_millis("timestamp").alias("ts"), "temperature")
      .withWatermark("ts", "0 seconds")
      .createOrReplaceTempView(view))
@@ -251,7 +251,7 @@ def sensor_window_summary(spark: SparkSession, base_dir: str,
                           size_ms: int = 10_000) -> DataFrame:
     """Count, non-null count, min, max and mean per sensor and 10 s window,
     all from one aggregation."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     out = tumbling_agg(r, ["id"], "timestamp", size_ms, [
         F.count(F.lit(1)).alias("n"), F.count("temperature").alias("n_temp"),
         F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
@@ -265,7 +265,7 @@ def event_time_reminders(spark: SparkSession, base_dir: str,
                          delay_ms: int = 10_000) -> DataFrame:
     """Follow-up reminders ``delay`` after each reading; equal (id, due)
     reminders are one.  In a bounded run every reminder fires at the end."""
-    r = readings(spark, base_dir)
+    r = _readings(spark, base_dir)
     return r.select("id", (F.col("timestamp") + delay_ms).alias("due_ms")).distinct()
 
 
@@ -347,6 +347,8 @@ def sensor_csv_table_filter(spark: SparkSession, base_dir: str,
 
 
 def csv_sensor_1_expr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The CSV-table selection of sensor_1 written with expressions instead
+    of SQL text; same rows as :func:`sensor_csv_table_filter`."""
     t = SF.csv_sensor_table(read_table(spark, base_dir, "sensor_lines"))
     return t.where("parsed").select("id", "temperature").where("id = 'sensor_1'")
 
