@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.arrival import BLOCK, keyed_running, range_blocks
+from eventide.operators.arrival import BLOCK, range_blocks
 from eventide.operators.ranking import top_n
 from eventide.operators.statemachines import TopNChanges, ordered_scan
 from eventide.operators.windows import ms_to_ts, sliding_count_by_panes
@@ -132,21 +132,28 @@ def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> Dat
 
     Counts only grow, so the ranking after a stretch of rows is the top
     ``n`` of (ranking before it) merged with (the stretch's own top ``n`` by
-    latest count).  Per (window, block of arrival positions) those tops are
-    small summaries; merging the earlier ones gives every block the ranking
-    it starts from, and the blocks are then replayed in parallel.
+    count at its end).  Per (window, block of arrival positions) those tops
+    are small summaries; merging the earlier ones gives every block the
+    ranking it starts from.  An item can only change a block's ranking if it
+    was ranked on entry or its count at the block's end beats the entering
+    ``n``-th entry (which only improves during the block); the other items'
+    events are dropped before the exact per-event counts are taken, and the
+    blocks are then replayed in parallel.
     """
     views = page_views(read_table(spark, base_dir, "user_behavior"))
     exploded = views.select("item_id", "seq", F.explode(F.sequence(
         F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + SLIDE_MS,
         F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + WINDOW_MS,
         F.lit(SLIDE_MS))).alias("window_end_ms"))
-    counted = keyed_running(exploded, ["item_id", "window_end_ms"], ["seq"],
-                            [("views", "count", F.lit(1))])
-    blocked, _ = range_blocks(counted, "seq")
+    blocked, _ = range_blocks(exploded, "seq")
     grp = ["window_end_ms", BLOCK]
-    best = top_n(blocked.groupBy(*grp, "item_id").agg(F.max("views").alias("c")),
-                 grp, [F.col("c").desc(), F.col("item_id").asc()], n)
+    # Views per (window, block, item) and the item's count entering the block.
+    earlier_blocks = Window.partitionBy("window_end_ms", "item_id").orderBy(BLOCK) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    totals = (blocked.groupBy(*grp, "item_id").agg(F.count(F.lit(1)).alias("bt"))
+              .withColumn("enter", F.coalesce(F.sum("bt").over(earlier_blocks), F.lit(0)))
+              .withColumn("c", F.col("enter") + F.col("bt")))
+    best = top_n(totals, grp, [F.col("c").desc(), F.col("item_id").asc()], n)
     tops = best.groupBy(*grp).agg(F.collect_list(F.struct(
         F.col("c"), F.col("item_id").alias("item"))).alias("top"))
     earlier = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(
@@ -160,7 +167,19 @@ def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> Dat
         e["nc"].alias("nc"), e["item"].alias("item")))), 1, n)
     carry = tops.select(*grp, F.transform(entering, lambda e: F.struct(
         (-e["nc"]).alias("c"), e["item"].alias("item"))).alias("top"))
-    events = (blocked.select(*grp, "item_id", "views", "seq", F.lit("row").alias("kind"),
+    # Items that may touch the ranking during the block.
+    top_col = F.coalesce(F.col("top"), F.array().cast("array<struct<c:bigint,item:bigint>>"))
+    last = F.try_element_at(top_col, F.lit(-1))
+    may_rank = (F.exists(top_col, lambda e: e["item"] == F.col("item_id"))
+                | (F.size(top_col) < n)
+                | (F.col("c") > last["c"])
+                | ((F.col("c") == last["c"]) & (F.col("item_id") < last["item"])))
+    active = (totals.join(carry, grp, "left").where(may_rank)
+              .select(*grp, "item_id", "enter"))
+    within = Window.partitionBy(*grp, "item_id").orderBy("seq")
+    counted = (blocked.join(active, [*grp, "item_id"])
+               .withColumn("views", F.col("enter") + F.row_number().over(within)))
+    events = (counted.select(*grp, "item_id", "views", "seq", F.lit("row").alias("kind"),
                              F.lit(None).cast("array<struct<c:bigint,item:bigint>>").alias("top"))
               .unionByName(carry.select(*grp, F.lit(None).cast("bigint").alias("item_id"),
                                         F.lit(None).cast("bigint").alias("views"),
