@@ -1,5 +1,5 @@
-"""Structured Streaming forms of the flagship, the click/browse join and the
-word counts.
+"""Structured Streaming forms of the flagship, the click/browse join, the
+word counts and windowed aggregates under bounded disorder.
 
 Every job takes a streaming DataFrame of the raw feed, so the source (a
 folder of landed files, a message queue) is the caller's choice, and
@@ -111,3 +111,22 @@ def tumbling_word_count_stream(lines: DataFrame, out_dir: str, checkpoint: str,
                       F.col("window.end").alias("window_end"), "word", "count"))
     return (counts.writeStream.outputMode("append").format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint))
+
+
+def window_aggregate_stream(df: DataFrame, keys: list[str], time_ms: str, size: str,
+                            delay: str, aggs: list, out_dir: str, checkpoint: str,
+                            slide: str | None = None):
+    """Aggregates per key and event-time window on a stream, each window
+    appended once the watermark (largest time seen minus ``delay``) passes
+    its end; rows arriving behind the watermark are dropped, as bounded
+    disorder allows.  Works for tumbling (``slide=None``) and sliding windows.
+    """
+    timed = df.withColumn("_event_time", F.timestamp_millis(time_ms)).withWatermark(
+        "_event_time", delay)
+    win = F.window("_event_time", size, slide) if slide else F.window("_event_time", size)
+    grouped = timed.groupBy(*keys, win).agg(*aggs)
+    values = [c for c in grouped.columns if c not in (*keys, "window")]
+    out = grouped.select(*keys, F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), *values)
+    return (out.writeStream.outputMode("append").format("parquet")
+            .option("path", out_dir).option("checkpointLocation", checkpoint))

@@ -87,3 +87,27 @@ def test_hot_items_stream_equals_batch(spark, tmp_path):
     got = Counter(tuple(r) for r in jobs.read_batches(
         spark, out, ["window_end", "item_id", "views", "rank"]).collect())
     assert got == exp
+
+
+def test_window_aggregate_stream_matches_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventide.plans import sensors
+
+    # Ordered made-up readings, so no row is behind the watermark.
+    rows = [(f"s{i % 3}", 1_000_000 + i * 700, float(i % 17), i) for i in range(120)]
+    batch_dir = str(tmp_path / "batch")
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(
+        f"{batch_dir}/sensor_readings.parquet")
+    exp = Counter((r["id"], r["window_start"], r["n"], r["max_temp"])
+                  for r in sensors.sensor_window_summary(spark, batch_dir).collect())
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    _land(spark, src, "sensor_readings",
+          [rows[:60], rows[60:], [("end", FAR_MS, 0.0, 10**6)]])
+    _drain(jobs.window_aggregate_stream(
+        read_stream_table(spark, src, "sensor_readings"), ["id"], "timestamp", "10 seconds",
+        "1 second", [F.count(F.lit(1)).alias("n"), F.max("temperature").alias("max_temp")],
+        out, ck))
+    got = Counter((r["id"], r["window_start"], r["n"], r["max_temp"])
+                  for r in spark.read.parquet(out).where("id != 'end'").collect())
+    assert got == exp
