@@ -130,3 +130,15 @@ def window_aggregate_stream(df: DataFrame, keys: list[str], time_ms: str, size:
                          F.col("window.end").alias("window_end"), *values)
     return (out.writeStream.outputMode("append").format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint))
+
+
+def register_stream_table(readings: DataFrame, name: str,
+                          delay: str = "0 seconds") -> DataFrame:
+    """Readings as a named streaming table ``(id, ts, temp)`` with ``ts``
+    as its event-time column; queries on ``name`` are themselves streams and
+    can be read back in append mode."""
+    table = (readings.select("id", F.timestamp_millis("timestamp").alias("ts"),
+                             F.col("temperature").alias("temp"))
+             .withWatermark("ts", delay))
+    table.createOrReplaceTempView(name)
+    return table

@@ -111,3 +111,25 @@ def test_window_aggregate_stream_matches_batch(spark, tmp_path):
     got = Counter((r["id"], r["window_start"], r["n"], r["max_temp"])
                   for r in spark.read.parquet(out).where("id != 'end'").collect())
     assert got == exp
+
+
+def test_stream_table_reads_back_as_inserts(spark, tmp_path):
+    rows = [("s1", 1_000_000 + i, None if i == 3 else float(i), i) for i in range(10)]
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    _land(spark, src, "sensor_readings", [rows[:5], rows[5:]])
+    jobs.register_stream_table(read_stream_table(spark, src, "sensor_readings"), "live_readings")
+    _drain(spark.table("live_readings").writeStream.outputMode("append").format("parquet")
+           .option("path", out).option("checkpointLocation", ck))
+    got = Counter((r["id"], r["temp"]) for r in spark.read.parquet(out).collect())
+    assert got == Counter((r[0], r[2]) for r in rows)
+
+
+def test_write_branches_one_pass(spark, tmp_path):
+    from eventide.operators.transforms import with_side_output, write_branches
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, 31.9), (2, 32.0), (3, None)], "seq long, t double")
+    write_branches(with_side_output(df, F.col("t") < 32.0), "branch", str(tmp_path / "out"))
+    main = spark.read.parquet(str(tmp_path / "out" / "branch=main"))
+    alarm = spark.read.parquet(str(tmp_path / "out" / "branch=alarm"))
+    assert main.count() == 3 and [r["seq"] for r in alarm.collect()] == [1]
