@@ -161,3 +161,32 @@ def read_folder_index(spark: SparkSession, folder: str, index: str) -> DataFrame
     """Documents of the index: one per id (a re-sent id replaces its twin)."""
     recs = spark.read.schema("doc_id string, body string").json(f"{folder}/{index}")
     return recs.groupBy("doc_id").agg(F.max("body").alias("body"))
+
+
+def hash_stream_batch(folder_or_factory, hash_name: str, field_col: str, value_text,
+                      pipeline_size: int = 500):
+    """``foreachBatch`` callback writing each micro-batch's latest value per
+    field to the hash.  Pass a shared folder (recorded requests, batch id
+    kept so the latest batch wins on read) or a factory
+    ``make_client(batch_id)`` for a live store."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        payloads = hash_payloads(batch, field_col, value_text)
+        if isinstance(folder_or_factory, str):
+            folder = folder_or_factory
+
+            def make_client():
+                return FolderHashClient(folder, hash_name, batch_id)
+        else:
+            def make_client():
+                return folder_or_factory(batch_id)
+        deliver(payloads, make_client, pipeline_size)
+    return apply
+
+
+def index_stream_batch(make_client: Callable[[], object], documents, bulk_size: int = 10):
+    """``foreachBatch`` callback indexing each micro-batch's documents
+    (``documents`` maps the batch to ``doc_id, body`` rows) in bulk
+    requests; a replayed batch re-sends the same ids, which overwrite."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        deliver(documents(batch), make_client, bulk_size)
+    return apply

@@ -133,3 +133,29 @@ def test_write_branches_one_pass(spark, tmp_path):
     main = spark.read.parquet(str(tmp_path / "out" / "branch=main"))
     alarm = spark.read.parquet(str(tmp_path / "out" / "branch=alarm"))
     assert main.count() == 3 and [r["seq"] for r in alarm.collect()] == [1]
+
+
+def test_hash_and_index_streams(spark, tmp_path):
+    from eventide.functions.scalars import double_text
+    from eventide.plans.delivery import reading_documents
+    from eventide.sinks import remote
+
+    rows = [("a", 1, 1.0, 1), ("b", 2, 2.0, 2), ("a", 3, 3.5, 3), ("b", 4, None, 4),
+            ("a", 5, 1.25, 5), ("a", 5, 1.25, 5)]
+    src, ck1, ck2 = (str(tmp_path / n) for n in ("src", "ck1", "ck2"))
+    kv, idx = str(tmp_path / "kv"), str(tmp_path / "idx")
+    _land(spark, src, "sensor_readings", [rows[:3], rows[3:]])
+    stream = read_stream_table(spark, src, "sensor_readings")
+    _drain(stream.writeStream.foreachBatch(
+        remote.hash_stream_batch(kv, "sensor", "id", double_text("temperature")))
+        .option("checkpointLocation", ck1))
+    got = {r["field"]: r["value"] for r in remote.read_folder_hash(spark, kv, "sensor").collect()}
+    assert got == {"a": "1.25", "b": "2.0"}
+
+    def make_index_client():
+        return remote.FolderIndexClient(idx, "sensor")
+    _drain(read_stream_table(spark, src, "sensor_readings").writeStream.foreachBatch(
+        remote.index_stream_batch(make_index_client, reading_documents))
+        .option("checkpointLocation", ck2))
+    docs = remote.read_folder_index(spark, idx, "sensor")
+    assert docs.count() == 5
