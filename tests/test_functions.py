@@ -63,3 +63,14 @@ def test_registered_mean_matches_accumulator(spark):
         "SELECT id, mean_of(t) AS m FROM mean_input GROUP BY id").collect()}
     acc = {r["id"]: r["m"] for r in U.group_mean(df, ["id"], "t", "m").collect()}
     assert sql == acc == {"a": 2.0, "b": None}
+
+
+def test_job_runner_lists_every_plan_job():
+    from eventide.__main__ import jobs
+
+    found = jobs()
+    for name in ("hot_items", "hot_items_changelog", "late_rows", "running_sum", "control_gate",
+                 "interval_join", "anchored_window_count", "sensor_jdbc_upsert",
+                 "two_stream_progress", "udtf_split"):
+        assert name in found
+    assert not [n for n in found if n.startswith("_")]
