@@ -110,10 +110,12 @@ def render_report(ranked: DataFrame) -> DataFrame:
             F.col("rank").alias("r"), F.col("item_id").alias("i"),
             F.col("views").alias("v")))),
         lambda s: F.format_string("No.%d:  item = %d  views = %d", s["r"], s["i"], s["v"]))
+    # date_format renders in the session time zone; shift so the text is UTC.
+    zone = ranked.sparkSession.conf.get("spark.sql.session.timeZone")
+    end_utc = F.to_utc_timestamp("window_end", zone)
     lines = F.concat(
         F.array(F.lit(REPORT_HEAD),
-                F.concat(F.lit("Time: "),
-                         F.date_format("window_end", "yyyy-MM-dd HH:mm:ss.S"))),
+                F.concat(F.lit("Time: "), F.date_format(end_utc, "yyyy-MM-dd HH:mm:ss.S"))),
         items,
         F.array(F.lit(REPORT_FOOT), F.lit(""), F.lit("")))
     return (ranked.groupBy("window_end")

@@ -284,3 +284,17 @@ def test_null_key_runs_across_blocks(spark):
     out = keyed_running(df, ["k"], ["seq"], [("s", "sum", F.col("v"))], rows_per_block=5)
     last = {r["k"]: r["s"] for r in out.where("seq >= 38").collect()}
     assert last == {"k": 20.0, None: 20.0}
+
+
+def test_report_text_is_utc_whatever_the_session_zone(spark, tables):
+    base = tables(user_behavior=[(1, 9, 1, "pv", 1_772_409_601, 1)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        texts = [r["report"] for r in flagship.hot_items_report(spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert "Time: 2026-03-02 00:05:00.0\n" in min(texts)
+    first = sorted(texts)[0].split("\n")
+    assert first[0] == "=" * 26 and first[2] == "No.1:  item = 9  views = 1"
+    assert first[3] == "=" * 27 and first[4:] == ["", "", ""]
