@@ -28,8 +28,10 @@ SAMPLE_PER_LANGUAGE = 1000
 # An n-gram belongs to a language if so many of the sampled documents hold it.
 MIN_DOCUMENTS = 3
 UNDETERMINED = "und"
-# Below this share of known n-grams a text counts as being in no learned language.
+# Below this share of known n-grams a text counts as being in no learned language,
+# unless it is too short to tell.
 MIN_SCORE = 0.25
+MIN_CHARACTERS = 100
 
 LETTER = regex.compile(r"\p{L}")
 
@@ -167,9 +169,11 @@ def known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     def accepted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = LanguageFilters(*shared.value).predict
         for batch in batches:
-            found = [predict((t.as_py() or "").encode()) for t in batch.column(text)]
-            yield batch.filter(pa.array([name != UNDETERMINED and score >= MIN_SCORE for name, score in found],
-                                        pa.bool_()))
+            texts = [t.as_py() or "" for t in batch.column(text)]
+            found = [predict(t.encode()) for t in texts]
+            yield batch.filter(pa.array(
+                [name != UNDETERMINED and (score >= MIN_SCORE or len(t) < MIN_CHARACTERS)
+                 for t, (name, score) in zip(texts, found)], pa.bool_()))
 
     return docs.mapInArrow(accepted, docs.schema)
 
