@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import read_table, saved
+from eventide.llm.tables import ROW, read_table, saved, with_row_key
 
 
 class Kind(NamedTuple):
@@ -42,14 +42,6 @@ STRONG = [name for name, kind in KINDS.items() if not kind.needs]
 # Parts of one credential start at most so many characters apart.
 SCOPE = 300
 MASK = "[SECRET]"
-# Two rows agree in these columns only if their texts, and so their findings, are equal.
-ROW = ["__id", "__hash"]
-
-
-def with_row_key(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` with the columns ``ROW``; null texts count as empty."""
-    return docs.withColumns({"__id": F.coalesce(F.col(key).cast("string"), F.lit("")),
-                             "__hash": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
 
 
 def matches(docs: DataFrame, text: str) -> DataFrame:
