@@ -70,9 +70,9 @@ def chunks(text: bytes) -> tuple[list[dict]]:
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       min_words: int = MIN_RUN_WORDS) -> DataFrame:
-    """``ROW``, ``first`` and ``last`` word (exclusive) of every repeated passage.
+    """``ROW``, ``key``, ``holder``, ``first`` and ``last`` word (exclusive) of every repeated passage.
 
-    A chunk is repeated if a document with a smaller key holds it too, so the
+    ``holder`` is the key of the earlier document that has most of it.  A chunk is repeated if a document with a smaller key holds it too, so the
     first document keeps its passages.  Repeats inside one document do not
     count.  Null and empty texts have no passages; rows without a key neither
     lose nor own any; rows that repeat a key count as one document.
@@ -86,22 +86,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .groupBy("digest").agg(F.min("__key").alias("owner"), F.max("__key").alias("other"))
              .where("owner < other").drop("other"))
     found = (pieces.select("__key", *ROW, F.inline("chunks")).join(known, "digest")
-             .where("__key > owner").select(*ROW, "first", "words").distinct())
+             .where("__key > owner").select("__key", *ROW, "first", "words", "owner").distinct())
     along = Window.partitionBy(*ROW).orderBy("first")
     # Chunks that follow each other have the same first word less the words before.
     runs = found.withColumn("run", F.col("first") + F.col("words") - F.sum("words").over(along))
-    return (runs.groupBy(*ROW, "run").agg(F.min("first").alias("first"), F.sum("words").cast("int").alias("words"))
+    return (runs.groupBy("__key", *ROW, "run")
+            .agg(F.min("first").alias("first"), F.sum("words").cast("int").alias("words"),
+                 F.mode("owner", deterministic=True).alias("holder"))
             .where(F.col("words") >= min_words)
-            .select(*ROW, "first", (F.col("first") + F.col("words")).alias("last")))
-
-
-def passage_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_repeated_words`` and the ``passages`` (first and last word) per row of ``docs``."""
-    found = repeated_passages(docs, key, text).groupBy(*ROW).agg(
-        F.sum(F.col("last") - F.col("first")).alias("n_repeated_words"),
-        F.sort_array(F.collect_list(F.struct("first", "last"))).alias("passages"))
-    return (with_row_key(docs, key, text).select(key, *ROW).join(found, ROW, "left")
-            .select(key, F.coalesce("n_repeated_words", F.lit(0)).alias("n_repeated_words"), "passages"))
+            .select(*ROW, F.col("__key").alias(key), "holder", "first",
+                    (F.col("first") + F.col("words")).alias("last")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -137,5 +131,7 @@ def remove_words(text: bytes, spans: list[dict]) -> bytes:
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with the passages that repeat an earlier document."""
-    return passage_report(read_table(spark, base_dir, "documents"))
+    """Every passage that repeats an earlier document, with that document's id."""
+    return (repeated_passages(read_table(spark, base_dir, "documents"))
+            .select("doc_id", F.col("holder").alias("first_doc_id"), F.col("first").alias("first_word"),
+                    F.col("last").alias("end_word")))
