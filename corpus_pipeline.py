@@ -6,6 +6,7 @@ Run ``run(spark, base_dir)`` with the folder that holds ``documents.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.llm.credentials import without_secrets
 from eventide.llm.language import known_language
@@ -27,12 +28,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document already holds."""
-    return without_repeats(docs)
+    return recounted(without_repeats(docs))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Mask passwords, keys and the other parts of credentials."""
-    return without_secrets(docs)
+    return recounted(without_secrets(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,6 +41,11 @@ def packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return pack_documents(docs)
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought up to date after a change of the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 STAGES = [
     ("languages", languages),
     ("near_duplicates", near_duplicates),

@@ -44,11 +44,11 @@ def resolved(pages: DataFrame, key: str = "page_id", payload: str = "html") -> D
     originals = (pages.select(F.col(key).alias("id"), F.sha2(body, 256).alias("__digest"),
                               F.octet_length(body).alias("size"))
                  .where(F.col("size") >= MIN_SHARED_BYTES)
-                 .groupBy("__digest").agg(F.min("id").alias("original"), F.max("id").alias("last"))
-                 .where("original < last").drop("last"))
+                 .groupBy("__digest").agg(F.min("id").alias("__original"), F.max("id").alias("last"))
+                 .where("__original < last").drop("last"))
     return (rows.join(originals, "__digest", "left")
-            .withColumn("__refers_to", F.when(F.col(key) > F.col("original"), F.col("original")))
-            .drop("original"))
+            .withColumn("__refers_to", F.when(F.col(key) > F.col("__original"), F.col("__original")))
+            .drop("__original"))
 
 
 def record(page: int | None, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
