@@ -1,220 +1,79 @@
-"""Greedy chains over a non-decreasing value, computed in parallel.
+"""Greedy chains over a rising value.
 
-Several timer rules reduce to the same chain: within a group, the first
-value starts the chain and each next element is the first value greater
-than the current one plus a gap (a period opened by the first row after
-the previous period ended; a timer set by the first rise after the
-previous timer fired).  Each element depends on the previous one, so the
-obvious evaluation walks a group's rows in one task.
+Several timer rules reduce to the same chain: within a group the first value
+starts the chain, and each next element is the first value greater than the
+current one plus a gap (a period opened by the first row after the previous
+period ended; a timer set by the first rise after the previous timer fired).
 
-Here the chain is evaluated exactly without that: values are cut into
-buckets of width ``gap + 1`` (so a bucket holds at most one element) and
-buckets into chunks of ``K``.  Per chunk, one task computes a transfer
-table -- for every possible entry state (an element in the bucket just
-before the chunk, or none) the element in the chunk's last bucket -- with
-vectorised searches.  The tables are composed per group in order (a few
-entries per bucket, not per row), and each chunk is then replayed from its
-known entry state.  Only distinct values take part, so a group with many
-rows per value costs no more than its distinct values.
+Each element depends on the one before, so a group is read in order, but only
+its distinct values take part, the elements of a batch are found with
+vectorised searches, and one value is all that is carried between batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-import numpy as np
-
-from eventide.operators.grouped import apply_sorted_batches, apply_sorted_groups
-
-NONE = -(1 << 62)
-
-
-class _Chunk:
-    """The distinct values of one chunk, with chain steps memoised: the
-    exit of a walk from any value is computed once, so all entries of a
-    chunk together cost O(values in the chunk)."""
-
-    def __init__(self, values: list[int], w: int, last_bucket: int):
-        self.v, self.w, self.last = values, w, last_bucket
-        self.exit: dict[int, int] = {}
-
-    def next_of(self, x: int) -> int:
-        i = bisect_left(self.v, x + self.w)
-        return self.v[i] if i < len(self.v) else NONE
-
-    def exit_from(self, start: int) -> int:
-        """Element in the last bucket reached from ``start``, or NONE."""
-        path, cur = [], start
-        while cur != NONE and cur not in self.exit:
-            path.append(cur)
-            nxt = self.next_of(cur)
-            if nxt == NONE or nxt // self.w > self.last:
-                break
-            cur = nxt
-        if cur != NONE and cur in self.exit:
-            result = self.exit[cur]
-        else:
-            result = path[-1] if path and path[-1] // self.w == self.last else NONE
-        for p in path:
-            self.exit[p] = result
-        return result
-
-    def elements_from(self, start: int) -> list[int]:
-        out, cur = [], start
-        while cur != NONE:
-            out.append(cur)
-            cur = self.next_of(cur)
-        return out
-
 
-def chunk_size_for(vals: DataFrame, groups: Sequence[str], target_values: int) -> int:
-    """Buckets per chunk so that the densest group's chunks hold about
-    ``target_values`` distinct values (one small aggregate per group)."""
-    dens = (vals.groupBy(*groups)
-            .agg((F.count(F.lit(1)) / (F.max("_b") - F.min("_b") + 1)).alias("d"))
-            .agg(F.max("d")).first()[0])
-    if not dens:
-        return 1
-    return max(1, int(target_values / dens))
 
+def with_chain_start(df: DataFrame, groups: Sequence[str], value: str, gap: int,
+                     out_col: str = "chain_start") -> DataFrame:
+    """Add the latest chain element at or before each row's ``value``.
 
-def _walk_small_groups(pdf: pd.DataFrame, groups: list[str], value: str, w: int) -> pd.DataFrame:
-    """Chains of many complete groups at once (rows sorted by group, then
-    value, distinct): one global search on a composite (group, value) key
-    gives every row's successor, then all chains advance together."""
-    n = len(pdf)
-    new = np.zeros(n, dtype=bool)
-    new[0] = True
-    for g in groups:
-        col = pdf[g]
-        prev = col.shift(1)
-        new |= ~((col == prev) | (col.isna() & prev.isna())).to_numpy()
-    codes = np.cumsum(new) - 1
-    vals = pdf[value].to_numpy(dtype=np.int64)
-    vmin = int(vals.min())
-    span = int(vals.max()) - vmin + w + 1
-    if (int(codes[-1]) + 1) * span >= (1 << 62):
-        parts = [_walk_small_groups(pdf.iloc[i:j].reset_index(drop=True), groups, value, w)
-                 for i, j in _split_points(new)]
-        return pd.concat(parts, ignore_index=True)
-    key = codes * span + (vals - vmin)
-    j = np.searchsorted(key, key + w, side="left")
-    jj = np.minimum(j, n - 1)
-    nxt = np.where((j < n) & (codes[jj] == codes), jj, -1)
-    member = np.zeros(n, dtype=bool)
-    cur = np.flatnonzero(new)
-    while cur.size:
-        member[cur] = True
-        cur = nxt[cur]
-        cur = cur[cur >= 0]
-    return pdf.loc[member, [*groups, value]]
-
-
-def _split_points(new: np.ndarray) -> list[tuple[int, int]]:
-    starts = list(np.flatnonzero(new)) + [len(new)]
-    return [(starts[i], starts[i + 1]) for i in range(len(starts) - 1)]
-
-
-def chain_starts(df: DataFrame, groups: Sequence[str], value: str, gap: int,
-                 chunk_buckets: int | None = None,
-                 target_values: int = 100_000) -> DataFrame:
-    """Distinct ``value``s of each group that are elements of the greedy
-    chain with the given ``gap``; returns ``groups`` + ``value``.
-
-    Groups of at most ``target_values`` distinct values are walked whole,
-    many per Arrow batch with vectorised searches; larger groups are split
-    into chunks as described above.
-    """
-    groups = list(groups)
-    w = gap + 1
-    distinct = df.select(*groups, value).where(F.col(value).isNotNull()).distinct()
-    sizes = distinct.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.where(F.col("_n") > target_values).select(*groups)
-    key_schema = ", ".join(f"{g} {dict(df.dtypes)[g]}" for g in groups)
-    small = apply_sorted_batches(
-        distinct.join(big, groups, "left_anti"), groups, [value],
-        lambda pdf: _walk_small_groups(pdf, groups, value, w), f"{key_schema}, {value} long")
-    if big.limit(1).count() == 0:
-        return small
-    large = _chunked_chain(distinct.join(big, groups, "left_semi"), groups, value, gap,
-                           chunk_buckets, target_values)
-    return small.unionByName(large)
-
-
-def _chunked_chain(df: DataFrame, groups: list[str], value: str, gap: int,
-                   chunk_buckets: int | None, target_values: int) -> DataFrame:
-    """Chain elements of large groups through per-chunk transfer tables.
-
-    ``chunk_buckets`` defaults to a size giving the densest group about
-    ``target_values`` values per chunk: sparse groups are one chunk, a hot
-    group is split into many.
+    ``df`` holds each value of a group once and no null values; a row whose
+    ``out_col`` equals its value is itself an element.
     """
     groups = list(groups)
-    w = gap + 1
-    vals = (df.select(*groups, value).where(F.col(value).isNotNull()).distinct()
-            .withColumn("_b", F.floor(F.col(value) / w).cast("long")))
-    if chunk_buckets is None:
-        chunk_buckets = chunk_size_for(vals, groups, target_values)
-    vals = vals.withColumn("_c", F.floor(F.col("_b") / chunk_buckets).cast("long"))
-    # Each chunk also sees the bucket just before it (its possible entries).
-    edge = (vals.where(F.col("_b") % chunk_buckets == chunk_buckets - 1)
-            .withColumn("_c", F.col("_c") + 1).withColumn("_entry", F.lit(True)))
-    pieces = vals.withColumn("_entry", F.lit(False)).unionByName(edge)
-    key_schema = ", ".join(f"{g} {dict(df.dtypes)[g]}" for g in groups)
-
-    def table(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        c = int(key[-1])
-        own = sorted(pdf.loc[~pdf["_entry"], value].astype("int64").tolist())
-        entries = sorted(pdf.loc[pdf["_entry"], value].astype("int64").tolist())
-        if not own:
-            return pd.DataFrame(columns=[*groups, "_c", "_in", "_out"])
-        chunk = _Chunk(own, w, c * chunk_buckets + chunk_buckets - 1)
-        ins = [NONE] + entries
-        # fresh entry: the chunk's first value; entry x: first value >= x + w
-        outs = [chunk.exit_from(own[0])] + [chunk.exit_from(chunk.next_of(x)) for x in entries]
-        out = pd.DataFrame({"_c": c, "_in": ins, "_out": outs})
-        for i, g in enumerate(groups):
-            out.insert(i, g, key[i])
-        return out
+    ordered = df.repartition(*groups).sortWithinPartitions(*groups, value)
 
-    tables = apply_sorted_groups(pieces, [*groups, "_c"], table,
-                                 f"{key_schema}, _c long, _in long, _out long")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held_key, held = None, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = batch[groups]
+            first = tuple(None if pd.isna(k) else k for k in keys.iloc[0])
+            starts = chain_of_sorted(keys, batch[value].to_numpy(dtype=np.int64), gap,
+                                     held if first == held_key else None)
+            held_key, held = tuple(None if pd.isna(k) else k for k in keys.iloc[-1]), int(starts[-1])
+            yield batch.assign(**{out_col: starts})
 
-    def compose(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_c")
-        out_c, out_entry = [], []
-        prev_c, state = None, NONE
-        for c, g in pdf.groupby("_c", sort=True):
-            entry = state if (prev_c is not None and c == prev_c + 1) else NONE
-            lookup = dict(zip(g["_in"].tolist(), g["_out"].tolist()))
-            out_c.append(c)
-            out_entry.append(entry)
-            state = lookup.get(entry, NONE)
-            prev_c = c
-        res = pd.DataFrame({"_c": out_c, "_entry_state": out_entry})
-        for i, gname in enumerate(groups):
-            res.insert(i, gname, key[i])
-        return res
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in ordered.dtypes)
+    return ordered.mapInPandas(run, f"{fields}, `{out_col}` long")
 
-    entries = apply_sorted_groups(tables, groups, compose,
-                                  f"{key_schema}, _c long, _entry_state long")
 
-    def replay(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        c = int(key[-1])
-        own = sorted(pdf[value].astype("int64").tolist())
-        chunk = _Chunk(own, w, c * chunk_buckets + chunk_buckets - 1)
-        entry = int(pdf["_entry_state"].iloc[0])
-        first = own[0] if entry == NONE else chunk.next_of(entry)
-        res = pd.DataFrame({value: pd.Series(chunk.elements_from(first), dtype="int64")})
-        for i, gname in enumerate(groups):
-            res.insert(i, gname, key[i])
-        return res
+def chain_of_sorted(keys: pd.DataFrame, values: np.ndarray, gap: int, held: int | None) -> np.ndarray:
+    """Chain start of every row, for rows sorted by group and value.
 
-    own_vals = vals.select(*groups, value, "_c").join(entries, [*groups, "_c"])
-    return apply_sorted_groups(own_vals, [*groups, "_c"], replay, f"{key_schema}, {value} long")
+    ``held`` is the current element of the first group if that group began in
+    an earlier batch.
+    """
+    n = len(values)
+    before = keys.shift(1)
+    begins = ~((keys == before) | (keys.isna() & before.isna())).all(axis=1).to_numpy()
+    begins[0] = True
+    group = np.cumsum(begins)
+    # Where each row's successor stands: the rows that sort before (group, value + gap + 1).
+    order = np.lexsort((np.repeat([1, 0], n), np.concatenate([values, values + gap + 1]), np.tile(group, 2)))
+    is_row = order < n
+    successor = np.empty(n, dtype=np.int64)
+    successor[order[~is_row] - n] = np.cumsum(is_row)[~is_row]
+    same = successor < n
+    same[same] = group[successor[same]] == group[same]
+    successor[~same] = -1
+
+    current = np.flatnonzero(begins)
+    if held is not None:
+        size = int(np.searchsorted(group, 1, side="right"))
+        resumed = int(np.searchsorted(values[:size], held + gap + 1))
+        current = np.append(current[1:], resumed) if resumed < size else current[1:]
+    element = np.zeros(n, dtype=bool)
+    while current.size:
+        element[current] = True
+        current = successor[current]
+        current = current[current >= 0]
+    latest = np.maximum.accumulate(np.where(element, np.arange(n), -1))
+    return np.where(latest < 0, 0 if held is None else held, values[latest])

@@ -78,39 +78,3 @@ def _collect(results) -> pd.DataFrame | None:
     if not frames:
         return None
     return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def apply_sorted_batches(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                         fn: Callable[[pd.DataFrame], pd.DataFrame | None],
-                         schema: str) -> DataFrame:
-    """Call ``fn(rows)`` on frames of *complete* groups, sorted by
-    ``group_cols`` then ``order_cols``, so ``fn`` can process many small
-    groups with vectorised code.  A group straddling two Arrow batches is
-    held back and passed whole with the next one."""
-    group_cols = list(group_cols)
-    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *order_cols)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: pd.DataFrame | None = None
-        for batch in batches:
-            if pending is not None and len(pending):
-                batch = pd.concat([pending, batch], ignore_index=True)
-            if not len(batch):
-                continue
-            last = batch.iloc[-1]
-            is_last = pd.Series(True, index=batch.index)
-            for c in group_cols:
-                v = last[c]
-                is_last &= (batch[c] == v) if not pd.isna(v) else batch[c].isna()
-            pending = batch[is_last]
-            done = batch[~is_last].reset_index(drop=True)
-            if len(done):
-                out = fn(done)
-                if out is not None and len(out):
-                    yield out
-        if pending is not None and len(pending):
-            out = fn(pending.reset_index(drop=True))
-            if out is not None and len(out):
-                yield out
-
-    return ordered.mapInPandas(run, schema)

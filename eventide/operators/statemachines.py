@@ -105,33 +105,6 @@ class AnchoredCount(KeyMachine):
         return [{"id": self.key, "end_ms": self.end, "count": self.count}]
 
 
-class RisingAlert(KeyMachine):
-    """A rise with no timer set starts one at clock + ``duration``; a fall,
-    or a previous value of 0.0, cancels it; an equal value changes nothing.
-    A timer that fires emits an alert at its due time."""
-
-    def __init__(self, key: tuple, duration_ms: int):
-        self.key, self.duration = key[0], duration_ms
-        self.prev = 0.0
-        self.timer = None
-
-    def row(self, r):
-        out = []
-        c, t = r["clock"], r["temperature"]
-        if self.timer is not None and c > self.timer:
-            out.append({"id": self.key, "alert_ms": self.timer})
-            self.timer = None
-        if self.prev == 0.0 or t < self.prev:
-            self.timer = None
-        elif t > self.prev and self.timer is None:
-            self.timer = c + self.duration
-        self.prev = t
-        return out
-
-    def finish(self):
-        return [] if self.timer is None else [{"id": self.key, "alert_ms": self.timer}]
-
-
 class OrderTimeout(KeyMachine):
     """A 'create' on empty state is stored and sets a timer at its time +
     ``wait``; any other event is stored and reported as paid at its time; a

@@ -9,84 +9,41 @@ feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import keyed_lag, keyed_running, with_arrival_clock
-from eventide.operators.chains import chain_starts
-from eventide.operators.statemachines import (
-    AnchoredCount, OrderTimeout, RisingAlert, ordered_scan)
+from eventide.operators.chains import with_chain_start
+from eventide.operators.statemachines import OrderTimeout, ordered_scan
 from eventide.sources.tables import read_table
 
 PERIOD_MS = 10_000
 RISE_MS = 1_000
 PAY_WAIT_MS = 5_000
-# Rows of one key that one task may walk in order; keys above it use the
-# chunked chain evaluation, which splits a key over many tasks.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the largest key (one small aggregate)."""
-    n = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(n or 0)
 
 
 def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
-    clocked = with_arrival_clock(readings.select("id", "timestamp", "seq"), "timestamp")
-    return ordered_scan(clocked, ["id"], ["seq"],
-                        lambda k: AnchoredCount(k, period_ms),
-                        "id string, end_ms long, count long", columns=["clock"])
-
+    """Rows per sensor and period, from the number of rows at each clock value.
 
-def anchored_counts_parallel(readings: DataFrame, period_ms: int = PERIOD_MS,
-                             chain_target: int = 100_000) -> DataFrame:
-    """:func:`anchored_counts` without walking a sensor's rows in one task.
-
-    Period starts are the greedy chain over each sensor's distinct clock
-    values (see :mod:`eventide.operators.chains`); every row belongs to the
-    latest start at or before its clock, found with a blocked as-of scan over
-    the per-(sensor, clock) row counts.
+    Period starts are the greedy chain over a sensor's distinct clock values
+    (see :mod:`eventide.operators.chains`), so a hot sensor's rows are counted
+    in parallel before its values are read in order.
     """
     clocked = with_arrival_clock(readings.select("id", "timestamp", "seq"), "timestamp")
-    # Read four times below: cut the lineage once (reliable checkpoint in the
-    # shared checkpoint folder) instead of recomputing the clock each time.
-    per_value = clocked.groupBy("id", "clock").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    starts = chain_starts(per_value, ["id"], "clock", period_ms,
-                          target_values=chain_target).withColumn(
-        "_start", F.col("clock"))
-    marked = per_value.join(starts, ["id", "clock"], "left")
-    owned = keyed_running(marked, ["id"], ["clock"],
-                          [("_period", "last_nonnull", F.col("_start"))])
-    return (owned.groupBy("id", "_period").agg(F.sum("n").alias("count"))
-            .select("id", (F.col("_period") + period_ms).alias("end_ms"),
-                    F.col("count").cast("long")))
-
-
-def anchored_window_count(spark: SparkSession, base_dir: str, period_ms: int = PERIOD_MS,
-                          max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
-    """Per sensor, rows per period opened by the first row after the last
-    period closed, each ``period_ms`` long on the arrival clock.
-
-    Both evaluations are exact; the ordered walk is used while every sensor
-    fits the per-task budget, the chunked chain beyond it.
-    """
-    r = read_table(spark, base_dir, "sensor_readings")
-    if largest_group(r, ["id"]) <= max_rows_per_task:
-        return anchored_counts(r, period_ms)
-    return anchored_counts_parallel(r, period_ms)
+    per_value = clocked.groupBy("id", "clock").agg(F.count(F.lit(1)).alias("n"))
+    return (with_chain_start(per_value, ["id"], "clock", period_ms)
+            .groupBy("id", "chain_start").agg(F.sum("n").alias("count"))
+            .select("id", (F.col("chain_start") + period_ms).alias("end_ms"), "count"))
 
 
-def rising_alerts_ordered(readings: DataFrame, duration_ms: int = RISE_MS) -> DataFrame:
-    r = readings.select("id", "timestamp", "temperature", "seq")
-    clocked = with_arrival_clock(r, "timestamp").where(F.col("temperature").isNotNull())
-    return ordered_scan(clocked, ["id"], ["seq"], lambda k: RisingAlert(k, duration_ms),
-                        "id string, alert_ms long", columns=["clock", "temperature"])
+def anchored_window_count(spark: SparkSession, base_dir: str, period_ms: int = PERIOD_MS) -> DataFrame:
+    """Per sensor, rows per period opened by the first row after the last
+    period closed, each ``period_ms`` long on the arrival clock."""
+    return anchored_counts(read_table(spark, base_dir, "sensor_readings"), period_ms)
 
 
-def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS,
-                           chain_target: int = 100_000) -> DataFrame:
-    """:func:`rising_alerts_ordered` without walking a sensor in one task.
+def rising_alerts(readings: DataFrame, duration_ms: int = RISE_MS) -> DataFrame:
+    """Alerts of sensors that rise for ``duration_ms`` without a fall.
 
     A fall (or a previous value of 0.0) cancels any timer, so cancels cut a
     sensor's readings into segments.  Inside a segment the timers are set by
@@ -105,124 +62,33 @@ def rising_alerts_parallel(readings: DataFrame, duration_ms: int = RISE_MS,
     segs = x.groupBy("id", "_seg").agg(F.min("clock").alias("_from"))
     ends = segs.select("id", (F.col("_seg") - 1).alias("_seg"), F.col("_from").alias("_end"))
     rises = x.where("_rise").select("id", "_seg", "clock")
-    spans = rises.groupBy("id", "_seg").agg(F.min("clock").alias("_first"),
-                                            F.max("clock").alias("_last"))
-    single = spans.where(F.col("_last") <= F.col("_first") + duration_ms).select(
-        "id", "_seg", F.col("_first").alias("clock"))
-    long_segs = spans.where(F.col("_last") > F.col("_first") + duration_ms).select("id", "_seg")
-    chained = chain_starts(rises.join(long_segs, ["id", "_seg"]), ["id", "_seg"], "clock",
-                           duration_ms, target_values=chain_target)
-    setters = single.unionByName(chained)
+    setters = (with_chain_start(rises.distinct(), ["id", "_seg"], "clock", duration_ms)
+               .where(F.col("clock") == F.col("chain_start")).drop("chain_start"))
     due = (setters.join(ends, ["id", "_seg"], "left")
            .withColumn("alert_ms", F.col("clock") + duration_ms))
     return (due.where(F.col("_end").isNull() | (F.col("_end") > F.col("alert_ms")))
             .select("id", "alert_ms"))
 
 
-def rising_alert(spark: SparkSession, base_dir: str, duration_ms: int = RISE_MS,
-                 max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def rising_alert(spark: SparkSession, base_dir: str, duration_ms: int = RISE_MS) -> DataFrame:
     """Alerts when a sensor keeps rising for ``duration_ms`` of arrival clock
-    with no fall in between (ordered walk within the per-task budget,
-    chunked chains beyond it; both exact)."""
-    r = read_table(spark, base_dir, "sensor_readings")
-    if largest_group(r, ["id"]) <= max_rows_per_task:
-        return rising_alerts_ordered(r, duration_ms)
-    return rising_alerts_parallel(r, duration_ms)
+    with no fall in between."""
+    return rising_alerts(read_table(spark, base_dir, "sensor_readings"), duration_ms)
+
 
+def order_timeouts(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
+    """Payments and timeouts from one state machine per order.
 
-def order_timeouts_ordered(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
+    An order has a handful of events, so each is read in order by one task;
+    the task holds one batch and one order's state.
+    """
     clocked = with_arrival_clock(orders, "event_time")
     return ordered_scan(clocked, ["order_id"], ["seq"], lambda k: OrderTimeout(k, wait_ms),
                         "order_id string, status string, at_ms long",
                         columns=["clock", "event_type", "event_time"])
 
 
-def order_timeouts_parallel(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
-    """:func:`order_timeouts_ordered` without walking an order in one task.
-
-    Every event other than 'create' reports 'paid'.  The only sequential
-    part is the chain of creates that set a timer: the order's first row
-    (if a create), then, for a setter ``s``, the first later row ``q`` whose
-    clock exceeds ``time(s) + wait`` -- continuing while ``q`` is a create.
-    Each create's ``q`` comes from blocked as-of scans; the chain from the
-    first row is resolved by pointer doubling (log of the chain length
-    rounds, each a join, with the lineage cut by a checkpoint).  A setter
-    times out when no other event lies between it and its ``q``.
-    """
-    pos = Window.partitionBy("order_id", "seq").orderBy("event_type", "event_time")
-    rows = (with_arrival_clock(orders, "event_time")
-            .withColumn("cp", F.row_number().over(pos))
-            .withColumn("is_create", F.col("event_type") == F.lit("create")))
-    rows = keyed_running(rows, ["order_id"], ["seq", "cp"], [
-        ("nc", "sum", (~F.col("is_create")).cast("long")),
-        ("rank", "count", F.lit(1))])
-    rows = rows.checkpoint()
-    here = F.struct(F.col("seq"), F.col("cp"))
-    # First row (in position order) whose clock exceeds each create's time + wait.
-    queries = rows.where("is_create").select(
-        "order_id", (F.col("event_time") + wait_ms).alias("_v"), F.lit(1).alias("_k"),
-        F.col("seq").alias("_qs"), F.col("cp").alias("_qc"),
-        F.lit(None).cast("struct<seq:bigint,cp:int>").alias("_row"))
-    points = rows.select("order_id", F.col("clock").alias("_v"), F.lit(0).alias("_k"),
-                         F.col("seq").alias("_qs"), F.col("cp").alias("_qc"),
-                         F.struct("seq", "cp").alias("_row"))
-    scan = keyed_running(
-        queries.unionByName(points, allowMissingColumns=True)
-        .withColumn("_nv", -F.col("_v")).withColumn("_nk", -F.col("_k"))
-        .withColumn("_ns", -F.col("_qs")).withColumn("_ncp", -F.col("_qc")),
-        ["order_id"], ["_nv", "_nk", "_ns", "_ncp"],
-        [("_after", "last_nonnull", F.col("_row"))])
-    first_after = scan.where("_k = 1").select(
-        "order_id", F.col("_qs").alias("seq"), F.col("_qc").alias("cp"), "_after")
-    nxt = keyed_lag(rows.select("order_id", "seq", "cp"), ["order_id"], ["seq", "cp"], "seq",
-                    F.struct("seq", "cp"), 1, prefix="_next", descending=True)
-    creates = (rows.where("is_create").join(first_after, ["order_id", "seq", "cp"])
-               .join(nxt, ["order_id", "seq", "cp"]))
-    q = (F.when(F.col("_after").isNull(), F.lit(None))
-         .when(F.col("_after") <= here, F.col("_next1"))
-         .otherwise(F.col("_after")))
-    creates = creates.withColumn("q", q)
-    info = rows.select("order_id", F.struct("seq", "cp").alias("q"),
-                       F.col("is_create").alias("q_create"), F.col("nc").alias("q_nc"))
-    totals = rows.groupBy("order_id").agg(F.max("nc").alias("nc_total"))
-    nodes = (creates.join(info, ["order_id", "q"], "left").join(totals, "order_id")
-             .select("order_id", here.alias("node"), "event_time", "nc", "q",
-                     "q_create", "q_nc", "nc_total")).checkpoint()
-    # Pointer doubling over setter -> next setter.
-    jump = nodes.select("order_id", "node",
-                        F.when(F.col("q_create"), F.col("q")).alias("to")).checkpoint()
-    heads = (rows.where((F.col("rank") == 1) & F.col("is_create"))
-             .select("order_id", here.alias("node")))
-    reach = heads
-    while True:
-        hop = (reach.join(jump, ["order_id", "node"]).where(F.col("to").isNotNull())
-               .select("order_id", F.col("to").alias("node")))
-        reach = reach.unionByName(hop).distinct().checkpoint()
-        j2 = jump.alias("a").join(
-            jump.alias("b"),
-            (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.to") == F.col("b.node")),
-            "left").select(F.col("a.order_id").alias("order_id"), F.col("a.node").alias("node"),
-                           F.col("b.to").alias("to")).checkpoint()
-        # Every chain is shorter than the doubled jump: reach is complete.
-        if j2.where(F.col("to").isNotNull()).limit(1).count() == 0:
-            break
-        jump = j2
-    setters = nodes.join(reach, ["order_id", "node"], "left_semi")
-    between = F.when(F.col("q").isNull(), F.col("nc_total") - F.col("nc")).otherwise(
-        F.col("q_nc") - F.when(F.col("q_create"), 0).otherwise(1) - F.col("nc"))
-    timeouts = setters.where(between == 0).select(
-        "order_id", F.lit("timeout").alias("status"), (F.col("event_time") + wait_ms).alias("at_ms"))
-    paid = orders.where(F.col("event_type") != F.lit("create")).select(
-        "order_id", F.lit("paid").alias("status"), F.col("event_time").alias("at_ms"))
-    return paid.unionByName(timeouts)
-
-
-def order_timeout_state(spark: SparkSession, base_dir: str, wait_ms: int = PAY_WAIT_MS,
-                        max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def order_timeout_state(spark: SparkSession, base_dir: str, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
     """Payments (main output) and timeouts (side output, ``status =
-    'timeout'``) from per-order state with a payment timer (ordered walk
-    within the per-task budget, pointer doubling beyond it; both exact)."""
-    o = read_table(spark, base_dir, "order_events")
-    if largest_group(o, ["order_id"]) <= max_rows_per_task:
-        return order_timeouts_ordered(o, wait_ms)
-    return order_timeouts_parallel(o, wait_ms)
+    'timeout'``) from per-order state with a payment timer."""
+    return order_timeouts(read_table(spark, base_dir, "order_events"), wait_ms)

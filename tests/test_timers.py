@@ -62,28 +62,33 @@ def test_hot_items_changelog_matches_model(spark, data_dir, folder):
     assert got == Counter(exp)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("target", [100_000, 5])
-def test_chain_paths_match_models(spark, data_dir, folder, target):
-    """target 100 000: whole groups walked together; 5: every group is split
-    into chunks of a few values."""
-    base = f"{data_dir}/{folder}"
-    sr = pd.read_parquet(f"{base}/sensor_readings.parquet")
-    r = spark.read.parquet(f"{base}/sensor_readings.parquet")
-    got = [tuple(x) for x in timers.anchored_counts_parallel(r, chain_target=target).collect()]
-    assert Counter(got) == Counter(models.anchored(sr))
-    got = [tuple(x) for x in timers.rising_alerts_parallel(r, chain_target=target).collect()]
-    assert Counter(got) == Counter(models.rising(sr))
-    if target == 5:
-        o = spark.read.parquet(f"{base}/order_events.parquet")
-        got = [tuple(x) for x in timers.order_timeouts_parallel(o).collect()]
-        assert Counter(got) == Counter(models.order_state(
-            pd.read_parquet(f"{base}/order_events.parquet")))
+@pytest.mark.parametrize("batch", [1, 7, 10_000])
+def test_chains_carry_over_batches(spark, batch):
+    """Made-up values in groups that span several Arrow batches."""
+    import random
+
+    from eventide.operators.chains import with_chain_start
+
+    rng = random.Random(batch)
+    values = {g: sorted(rng.sample(range(3000), 300)) for g in (None, "a", "b")} | {"c": [5]}
+    exp = set()
+    for g, vs in values.items():
+        start = None
+        for v in vs:
+            if start is None or v > start + 10:
+                start = v
+            exp.add((g, v, start))
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        assert {tuple(r) for r in with_chain_start(df, ["g"], "v", 10).collect()} == exp
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
 def test_order_state_long_chains(spark, tmp_path):
-    """Made-up orders with long create/pay chains, late rows and copies:
-    both evaluations equal the model."""
+    """Made-up orders with long create/pay chains, late rows and copies."""
     import random
 
     from eventide.sources.tables import SCHEMAS
@@ -103,7 +108,4 @@ def test_order_state_long_chains(spark, tmp_path):
     spark.createDataFrame(rows, SCHEMAS["order_events"]).write.parquet(f"{base}/order_events.parquet")
     exp = Counter(models.order_state(pd.DataFrame(rows, columns=["order_id", "event_type",
                                                                  "event_time", "seq"])))
-    for budget in (0, 10**9):
-        got = Counter(tuple(r) for r in timers.order_timeout_state(
-            spark, base, max_rows_per_task=budget).collect())
-        assert got == exp
+    assert Counter(tuple(r) for r in timers.order_timeout_state(spark, base).collect()) == exp
