@@ -26,6 +26,12 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(out_dir))
 
 
+def inclusive_delay(delay_ms: int) -> str:
+    """A watermark delay that keeps rows exactly ``delay_ms`` late: Spark drops
+    rows whose time equals the watermark."""
+    return f"{delay_ms + 1} milliseconds"
+
+
 def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
                      delay: str = "1 hour", n: int = 3):
     """Top ``n`` viewed items per 1 h window sliding by 5 min, appended once
@@ -55,7 +61,7 @@ def read_batches(spark: SparkSession, out_dir: str, columns: list[str]) -> DataF
 
 
 def interval_join_stream(clicks: DataFrame, browses: DataFrame, out_dir: str,
-                         checkpoint: str, delay: str = "10 minutes",
+                         checkpoint: str, delay_ms: int = 600_000,
                          look_back_s: int = 600):
     """Clicks joined to the same user's browses in ``[click - 10 min,
     click]`` on two watermarked streams; the time-range condition lets Spark
@@ -64,12 +70,12 @@ def interval_join_stream(clicks: DataFrame, browses: DataFrame, out_dir: str,
                        digits_only_to_long("event_time").alias("click_time"), "page_id")
          .where(F.col("click_time").isNotNull())
          .withColumn("click_ts", F.timestamp_seconds("click_time"))
-         .withWatermark("click_ts", delay))
+         .withWatermark("click_ts", inclusive_delay(delay_ms)))
     b = (browses.select(F.col("user_id").alias("b_user"), F.col("seq").alias("browse_seq"),
                         digits_only_to_long("event_time").alias("browse_time"), "product_id")
          .where(F.col("browse_time").isNotNull())
          .withColumn("browse_ts", F.timestamp_seconds("browse_time"))
-         .withWatermark("browse_ts", delay))
+         .withWatermark("browse_ts", inclusive_delay(delay_ms)))
     cond = ((F.col("user_id") == F.col("b_user"))
             & (F.col("browse_ts") >= F.col("click_ts") - F.expr(f"INTERVAL {look_back_s} SECONDS"))
             & (F.col("browse_ts") <= F.col("click_ts")))

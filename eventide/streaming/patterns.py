@@ -2,245 +2,98 @@
 create-then-pay order timeout.
 
 Rows reach a stateful operator in micro-batches, not in time order.  Each
-key therefore buffers its rows until the watermark passes them; a row whose
+key therefore keeps its rows until the watermark passes them; a row whose
 time is below the watermark can no longer be preceded by an on-time row,
-so it is *finalised* and fed, in (event time, seq) order, to the pattern.
-State per key is the buffer (bounded by the key's rate times the allowed
-delay) plus the few finalised rows the pattern still needs.
+so it is *final* and is fed, in (event time, seq) order, to the pattern.
+State per key is the rows not yet final (bounded by the key's rate times the
+allowed delay) and the few final rows that a match could still begin with;
+a timer drops those once they are too old, so an idle key keeps no state.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-STATE_SCHEMA = "data string"
-
-
-def _load(state) -> dict:
-    return json.loads(state.get[0]) if state.exists else {"buf": [], "tail": []}
-
-
-def _finalise(st: dict, new_rows: list[list], wm: int) -> list[list]:
-    """Move buffered rows older than the watermark out, in time order."""
-    st["buf"].extend(new_rows)
-    ready = sorted((r for r in st["buf"] if r[0] < wm), key=lambda r: (r[0], r[1]))
-    st["buf"] = [r for r in st["buf"] if r[0] >= wm]
-    return ready
-
-
-def _rows(pdfs: Iterator[pd.DataFrame], cols: list[str]) -> list[list]:
-    out: list[list] = []
-    for pdf in pdfs:
-        out.extend(pdf[cols].astype(object).where(pdf[cols].notna(), None).values.tolist())
-    return out
-
-
-def _save(state, st: dict, extra_deadline: int | None = None) -> None:
-    # A timeout fires once the watermark exceeds the timestamp set.
-    deadlines = [r[0] for r in st["buf"]]
-    if extra_deadline is not None:
-        deadlines.append(extra_deadline)
-    if not st["buf"] and not st["tail"]:
-        state.remove()
-        return
-    state.update((json.dumps(st),))
-    if deadlines:
-        wm = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
-
-
-FAILURE_COLUMNS = ["user_id", "first_seq", "first_ms", "last_ms", "ip1", "ip2", "ip3"]
-ORDER_COLUMNS = ["order_id", "create_seq", "status", "at_ms"]
-
-
-def _failures_advance(user, st: dict, new: list[list], wm: int, span_ms: int) -> list[tuple]:
-    """Finalise rows older than ``wm`` and report completed matches."""
-    ready = _finalise(st, new, wm)
-    seq_rows = st["tail"] + ready
-    out = []
-    for i in range(max(2, len(st["tail"])), len(seq_rows)):
-        a, b, c = seq_rows[i - 2], seq_rows[i - 1], seq_rows[i]
-        if a[2] == b[2] == c[2] == "fail" and c[0] - a[0] < span_ms:
-            out.append((user, a[1], a[0], c[0], a[3], b[3], c[3]))
-    st["tail"] = seq_rows[-2:]
-    return out
-
-
-def _orders_advance(order, st: dict, new: list[list], wm: int,
-                    within_ms: int) -> tuple[list[tuple], int | None]:
-    """Finalise rows older than ``wm``; returns statuses and the time at
-    which a pending create must be looked at again."""
-    out = []
-    for r in _finalise(st, new, wm):
-        pending = st["tail"][0] if st["tail"] else None
-        if pending is not None:
-            if r[0] - pending[0] < within_ms:
-                if r[2] == "pay":
-                    out.append((order, pending[1], "paid", r[0]))
-            else:
-                out.append((order, pending[1], "timeout", pending[0] + within_ms))
-        st["tail"] = [r] if r[2] == "create" else []
-    deadline = None
-    if st["tail"]:
-        c = st["tail"][0]
-        if wm >= c[0] + within_ms:
-            # No row still to come can be less than within_ms after it.
-            out.append((order, c[1], "timeout", c[0] + within_ms))
-            st["tail"] = []
-        else:
-            deadline = c[0] + within_ms - 1
-    return out, deadline
-
-
-def failures_stream(logins: DataFrame, delay: str = "10 seconds", span_ms: int = 10_000):
+from eventide.streaming.jobs import inclusive_delay
+
+# What a pattern does with a key's final rows: from the rows it kept, the new
+# final rows and the watermark to its results and the rows it keeps.
+Advance = Callable[[list[tuple], list[tuple], int], tuple[list[tuple], list[tuple]]]
+
+
+def keyed_pattern(events: DataFrame, key: str, columns: list[str], delay_ms: int, keep_ms: int,
+                  advance: Advance, schema: str) -> DataFrame:
+    """Run ``advance`` over each key's rows in event-time order.
+
+    ``columns`` starts with the event time in milliseconds and the arrival
+    position.  Rows up to and including ``delay_ms`` late take part.  Kept rows
+    are looked at again ``keep_ms`` after the latest of them.
+    """
+    source = (events.withColumn("_time", F.timestamp_millis(columns[0]))
+              .withWatermark("_time", inclusive_delay(delay_ms)).select(key, *columns, "_time"))
+    kinds = dict(source.dtypes)
+    row = "array<struct<" + ", ".join(f"{c}: {kinds[c]}" for c in columns) + ">>"
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def step(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        waiting, kept = ([[tuple(r) for r in rows] for rows in state.get] if state.exists else [[], []])
+        if not state.hasTimedOut:
+            for frame in frames:
+                values = frame[columns].astype(object)
+                waiting += [tuple(r) for r in values.where(values.notna(), None).values.tolist()]
+        watermark = state.getCurrentWatermarkMs()
+        final = sorted((r for r in waiting if r[0] < watermark), key=lambda r: r[:2])
+        waiting = [r for r in waiting if r[0] >= watermark]
+        found, kept = advance(kept, final, watermark)
+        if waiting or kept:
+            state.update((waiting, kept))
+            due = [r[0] for r in waiting] + ([kept[-1][0] + keep_ms - 1] if kept else [])
+            state.setTimeoutTimestamp(max(min(due), watermark + 1))
+        elif state.exists:
+            state.remove()
+        if found:
+            yield pd.DataFrame.from_records([(group[0], *r) for r in found], columns=names)
+
+    return source.groupBy(key).applyInPandasWithState(
+        step, schema, f"waiting {row}, kept {row}", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def failures_stream(logins: DataFrame, delay_ms: int = 10_000, span_ms: int = 10_000) -> DataFrame:
     """Three adjacent 'fail' rows of a user spanning less than ``span_ms``."""
-    src = (logins.withColumn("_t", F.timestamp_millis("event_time"))
-           .withWatermark("_t", delay)
-           .select("user_id", "event_time", "seq", "event_type", "ip", "_t"))
-    schema = ("user_id string, first_seq long, first_ms long, last_ms long, "
-              "ip1 string, ip2 string, ip3 string")
-
-    def step(key, pdfs, state):
-        new = [] if state.hasTimedOut else _rows(pdfs, ["event_time", "seq", "event_type", "ip"])
-        st = _load(state)
-        out = _failures_advance(key[0], st, new, state.getCurrentWatermarkMs(), span_ms)
-        _save(state, st)
-        if out:
-            yield pd.DataFrame.from_records(out, columns=FAILURE_COLUMNS)
-
-    return src.groupBy("user_id").applyInPandasWithState(
-        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def order_timeouts_stream(orders: DataFrame, delay: str = "10 seconds",
-                          within_ms: int = 5_000):
+    def advance(kept: list[tuple], final: list[tuple], watermark: int) -> tuple[list[tuple], list[tuple]]:
+        rows = kept + final
+        found = [(a[1], a[0], c[0], a[3], b[3], c[3]) for a, b, c in zip(rows, rows[1:], rows[2:])
+                 if a[2] == b[2] == c[2] == "fail" and c[0] - a[0] < span_ms]
+        # No row to come is older than the watermark.
+        return found, [r for r in rows[-2:] if r[0] + span_ms > watermark]
+
+    return keyed_pattern(logins, "user_id", ["event_time", "seq", "event_type", "ip"], delay_ms, span_ms, advance,
+                         "user_id string, first_seq long, first_ms long, last_ms long, "
+                         "ip1 string, ip2 string, ip3 string")
+
+
+def order_timeouts_stream(orders: DataFrame, delay_ms: int = 10_000, within_ms: int = 5_000) -> DataFrame:
     """Per create: 'paid' when the order's next row is a 'pay' less than
     ``within_ms`` later, nothing for another event in time, 'timeout' at
     create + ``within_ms`` otherwise."""
-    src = (orders.withColumn("_t", F.timestamp_millis("event_time"))
-           .withWatermark("_t", delay)
-           .select("order_id", "event_time", "seq", "event_type", "_t"))
-    schema = "order_id string, create_seq long, status string, at_ms long"
-
-    def step(key, pdfs, state):
-        new = [] if state.hasTimedOut else _rows(pdfs, ["event_time", "seq", "event_type"])
-        st = _load(state)
-        out, deadline = _orders_advance(key[0], st, new, state.getCurrentWatermarkMs(), within_ms)
-        _save(state, st, deadline)
-        if out:
-            yield pd.DataFrame.from_records(out, columns=ORDER_COLUMNS)
-
-    return src.groupBy("order_id").applyInPandasWithState(
-        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def late_tagged_stream(readings: DataFrame, delay: str = "1 millisecond"):
-    """Tag each reading late when its time is below the watermark current
-    for its micro-batch (the largest time of earlier batches minus the
-    delay).  A stateful operator is used only to read that watermark; it
-    keeps no state, so it sees every row, late ones included."""
-    src = (readings.withColumn("_t", F.timestamp_millis("timestamp"))
-           .withWatermark("_t", delay)
-           .select("id", "seq", "timestamp", "temperature", "_t"))
-    schema = "seq long, id string, timestamp long, temperature double, late boolean"
-
-    def step(key, pdfs, state):
-        wm = state.getCurrentWatermarkMs()
-        for pdf in pdfs:
-            yield pd.DataFrame({
-                "seq": pdf["seq"], "id": pdf["id"], "timestamp": pdf["timestamp"],
-                "temperature": pdf["temperature"],
-                "late": (pdf["timestamp"] < wm) if wm > 0 else False,
-            })
-
-    return src.groupBy("id").applyInPandasWithState(
-        step, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def split_sinks(on_time_dir: str, late_dir: str):
-    """``foreachBatch`` callback writing on-time and late rows to separate
-    folders from one pass over the batch, idempotently per batch id."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for flag, folder in ((False, on_time_dir), (True, late_dir)):
-                (batch.where(F.col("late") == flag).drop("late")
-                 .withColumn("batch_id", F.lit(batch_id))
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(folder))
-        finally:
-            batch.unpersist()
-    return write
-
-
-def _bucketed(src: DataFrame, key: str, buckets: int, cols: list[str], advance, schema: str,
-              columns: list[str]):
-    """Run a per-key ``advance`` for many keys per state entry: keys are
-    hashed into ``buckets`` groups, each holding the state of its in-flight
-    keys, with one timeout at the earliest deadline among them."""
-    def step(bkey, pdfs, state):
-        timed_out = state.hasTimedOut
-        book = json.loads(state.get[0]) if state.exists else {}
-        new: dict = {}
-        if not timed_out:
-            for pdf in pdfs:
-                vals = pdf[[key, *cols]].astype(object).where(pdf[[key, *cols]].notna(), None)
-                for row in vals.values.tolist():
-                    new.setdefault(row[0], []).append(row[1:])
-        wm = state.getCurrentWatermarkMs()
-        out, deadlines = [], []
-        for k in set(book) | set(new):
-            st = book.get(k, {"buf": [], "tail": []})
-            res = advance(k, st, new.get(k, []), wm)
-            rows, deadline = res if isinstance(res, tuple) else (res, None)
-            out.extend(rows)
-            if st["buf"] or st["tail"]:
-                book[k] = st
-                deadlines.extend(r[0] for r in st["buf"])
-                if deadline is not None:
-                    deadlines.append(deadline)
-            else:
-                book.pop(k, None)
-        if book:
-            state.update((json.dumps(book),))
-            if deadlines:
-                state.setTimeoutTimestamp(max(min(deadlines), wm + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame.from_records(out, columns=columns)
-
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-    return (src.withColumn("_bucket", bucket).groupBy("_bucket")
-            .applyInPandasWithState(step, schema, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def failures_stream_bucketed(logins: DataFrame, buckets: int = 1024, delay: str = "10 seconds",
-                             span_ms: int = 10_000):
-    """:func:`failures_stream` with users hashed into ``buckets`` state
-    entries (fewer, larger calls; same results)."""
-    src = (logins.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", delay)
-           .select("user_id", "event_time", "seq", "event_type", "ip", "_t"))
-    return _bucketed(src, "user_id", buckets, ["event_time", "seq", "event_type", "ip"],
-                     lambda k, st, new, wm: _failures_advance(k, st, new, wm, span_ms),
-                     "user_id string, first_seq long, first_ms long, last_ms long, "
-                     "ip1 string, ip2 string, ip3 string", FAILURE_COLUMNS)
-
-
-def order_timeouts_stream_bucketed(orders: DataFrame, buckets: int = 1024,
-                                   delay: str = "10 seconds", within_ms: int = 5_000):
-    """:func:`order_timeouts_stream` with orders hashed into ``buckets``
-    state entries (fewer, larger calls; same results)."""
-    src = (orders.withColumn("_t", F.timestamp_millis("event_time")).withWatermark("_t", delay)
-           .select("order_id", "event_time", "seq", "event_type", "_t"))
-    return _bucketed(src, "order_id", buckets, ["event_time", "seq", "event_type"],
-                     lambda k, st, new, wm: _orders_advance(k, st, new, wm, within_ms),
-                     "order_id string, create_seq long, status string, at_ms long",
-                     ORDER_COLUMNS)
+    def advance(kept: list[tuple], final: list[tuple], watermark: int) -> tuple[list[tuple], list[tuple]]:
+        found = []
+        for row in final:
+            for create in kept:
+                if row[0] - create[0] >= within_ms:
+                    found.append((create[1], "timeout", create[0] + within_ms))
+                elif row[2] == "pay":
+                    found.append((create[1], "paid", row[0]))
+            kept = [row] if row[2] == "create" else []
+        if kept and watermark >= kept[0][0] + within_ms:
+            found.append((kept[0][1], "timeout", kept[0][0] + within_ms))
+            kept = []
+        return found, kept
+
+    return keyed_pattern(orders, "order_id", ["event_time", "seq", "event_type"], delay_ms, within_ms, advance,
+                         "order_id string, create_seq long, status string, at_ms long")

@@ -49,10 +49,8 @@ LOGINS = [
 ]
 
 
-@pytest.mark.parametrize("build", [patterns.failures_stream,
-                                   lambda s: patterns.failures_stream_bucketed(s, buckets=4)])
-def test_failure_stream(spark, tmp_path, build):
-    got = _run_pattern(spark, tmp_path, "login_events", LOGINS, build)
+def test_failure_stream(spark, tmp_path):
+    got = _run_pattern(spark, tmp_path, "login_events", LOGINS, patterns.failures_stream)
     assert Counter((r["user_id"], r["first_ms"], r["last_ms"]) for r in got.collect()) == \
         Counter([("u1", 1000, 3000), ("u1", 2000, 4000)])
 
@@ -64,14 +62,50 @@ ORDERS = [
 ]
 
 
-@pytest.mark.parametrize("build", [patterns.order_timeouts_stream,
-                                   lambda s: patterns.order_timeouts_stream_bucketed(s, buckets=4)])
-def test_order_timeout_stream(spark, tmp_path, build):
-    got = _run_pattern(spark, tmp_path, "order_events", ORDERS, build)
+def test_order_timeout_stream(spark, tmp_path):
+    got = _run_pattern(spark, tmp_path, "order_events", ORDERS, patterns.order_timeouts_stream)
     assert Counter((r["order_id"], r["status"], r["at_ms"]) for r in got.collect()) == \
         Counter([("o1", "timeout", 7000), ("o2", "paid", 4000), ("o3", "timeout", 7000)])
 
 
+@pytest.mark.parametrize("late_ms", [10_000, 10_001])
+def test_rows_exactly_as_late_as_allowed_take_part(spark, tmp_path, late_ms):
+    latest = 100_000
+    first = latest - late_ms
+    batches = [[("x", None, "success", latest, 1)], [("x", None, "success", latest, 2)],
+               [("u", None, "fail", first, 3)], [("u", None, "fail", first + 500, 4)],
+               [("u", None, "fail", first + 900, 5)], [("x", None, "success", FAR_MS, 6)]]
+    got = _run_pattern(spark, tmp_path, "login_events", batches, patterns.failures_stream)
+    assert got.count() == (1 if late_ms == 10_000 else 0)
+
+
+@pytest.mark.parametrize("late_s", [600, 601])
+def test_join_keeps_rows_exactly_as_late_as_allowed(spark, tmp_path, late_s):
+    latest = 1_000_000
+    clicks = [[("x", str(latest), "click", "p", 1)], [("x", str(latest), "click", "p", 2)],
+              [("u", str(latest - late_s), "click", "p", 3)]]
+    browses = [[("x", str(latest), "browse", "q", "1", 1)], [("x", str(latest), "browse", "q", "1", 2)],
+               [("u", str(latest - late_s), "browse", "q", "1", 3)]]
+    c, b, out, ck = (str(tmp_path / n) for n in ("clicks", "browses", "out", "ck"))
+    _land(spark, c, "page_clicks", clicks)
+    _land(spark, b, "product_browses", browses)
+    _drain(jobs.interval_join_stream(read_stream_table(spark, c, "page_clicks"),
+                                     read_stream_table(spark, b, "product_browses"), out, ck))
+    assert spark.read.parquet(out).where("user_id = 'u'").count() == (1 if late_s == 600 else 0)
+
+
+def test_idle_users_leave_no_state(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    users = [(f"u{k}", None, "fail", 1000 + k, k) for k in range(50)]
+    _land(spark, src, "login_events", [users, [("end", None, "success", FAR_MS, 99)]])
+    query = (patterns.failures_stream(read_stream_table(spark, src, "login_events")).writeStream
+             .format("parquet").option("path", out).option("checkpointLocation", ck)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 50
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_hot_items_stream_equals_batch(spark, tmp_path):
     views = [(u, item, 1, "pv", t, s) for s, (u, item, t) in enumerate(
         [(1, 9, 100), (2, 9, 200), (3, 3, 400), (4, 2, 4000), (5, 1, 5000), (6, 7, 9000),
