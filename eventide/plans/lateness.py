@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import keyed_running, with_watermark_column
 from eventide.operators.windows import ms_to_ts, tumbling_start_ms
+from eventide.session import new_run_dir
+from eventide.sinks.files import through_branches
 from eventide.sources.tables import read_table
 
 
@@ -61,11 +63,14 @@ def out_of_order_window_count(spark: SparkSession, base_dir: str, bound_ms: int
 def late_window_rows(spark: SparkSession, base_dir: str, size_ms: int = 10_000,
                      delay_ms: int = 1) -> DataFrame:
     """Every reading tagged with its window and whether that window had
-    already closed when it arrived (the late side output)."""
+    already closed when it arrived (the late side output).  Both kinds, and
+    the counts of on-time rows per window, are written to a folder each."""
     t = tag_window_lateness(_readings(spark, base_dir), "timestamp", size_ms, delay_ms)
-    return t.select("seq", "id", "timestamp",
-                    ms_to_ts("window_start_ms").alias("window_start"),
-                    (F.col("status") != "on_time").alias("late"))
+    tagged = through_branches(
+        t.select("seq", "id", "timestamp", ms_to_ts("window_start_ms").alias("window_start"),
+                 (F.col("status") != "on_time").alias("late")), "late", "late_window_rows")
+    window_counts_of_on_time(tagged).write.parquet(new_run_dir(spark, "late_window_counts"))
+    return tagged
 
 
 def window_counts_of_on_time(tagged: DataFrame) -> DataFrame:
@@ -81,9 +86,11 @@ def tag_late_rows(df: DataFrame, time_ms: str, delay_ms: int = 1) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, base_dir: str, delay_ms: int = 1) -> DataFrame:
-    """Every reading tagged on-time or late, without windows."""
-    return tag_late_rows(_readings(spark, base_dir), "timestamp", delay_ms).select(
+    """Every reading tagged on-time or late, without windows; each kind is
+    written to its own folder."""
+    tagged = tag_late_rows(_readings(spark, base_dir), "timestamp", delay_ms).select(
         "seq", "id", "timestamp", "late")
+    return through_branches(tagged, "late", "late_rows")
 
 
 def late_rate_hourly(spark: SparkSession, base_dir: str, delay_ms: int = 1,
@@ -177,18 +184,16 @@ def early_results_event_time(spark: SparkSession, base_dir: str, size_ms: int =
     crossings = (r.where(F.col("wm").isNotNull())
                  .groupBy(F.floor(F.col("wm") / 1000).cast("long").alias("sec"))
                  .agg(F.min("seq").alias("s_first")))
-    bounds = crossings.agg(F.min("sec"), F.max("sec")).first()
-    if bounds[0] is None:
-        dense = spark.createDataFrame([], "sec long, s_next long")
-    else:
-        # Per second: the first attained second at or after it (as-of).
-        grid = spark.range(bounds[0], bounds[1] + 1).withColumnRenamed("id", "sec") \
-            .join(crossings, "sec", "left")
-        dense = keyed_running(grid.withColumn("_neg", -F.col("sec")), [], ["_neg"],
-                              [("s_next", "last_nonnull", F.col("s_first"))]) \
-            .select("sec", "s_next")
     windows = r.groupBy("id", "ws").agg(F.min("seq").alias("s0"))
     per = size_ms // 1000
+    # Per window end: the first attained second at or after it, looked up only
+    # for the ends that occur.
+    ends = windows.select(((F.col("ws") / 1000).cast("long") + per).alias("sec")).distinct()
+    points = (crossings.select("sec", "s_first", F.lit(0).alias("is_end"))
+              .unionByName(ends.select("sec", F.lit(None).cast("long").alias("s_first"), F.lit(1).alias("is_end"))))
+    reached = (keyed_running(points.withColumn("_neg", -F.col("sec")), [], ["_neg", "is_end"],
+                             [("s_next", "last_nonnull", F.col("s_first"))])
+               .where("is_end = 1").select("sec", "s_next"))
     ticks = (windows.select("id", "ws", "s0", F.explode(F.sequence(
         (F.col("ws") / 1000).cast("long") + 1, (F.col("ws") / 1000).cast("long") + per - 1))
         .alias("sec"))
@@ -197,7 +202,7 @@ def early_results_event_time(spark: SparkSession, base_dir: str, size_ms: int =
         .select("id", "ws", (F.col("sec") * 1000).alias("at"),
                 F.col("s_first").alias("upto"), F.lit(False).alias("final")))
     finals = (windows.withColumn("sec", (F.col("ws") / 1000).cast("long") + per)
-              .join(dense, "sec", "left")
+              .join(reached, "sec", "left")
               .select("id", "ws", (F.col("ws") + size_ms).alias("at"),
                       F.col("s_next").alias("upto"), F.lit(True).alias("final")))
     marks = ticks.unionByName(finals)

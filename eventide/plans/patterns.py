@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import keyed_lag, keyed_running
 from eventide.operators.windows import ms_to_ts, tumbling_start_ms
+from eventide.sinks.files import through_branches
 from eventide.sources.tables import read_table
 
 FAIL_SPAN_MS = 10_000
@@ -60,9 +61,10 @@ def order_statuses(orders: DataFrame, within_ms: int = PAY_WITHIN_MS) -> DataFra
 
 
 def order_timeout_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paid and timed-out orders from the create-then-pay pattern."""
+    """Paid and timed-out orders from the create-then-pay pattern, written to a
+    folder each."""
     s = order_statuses(read_table(spark, base_dir, "order_events"))
-    return s.select("order_id", "create_seq", "status", "at_ms")
+    return through_branches(s.select("order_id", "create_seq", "status", "at_ms"), "status", "order_timeout_pattern")
 
 
 def order_outcomes_hourly(spark: SparkSession, base_dir: str,

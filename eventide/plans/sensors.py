@@ -20,6 +20,7 @@ from eventide.operators.ranking import top_n_values
 from eventide.operators.windows import (
     ms_to_ts, sliding_agg, tumbling_agg, tumbling_start_ms)
 from eventide.sources import sensor_files as SF
+from eventide.sinks.files import print_rows, through_branches
 from eventide.sources.tables import read_table
 
 FREEZING_F = 32.0
@@ -71,9 +72,12 @@ def table_from_stream(spark: SparkSession, base_dir: str,
 
 
 def console_render(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading in its printable ``SensorReading(id,ts,temp)`` form."""
+    """Each reading in its printable ``SensorReading(id,ts,temp)`` form, which
+    the task that holds it also prints."""
     r = _readings(spark, base_dir)
-    return r.select("seq", S.reading_text("id", "timestamp", "temperature").alias("text"))
+    rendered = r.select("seq", S.reading_text("id", "timestamp", "temperature").alias("text"))
+    print_rows(rendered, "text")
+    return rendered
 
 
 def freezing_alarm_side_output(spark: SparkSession, base_dir: str,
@@ -82,7 +86,8 @@ def freezing_alarm_side_output(spark: SparkSession, base_dir: str,
     the threshold (null is no alarm).  Both from one pass."""
     r = _readings(spark, base_dir)
     out = X.with_side_output(r, F.col("temperature") < F.lit(threshold))
-    return out.select("branch", "seq", "id", "timestamp", "temperature")
+    return through_branches(out.select("branch", "seq", "id", "timestamp", "temperature"),
+                            "branch", "freezing_alarm_side_output")
 
 
 # --- two-input transforms -------------------------------------------------
@@ -144,6 +149,7 @@ def udf_scalar_hash(spark: SparkSession, base_dir: str, factor: int = 10,
 
 def udaf_group_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean temperature per sensor from the mergeable (sum, count) accumulator."""
+    U.register_mean_udaf(spark)
     return U.group_mean(_readings(spark, base_dir), ["id"], "temperature", "avg_temp")
 
 
@@ -328,10 +334,10 @@ SELECT DISTINCT id, timestamp + 10000 AS due_ms FROM sensor_readings"""
 # --- sensor text files ----------------------------------------------------------
 
 def sensor_file_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted readings of the raw sensor lines (rejected lines go to the
-    quarantine branch of the same pass; see ``sensor_files.write_parsed``)."""
+    """Accepted readings of the raw sensor lines; the same pass writes them and
+    the rejected lines (the quarantine) to a folder each."""
     tagged = SF.parse_sensor_lines(read_table(spark, base_dir, "sensor_lines"))
-    return SF.accepted_readings(tagged)
+    return SF.accepted_readings(through_branches(tagged, "accepted", "sensor_file_parse"))
 
 
 SENSOR_1_CSV_SQL = "SELECT id, temperature FROM {view} WHERE id = 'sensor_1'"

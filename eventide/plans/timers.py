@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventide.operators.arrival import keyed_lag, keyed_running, with_arrival_clock
 from eventide.operators.chains import with_chain_start
 from eventide.operators.statemachines import OrderTimeout, ordered_scan
+from eventide.sinks.files import through_branches
 from eventide.sources.tables import read_table
 
 PERIOD_MS = 10_000
@@ -89,6 +90,7 @@ def order_timeouts(orders: DataFrame, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
 
 
 def order_timeout_state(spark: SparkSession, base_dir: str, wait_ms: int = PAY_WAIT_MS) -> DataFrame:
-    """Payments (main output) and timeouts (side output, ``status =
-    'timeout'``) from per-order state with a payment timer."""
-    return order_timeouts(read_table(spark, base_dir, "order_events"), wait_ms)
+    """Payments (main output) and timeouts (side output) from per-order state
+    with a payment timer, written to a folder each."""
+    return through_branches(order_timeouts(read_table(spark, base_dir, "order_events"), wait_ms),
+                            "status", "order_timeout_state")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import new_run_dir
+
 HOUR_FOLDER_FORMAT = "yyyy-MM-dd--HH"
 
 
@@ -32,6 +34,20 @@ def stream_text_hourly(df: DataFrame, line_col: str, out_dir: str, checkpoint: s
             .option("path", out_dir))
 
 
+def write_branches(df: DataFrame, branch_col: str, out_dir: str) -> None:
+    """Write every branch of a tagged frame to its own folder
+    (``<out_dir>/<branch_col>=<value>``) in one pass over the input."""
+    df.write.mode("overwrite").partitionBy(branch_col).parquet(out_dir)
+
+
+def through_branches(df: DataFrame, branch_col: str, name: str) -> DataFrame:
+    """``df`` delivered by :func:`write_branches` to a new folder of the job
+    ``name`` below the shared root, and read back."""
+    out_dir = new_run_dir(df.sparkSession, name)
+    write_branches(df, branch_col, out_dir)
+    return df.sparkSession.read.schema(df.schema).parquet(out_dir).select(*df.columns)
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every part file below ``folder``; only ``\\n`` ends a line,
     so a carriage return inside a line is kept."""

@@ -71,13 +71,6 @@ def quarantined_lines(tagged: DataFrame) -> DataFrame:
     return tagged.where(~F.col("accepted")).select("line_no", "line")
 
 
-def write_parsed(tagged: DataFrame, out_dir: str) -> None:
-    """Write accepted readings and the quarantine from one pass over the
-    lines: both branches land under ``out_dir`` by ``accepted``."""
-    (tagged.select("line_no", "line", "id", "timestamp", "temperature", "accepted")
-     .write.mode("overwrite").partitionBy("accepted").parquet(out_dir))
-
-
 def csv_sensor_table(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Lines read as CSV rows of ``id STRING, timestamp BIGINT,
     temperature DOUBLE``: double quotes around a field are removed, fields

@@ -10,7 +10,7 @@ replayed after a restart replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.scalars import digits_only_to_long
@@ -18,6 +18,10 @@ from eventide.operators.ranking import top_n
 from eventide.plans.text import SINGLE_SPACE_PATTERN, words
 
 
+# Epoch values from here on are milliseconds: as seconds they lie beyond the year 5000.
+MILLISECONDS_FROM = 100_000_000_000
+
+
 def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing any
     earlier attempt of the same batch."""
@@ -60,23 +64,32 @@ def read_batches(spark: SparkSession, out_dir: str, columns: list[str]) -> DataF
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def plausible_time(seconds: str) -> Column:
+    """Event time for the watermark.  Some devices send milliseconds; read as
+    seconds they would lie so far ahead that all later rows were late."""
+    value = F.col(seconds)
+    return F.timestamp_millis(F.when(value >= MILLISECONDS_FROM, value).otherwise(value * 1000))
+
+
 def interval_join_stream(clicks: DataFrame, browses: DataFrame, out_dir: str,
                          checkpoint: str, delay_ms: int = 600_000,
                          look_back_s: int = 600):
     """Clicks joined to the same user's browses in ``[click - 10 min,
-    click]`` on two watermarked streams; the time-range condition lets Spark
-    discard join state once the watermarks pass it."""
+    click]`` on two watermarked streams; the range condition on the event-time
+    columns lets Spark discard join state once the watermarks pass it."""
     c = (clicks.select("user_id", F.col("seq").alias("click_seq"),
                        digits_only_to_long("event_time").alias("click_time"), "page_id")
          .where(F.col("click_time").isNotNull())
-         .withColumn("click_ts", F.timestamp_seconds("click_time"))
+         .withColumn("click_ts", plausible_time("click_time"))
          .withWatermark("click_ts", inclusive_delay(delay_ms)))
     b = (browses.select(F.col("user_id").alias("b_user"), F.col("seq").alias("browse_seq"),
                         digits_only_to_long("event_time").alias("browse_time"), "product_id")
          .where(F.col("browse_time").isNotNull())
-         .withColumn("browse_ts", F.timestamp_seconds("browse_time"))
+         .withColumn("browse_ts", plausible_time("browse_time"))
          .withWatermark("browse_ts", inclusive_delay(delay_ms)))
     cond = ((F.col("user_id") == F.col("b_user"))
+            & (F.col("browse_time") >= F.col("click_time") - look_back_s)
+            & (F.col("browse_time") <= F.col("click_time"))
             & (F.col("browse_ts") >= F.col("click_ts") - F.expr(f"INTERVAL {look_back_s} SECONDS"))
             & (F.col("browse_ts") <= F.col("click_ts")))
     pairs = c.join(b, cond, "inner").select(

@@ -159,7 +159,8 @@ def test_stream_table_reads_back_as_inserts(spark, tmp_path):
 
 
 def test_write_branches_one_pass(spark, tmp_path):
-    from eventide.operators.transforms import with_side_output, write_branches
+    from eventide.operators.transforms import with_side_output
+    from eventide.sinks.files import write_branches
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame([(1, 31.9), (2, 32.0), (3, None)], "seq long, t double")
