@@ -34,27 +34,39 @@ def _parallelism(df: DataFrame) -> int:
         return 8
 
 
+# Share of the rows below each cut between segments.  The outer segments are thin,
+# so a few values far from the rest widen only those.
+CUTS = [0.0, 0.0001, 0.01, *(k / 8 for k in range(1, 8)), 0.99, 0.9999, 1.0]
+
+
 def range_blocks(df: DataFrame, order_col: str,
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                  min_blocks: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_blk``: equal-width ranges of ``order_col`` in ascending order.
+    """Add ``_blk``: ranges of ``order_col`` in ascending order, similar in size.
 
-    One small aggregate (min, max, count) sizes the blocks; no row reaches
-    the driver.  Block ids are dense ``0 .. n-1`` and rise with the order
-    column, so "all earlier blocks" is a prefix of the block ids.
+    One small aggregate (count and a few quantiles) sizes the blocks; no row
+    reaches the driver.  Quantiles cut the column into segments, and each
+    segment is cut evenly into its share of the blocks.  Block ids rise with
+    the order column, so "all earlier blocks" is a prefix of the block ids.
     """
-    st = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+    st = df.agg(F.percentile_approx(order_col, CUTS, 10_000).alias("cuts"),
+                F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
                 F.count(F.lit(1)).alias("n")).first()
     if st is None or st["lo"] is None:
         return df.withColumn(BLOCK, F.lit(0)), 1
     if min_blocks is None:
         min_blocks = 2 * _parallelism(df)
     n_blocks = max(1, min_blocks, -(-int(st["n"]) // rows_per_block))
-    width = (float(st["hi"]) - float(st["lo"]) + 1.0) / n_blocks
-    blk = F.least(
-        F.lit(n_blocks - 1),
-        F.floor((F.col(order_col) - F.lit(st["lo"])) / F.lit(width)).cast("int"))
-    return df.withColumn(BLOCK, blk), n_blocks
+    cuts = [st["lo"], *st["cuts"][1:-1], st["hi"] + 1]
+    value, block, first = F.col(order_col), F.lit(0), 0
+    for low, high, share in zip(cuts, cuts[1:], (b - a for a, b in zip(CUTS, CUTS[1:]))):
+        if high <= low:
+            continue
+        parts = max(1, round(share * n_blocks))
+        inside = F.least(F.lit(parts - 1), F.floor((value - F.lit(low)) / F.lit((float(high) - float(low)) / parts)))
+        block = F.when(value >= F.lit(low), F.lit(first) + inside.cast("int")).otherwise(block)
+        first += parts
+    return df.withColumn(BLOCK, block), first
 
 
 def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],
@@ -68,20 +80,26 @@ def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],
     such row holds a value.  Several value columns (with as many output
     columns) are computed in the same pass.
 
-    Plan: per-block maxima (one row per block, a bound fixed by
-    construction), an exclusive prefix over them, broadcast back, combined
-    with a running maximum inside each block.
+    Plan: per-block maxima, an exclusive prefix over them (first over groups of
+    1,000 blocks, then inside each group), joined back and combined with a
+    running maximum inside each block.
     """
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
     b, _ = range_blocks(df, order_col, rows_per_block)
     per_block = b.groupBy(BLOCK).agg(*[F.max(v).alias(f"_bmax{i}") for i, v in enumerate(values)])
-    earlier = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select(
-        BLOCK, *[F.max(f"_bmax{i}").over(earlier).alias(f"_before{i}") for i in range(len(values))])
+    group = F.floor(F.col(BLOCK) / 1000).alias("_grp")
+    earlier = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    groups = per_block.groupBy(group).agg(
+        *[F.max(f"_bmax{i}").alias(f"_gmax{i}") for i in range(len(values))]).select(
+        "_grp", *[F.max(f"_gmax{i}").over(earlier).alias(f"_gbefore{i}") for i in range(len(values))])
+    within = Window.partitionBy("_grp").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.withColumn("_grp", group).join(groups, "_grp").select(
+        BLOCK, *[F.greatest(f"_gbefore{i}", F.max(f"_bmax{i}").over(within)).alias(f"_before{i}")
+                 for i in range(len(values))])
     inner = (Window.partitionBy(BLOCK).orderBy(order_col)
              .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    out = b.join(F.broadcast(before), BLOCK, "left")
+    out = b.join(before, BLOCK, "left")
     for i, (v, o) in enumerate(zip(values, outs)):
         out = out.withColumn(o, F.greatest(F.col(f"_before{i}"), F.max(v).over(inner)))
     return out.drop(BLOCK, *[f"_before{i}" for i in range(len(values))])

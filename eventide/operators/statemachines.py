@@ -105,6 +105,48 @@ class AnchoredCount(KeyMachine):
         return [{"id": self.key, "end_ms": self.end, "count": self.count}]
 
 
+class RisingAlert(KeyMachine):
+    """A rise with no timer set starts one at clock + ``duration``; a fall,
+    or a previous value of 0.0, cancels it; an equal value changes nothing.
+    A timer that fires emits an alert at its due time."""
+
+    def __init__(self, key: tuple, duration_ms: int):
+        self.key, self.duration = key[0], duration_ms
+        self.previous, self.timer = 0.0, None
+
+    def named(self) -> dict:
+        return {"id": self.key}
+
+    def stored(self) -> tuple[int | None, str | None]:
+        return self.timer, None if self.previous == 0.0 else repr(float(self.previous))
+
+    def restore(self, timer: int | None, held: str | None) -> None:
+        self.timer, self.previous = whole(timer), float(held or 0.0)
+
+    def row(self, r):
+        out = []
+        if self.timer is not None and r["clock"] > self.timer:
+            out = self.finish()
+        value = r["temperature"]
+        if value is None or value != value:
+            return out
+        if self.previous == 0.0 or value < self.previous:
+            self.timer = None
+        elif value > self.previous and self.timer is None:
+            self.timer = int(r["clock"]) + self.duration
+        self.previous = value
+        return out
+
+    def finish(self):
+        due, self.timer = self.timer, None
+        return [] if due is None else [{"id": self.key, "alert_ms": due}]
+
+
+def whole(number) -> int | None:
+    """A number of a column that may hold nulls."""
+    return None if number is None or number != number else int(number)
+
+
 class OrderTimeout(KeyMachine):
     """A 'create' on empty state is stored and sets a timer at its time +
     ``wait``; any other event is stored and reported as paid at its time; a
@@ -116,6 +158,15 @@ class OrderTimeout(KeyMachine):
         self.state = None
         self.timer = None
 
+    def named(self) -> dict:
+        return {"order_id": self.key}
+
+    def stored(self) -> tuple[int | None, str | None]:
+        return self.timer, self.state
+
+    def restore(self, timer: int | None, held: str | None) -> None:
+        self.timer, self.state = whole(timer), held
+
     def _fire(self, out):
         if self.state == "create":
             out.append({"order_id": self.key, "status": "timeout", "at_ms": self.timer})
@@ -127,10 +178,10 @@ class OrderTimeout(KeyMachine):
             self._fire(out)
         if r["event_type"] == "create":
             if self.state is None:
-                self.state, self.timer = "create", r["event_time"] + self.wait
+                self.state, self.timer = "create", int(r["event_time"]) + self.wait
         else:
             self.state = r["event_type"]
-            out.append({"order_id": self.key, "status": "paid", "at_ms": r["event_time"]})
+            out.append({"order_id": self.key, "status": "paid", "at_ms": int(r["event_time"])})
         return out
 
     def finish(self):

@@ -5,25 +5,19 @@ bodies, latest value per key), then each task opens one client, sends its
 rows in chunks (a Redis pipeline, an Elasticsearch bulk request) and closes
 the client, also on failure.  Nothing passes through the driver.
 
-Clients implement ``send(chunk: list[dict])`` and ``close()``.  Two kinds are
-provided per store: a network client for a live service, and a folder client
-that records every request (one JSON-lines file per task, requests numbered),
-which makes the delivered state readable with Spark where no service is
-reachable.
+Clients implement ``send(chunk: list[dict])`` and ``close()``; there is a
+network client per store.  Where no service is reachable, the same requests can
+be recorded in a shared folder instead and read back with Spark.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import local_path
-
 
 def deliver(payloads: DataFrame, make_client: Callable[[], object], chunk_size: int) -> None:
     """Send every row of ``payloads`` (as dicts) in chunks of ``chunk_size``."""
@@ -64,50 +58,29 @@ class RedisHashClient:
         self.conn.close()
 
 
-class _RecordingFile:
-    """One JSON-lines file per task, published by an atomic rename when the
-    task closes its client -- also after a failure, since a live store would
-    have applied the requests already sent.  Each request is numbered."""
-
-    def __init__(self, folder: str, prefix: str):
-        self.dir = local_path(folder)
-        os.makedirs(self.dir, exist_ok=True)
-        self.name = f"{prefix}-{uuid.uuid4().hex}.jsonl"
-        self.tmp = os.path.join(self.dir, "." + self.name)
-        self.f = open(self.tmp, "w", encoding="utf-8")
-        self.requests = 0
-
-    def write(self, records: list[dict]) -> None:
-        self.requests += 1
-        for r in records:
-            self.f.write(json.dumps({"request": self.requests, **r}) + "\n")
-
-    def publish(self) -> None:
-        self.f.close()
-        os.replace(self.tmp, os.path.join(self.dir, self.name))
-
+def record_requests(payloads: DataFrame, folder: str, chunk_size: int) -> None:
+    """Write the requests that :func:`deliver` would send as JSON lines.
 
-class FolderHashClient:
-    """Records each pipelined chunk of one batch (``batch_id``) of ``HSET``
-    commands."""
+    Each row carries the ``task`` and the number of the ``request`` it belongs
+    to; a request holds at most ``chunk_size`` rows.  Spark writes the files, so
+    they may lie in any store and appear only when the job commits.
+    """
+    place = F.monotonically_increasing_id()
+    (payloads.withColumn("task", F.shiftright(place, 33))
+     .withColumn("request", F.floor(place.bitwiseAND((1 << 33) - 1) / chunk_size))
+     .write.mode("append").json(folder))
 
-    def __init__(self, folder: str, hash_name: str, batch_id: int):
-        self.out = _RecordingFile(os.path.join(folder, hash_name), f"batch-{batch_id:012d}")
-        self.batch_id = batch_id
 
-    def send(self, chunk: list[dict]) -> None:
-        self.out.write([{"batch": self.batch_id, **r} for r in chunk])
-
-    def close(self) -> None:
-        self.out.publish()
+def hash_payloads(df: DataFrame, field_col: str, value_col: str,
+                  render: Callable[[str], Column], order: str = "seq") -> DataFrame:
+    """One ``(field, value)`` per field: the value of its latest row as text.
 
-
-def hash_payloads(df: DataFrame, field_col: str, value_text: "F.Column",
-                  order: str = "seq") -> DataFrame:
-    """One ``(field, value)`` per field: the value of its latest row."""
-    return (df.select(F.col(field_col).alias("field"), value_text.alias("value"), order)
-            .where(F.col("value").isNotNull())
-            .groupBy("field").agg(F.max_by("value", order).alias("value")))
+    Only the values that stay are rendered.
+    """
+    latest = (df.select(F.col(field_col).alias("field"), F.col(value_col).alias("value"), order)
+              .where(F.col("value").isNotNull())
+              .groupBy("field").agg(F.max_by("value", order).alias("value")))
+    return latest.select("field", render("value").alias("value"))
 
 
 def read_folder_hash(spark: SparkSession, folder: str, hash_name: str) -> DataFrame:
@@ -144,49 +117,36 @@ class HttpBulkIndexClient:
         pass
 
 
-class FolderIndexClient:
-    """Records each bulk request of (doc_id, body) documents."""
-
-    def __init__(self, folder: str, index: str):
-        self.out = _RecordingFile(os.path.join(folder, index), "bulk")
-
-    def send(self, chunk: list[dict]) -> None:
-        self.out.write([{"doc_id": r["doc_id"], "body": r["body"]} for r in chunk])
-
-    def close(self) -> None:
-        self.out.publish()
-
-
 def read_folder_index(spark: SparkSession, folder: str, index: str) -> DataFrame:
     """Documents of the index: one per id (a re-sent id replaces its twin)."""
     recs = spark.read.schema("doc_id string, body string").json(f"{folder}/{index}")
     return recs.groupBy("doc_id").agg(F.max("body").alias("body"))
 
 
-def hash_stream_batch(folder_or_factory, hash_name: str, field_col: str, value_text,
-                      pipeline_size: int = 500):
+def hash_stream_batch(folder_or_factory, hash_name: str, field_col: str, value_col: str,
+                      render: Callable[[str], Column], pipeline_size: int = 500):
     """``foreachBatch`` callback writing each micro-batch's latest value per
     field to the hash.  Pass a shared folder (recorded requests, batch id
     kept so the latest batch wins on read) or a factory
     ``make_client(batch_id)`` for a live store."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        payloads = hash_payloads(batch, field_col, value_text)
+        payloads = hash_payloads(batch, field_col, value_col, render)
         if isinstance(folder_or_factory, str):
-            folder = folder_or_factory
-
-            def make_client():
-                return FolderHashClient(folder, hash_name, batch_id)
+            record_requests(payloads.withColumn("batch", F.lit(batch_id)),
+                            f"{folder_or_factory}/{hash_name}", pipeline_size)
         else:
-            def make_client():
-                return folder_or_factory(batch_id)
-        deliver(payloads, make_client, pipeline_size)
+            deliver(payloads, lambda: folder_or_factory(batch_id), pipeline_size)
     return apply
 
 
-def index_stream_batch(make_client: Callable[[], object], documents, bulk_size: int = 10):
+def index_stream_batch(folder_or_factory, index: str, documents, bulk_size: int = 10):
     """``foreachBatch`` callback indexing each micro-batch's documents
     (``documents`` maps the batch to ``doc_id, body`` rows) in bulk
-    requests; a replayed batch re-sends the same ids, which overwrite."""
+    requests; a replayed batch re-sends the same ids, which overwrite.
+    Pass a shared folder (recorded requests) or a client factory."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        deliver(documents(batch), make_client, bulk_size)
+        if isinstance(folder_or_factory, str):
+            record_requests(documents(batch), f"{folder_or_factory}/{index}", bulk_size)
+        else:
+            deliver(documents(batch), folder_or_factory, bulk_size)
     return apply

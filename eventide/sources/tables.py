@@ -23,6 +23,7 @@ SCHEMAS: dict[str, str] = {
     "page_clicks": "user_id STRING, event_time STRING, event_type STRING, "
                    "page_id STRING, seq BIGINT",
     "text_lines": "line_id BIGINT, ts BIGINT, line STRING",
+    "sensor_arrivals": "id STRING, received_ms BIGINT, timestamp BIGINT, temperature DOUBLE, seq BIGINT",
     "tag_lists": "key STRING, items ARRAY<STRING>, seq BIGINT",
 }
 

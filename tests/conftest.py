@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,12 +16,10 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    spark = build_session("local[4]", app_name="eventide-tests", shuffle_partitions=4)
-    spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="eventide-tests-")
-        spark.conf.set("spark.checkpoint.dir", scratch)
-        spark.sparkContext.setCheckpointDir(scratch)
-    yield spark
-    spark.stop()
+def spark(tmp_path_factory):
+    session = build_session("local[4]", app_name="eventide-tests", shuffle_partitions=4)
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
+    yield session
+    session.stop()

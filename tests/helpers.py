@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ["user_behavior", "sensor_readings", "sensor_lines", "sensor_switches",
           "login_events", "order_events", "product_browses", "page_clicks",
-          "text_lines", "tag_lists"]
+          "text_lines", "tag_lists", "sensor_arrivals"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -182,15 +182,15 @@ def test_hash_and_index_streams(spark, tmp_path):
     _land(spark, src, "sensor_readings", [rows[:3], rows[3:]])
     stream = read_stream_table(spark, src, "sensor_readings")
     _drain(stream.writeStream.foreachBatch(
-        remote.hash_stream_batch(kv, "sensor", "id", double_text("temperature")))
+        remote.hash_stream_batch(kv, "sensor", "id", "temperature", double_text))
         .option("checkpointLocation", ck1))
     got = {r["field"]: r["value"] for r in remote.read_folder_hash(spark, kv, "sensor").collect()}
     assert got == {"a": "1.25", "b": "2.0"}
 
-    def make_index_client():
-        return remote.FolderIndexClient(idx, "sensor")
     _drain(read_stream_table(spark, src, "sensor_readings").writeStream.foreachBatch(
-        remote.index_stream_batch(make_index_client, reading_documents))
+        remote.index_stream_batch(idx, "sensor", reading_documents))
         .option("checkpointLocation", ck2))
     docs = remote.read_folder_index(spark, idx, "sensor")
     assert docs.count() == 5
+    requests = spark.read.json(f"{idx}/sensor").groupBy("task", "request").count()
+    assert requests.agg({"count": "max"}).first()[0] <= 10
