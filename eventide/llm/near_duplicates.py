@@ -68,7 +68,9 @@ def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
              for bits in combinations(range(64), n)]
     signed = ", ".join(f"{m - (1 << 64) if m >> 63 else m}L" if m != 1 << 63 else
                        "-9223372036854775807L - 1L" for m in masks)
-    balls = points.select("fp", F.explode(F.expr(f"transform(array({signed}), m -> fp ^ m)")).alias("value"))
+    # Few bytes make many rows here, so the points are spread over all tasks first.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balls = points.repartition(tasks, "fp").select("fp", F.explode(F.expr(f"transform(array({signed}), m -> fp ^ m)")).alias("value"))
     met = balls.groupBy("value").agg(F.min("fp").alias("a"), F.collect_list("fp").alias("all"))
     return (met.where(F.size("all") > 1).select("a", F.explode("all").alias("b"))
             .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
