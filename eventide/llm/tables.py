@@ -26,7 +26,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     reread instead of a recomputation, and a result used twice is made once.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    (df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "6")
+     .parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
