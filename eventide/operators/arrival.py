@@ -36,7 +36,7 @@ def _parallelism(df: DataFrame) -> int:
 
 # Share of the rows below each cut between segments.  The outer segments are thin,
 # so a few values far from the rest widen only those.
-CUTS = [0.0, 0.0001, 0.01, *(k / 8 for k in range(1, 8)), 0.99, 0.9999, 1.0]
+CUTS = [0.0, 0.0001, 0.01, 0.25, 0.5, 0.75, 0.99, 0.9999, 1.0]
 
 
 def range_blocks(df: DataFrame, order_col: str,

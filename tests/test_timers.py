@@ -109,3 +109,35 @@ def test_order_state_long_chains(spark, tmp_path):
     exp = Counter(models.order_state(pd.DataFrame(rows, columns=["order_id", "event_type",
                                                                  "event_time", "seq"])))
     assert Counter(tuple(r) for r in timers.order_timeout_state(spark, base).collect()) == exp
+
+
+def test_blocks_stay_balanced_with_one_far_off_value(spark):
+    from eventide.operators.arrival import BLOCK, range_blocks
+
+    df = spark.range(20_000).selectExpr("if(id = 7, 4000000000000, id) as t")
+    blocked, _ = range_blocks(df, "t", min_blocks=20)
+    sizes = [r["count"] for r in blocked.groupBy(BLOCK).count().collect()]
+    assert max(sizes) <= 2 * 20_000 / 20
+    ends = blocked.groupBy(BLOCK).agg({"t": "min"}).orderBy(BLOCK).collect()
+    assert [r[1] for r in ends] == sorted(r[1] for r in ends)
+
+
+def test_setup_and_teardown_run_once_per_task_also_on_failure(spark, tmp_path):
+    from eventide.functions.udfs import per_task_transform
+
+    def setup(task):
+        (tmp_path / f"open-{task}").touch()
+        return {}
+
+    def teardown(resources):
+        (tmp_path / f"open-{resources['task']}").rename(tmp_path / f"closed-{resources['task']}")
+
+    def fail(batch, resources):
+        raise ValueError("made up for the test")
+
+    df = spark.range(100).repartition(3)
+    assert per_task_transform(df, lambda b, r: b, "id long", setup, teardown).count() == 100
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["closed-0", "closed-1", "closed-2"]
+    with pytest.raises(Exception):
+        per_task_transform(df, fail, "id long", setup, teardown).collect()
+    assert not [p for p in tmp_path.iterdir() if p.name.startswith("open")]
