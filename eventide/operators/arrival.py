@@ -34,39 +34,28 @@ def _parallelism(df: DataFrame) -> int:
         return 8
 
 
-# Share of the rows below each cut between segments.  The outer segments are thin,
-# so a few values far from the rest widen only those.
-CUTS = [0.0, 0.0001, 0.01, 0.25, 0.5, 0.75, 0.99, 0.9999, 1.0]
-
-
 def range_blocks(df: DataFrame, order_col: str,
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                  min_blocks: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_blk``: ranges of ``order_col`` in ascending order, similar in size.
+    """Add ``_blk``: equal-width ranges of ``order_col`` in ascending order.
 
-    One small aggregate (count and a few quantiles) sizes the blocks; no row
-    reaches the driver.  Quantiles cut the column into segments, and each
-    segment is cut evenly into its share of the blocks.  Block ids rise with
-    the order column, so "all earlier blocks" is a prefix of the block ids.
+    One small aggregate (count, and the quantiles between which nearly all rows
+    lie) sizes the blocks; no row reaches the driver.  The few rows beyond
+    those quantiles join the first and last block, so a far-off value widens
+    none.  Block ids rise with the order column, so "all earlier blocks" is a
+    prefix of the block ids.
     """
-    st = df.agg(F.percentile_approx(order_col, CUTS, 10_000).alias("cuts"),
-                F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+    st = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("ends"),
                 F.count(F.lit(1)).alias("n")).first()
-    if st is None or st["lo"] is None:
+    if st is None or st["ends"] is None:
         return df.withColumn(BLOCK, F.lit(0)), 1
+    low, high = st["ends"]
     if min_blocks is None:
         min_blocks = 2 * _parallelism(df)
     n_blocks = max(1, min_blocks, -(-int(st["n"]) // rows_per_block))
-    cuts = [st["lo"], *st["cuts"][1:-1], st["hi"] + 1]
-    value, block, first = F.col(order_col), F.lit(0), 0
-    for low, high, share in zip(cuts, cuts[1:], (b - a for a, b in zip(CUTS, CUTS[1:]))):
-        if high <= low:
-            continue
-        parts = max(1, round(share * n_blocks))
-        inside = F.least(F.lit(parts - 1), F.floor((value - F.lit(low)) / F.lit((float(high) - float(low)) / parts)))
-        block = F.when(value >= F.lit(low), F.lit(first) + inside.cast("int")).otherwise(block)
-        first += parts
-    return df.withColumn(BLOCK, block), first
+    width = (float(high) - float(low) + 1.0) / n_blocks
+    blk = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("int")
+    return df.withColumn(BLOCK, F.greatest(F.lit(0), F.least(F.lit(n_blocks - 1), blk))), n_blocks
 
 
 def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],
