@@ -54,8 +54,8 @@ def range_blocks(df: DataFrame, order_col: str,
         min_blocks = 2 * _parallelism(df)
     n_blocks = max(1, min_blocks, -(-int(st["n"]) // rows_per_block))
     width = (float(high) - float(low) + 1.0) / n_blocks
-    blk = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)).cast("int")
-    return df.withColumn(BLOCK, F.greatest(F.lit(0), F.least(F.lit(n_blocks - 1), blk))), n_blocks
+    blk = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width))
+    return df.withColumn(BLOCK, F.greatest(F.lit(0), F.least(F.lit(n_blocks - 1), blk)).cast("int")), n_blocks
 
 
 def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],
