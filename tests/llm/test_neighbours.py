@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from eventide.llm import neighbours
-from eventide.llm.neighbours import nearest
+from eventide.llm.neighbours import embedding_neighbours, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, vector int, id int, bucket int"
 
@@ -34,6 +34,32 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert hits / (30 * 20) >= 0.9
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_recall_on_stored_embeddings(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
+    ids, data = rows["vec_id"].to_numpy(), np.stack(rows["embedding"]).astype(float)
+    found = embedding_neighbours(spark, folder).toPandas().groupby("query_id")["vec_id"].agg(set)
+    asked = np.flatnonzero(ids % 20 == 0)
+    scores = data[asked] @ data.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    hits = [len(found[ids[k]] & set(ids[np.argsort(-line)[:20]])) for k, line in zip(asked, scores)]
+    assert np.mean(hits) / 20 >= 0.9
+
+
+@pytest.mark.parametrize("block_rows", [6, 4096])
+def test_every_query_gets_all_there_is(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(3)
+    few = frame(spark, [(k, v.tolist()) for k, v in enumerate(rng.standard_normal((15, 64)))])
+    assert nearest(few, few).count() == 15 * 14
+    # A dense cluster, and one query that points away from it.
+    cluster = np.eye(64)[0] + 0.01 * rng.standard_normal((60, 64))
+    rows = frame(spark, [(k, v.tolist()) for k, v in enumerate([-cluster[0], *cluster])])
+    found = nearest(rows.where("vec_id < 3"), rows).toPandas()
+    assert found.groupby("query_id")["rank"].agg(sorted).tolist() == [list(range(1, 21))] * 3
+
+
 @pytest.mark.parametrize("block_rows", [7, 4096])
 def test_ties_go_to_the_smaller_id(spark, monkeypatch, block_rows):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
