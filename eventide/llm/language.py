@@ -25,8 +25,10 @@ POSITIONS = 1 << 21
 HASHES = 3
 # Labelled documents learned from, about, per language.
 SAMPLE_PER_LANGUAGE = 1000
-# An n-gram belongs to a language if so many of the sampled documents hold it.
+# An n-gram belongs to a language if so many of the sampled documents hold it; fewer
+# are asked for in languages with few documents, whose n-grams seldom occur twice.
 MIN_DOCUMENTS = 3
+DOCUMENTS_PER_STEP = 10
 UNDETERMINED = "und"
 # Below this share of known n-grams a text counts as being in no learned language,
 # unless it is too short to tell.
@@ -89,6 +91,11 @@ class LanguageFilters:
         return self.languages[best], float(shares[best])
 
 
+def needed_documents(sampled: int) -> int:
+    """How many of ``sampled`` documents of a language must hold an n-gram for it to count."""
+    return min(MIN_DOCUMENTS, 1 + sampled // DOCUMENTS_PER_STEP)
+
+
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageFilters:
     """Filters from about ``per_language`` documents of each of up to 64 languages.
@@ -129,8 +136,8 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
 
     kept = (sample.mapInArrow(gather, "language int, gram bigint, docs bigint")
             .groupBy("language", "gram").agg(F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= F.least(F.lit(MIN_DOCUMENTS), F.element_at(
-                F.array(*(F.lit(counts[name]) for name in languages)), F.col("language") + 1))))
+            .where(F.col("docs") >= F.element_at(F.array(*(
+                F.lit(needed_documents(min(counts[name], per_language))) for name in languages)), F.col("language") + 1)))
     words = (kept.mapInArrow(place, "language int, at bigint")
              .groupBy("language", F.expr("at div 64").alias("word"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))).toArrow()

@@ -53,6 +53,15 @@ def test_documents_in_no_language_go_and_others_stay(labelled, documents, odd_ro
     assert kept.where("doc_id >= 1000").count() == 180
 
 
+@pytest.mark.parametrize("count", [2, 3, 5, 9])
+def test_documents_of_rare_languages_stay(labelled, documents, count):
+    # Texts of one language that have hardly an n-gram in common.
+    rare = [(k, " ".join(chr(0x4E00 + 300 * k + n) * 3 for n in range(120))) for k in range(count)]
+    kept = known_language(labelled.unionByName(documents(rare, "zh")))
+    assert {r.doc_id for r in kept.where("doc_id < 1000").collect()} == set(range(count))
+    assert kept.where("doc_id >= 1000").count() == 180
+
+
 def test_nothing_to_learn_from(documents, odd_rows):
     for rows, lang in ((odd_rows, None), ([], "en")):
         docs = documents(rows, lang)
