@@ -1,7 +1,7 @@
 """Language identification with one Bloom filter that answers for all languages.
 
-Each position of the filter holds one bit per language.  Combining the
-positions of an n-gram gives the set of all languages that contain it; a text
+Each position of the filter holds one bit per language, in as many numbers as
+the languages need.  Combining the positions of an n-gram gives the set of all languages that contain it; a text
 belongs to the language that contains most of its n-grams, once the filters'
 known rates of false hits are taken off.
 """
@@ -17,12 +17,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import map_texts, read_table
+from eventide.llm.tables import map_texts, read_table, saved
 
 GRAM_BYTES = 5
 # Positions of the filter (a power of two) and positions set per n-gram.
 POSITIONS = 1 << 21
 HASHES = 3
+# Languages whose bits share one number.
+GROUP = 64
 # Labelled documents learned from, about, per language.
 SAMPLE_PER_LANGUAGE = 1000
 # An n-gram belongs to a language if so many of the sampled documents hold it; fewer
@@ -59,14 +61,15 @@ def positions(found: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Learned languages, most frequent first, and the set of languages at each position."""
+    """Learned languages, most frequent first, and the set of languages at each position.
+
+    ``masks`` has one row per ``GROUP`` languages; ``false_hits`` is the share of
+    unknown n-grams that each language's bits take for known.
+    """
 
     languages: list[str]
     masks: np.ndarray
-
-    def __post_init__(self) -> None:
-        shares = [float((self.masks >> k & 1).mean()) for k in range(len(self.languages))]
-        self.false_hits = np.array(shares) ** HASHES
+    false_hits: np.ndarray
 
     def predict(self, raw: bytes) -> tuple[str, float]:
         """Language of a UTF-8 text and the share of its n-grams known there.
@@ -77,14 +80,16 @@ class LanguageFilters:
         text = raw.decode("utf-8", "replace")
         if not self.languages or not LETTER.search(text):
             return UNDETERMINED, 0.0
-        hits, total = np.zeros(len(self.languages)), 0
+        hits, total = np.zeros(len(self.languages), dtype=np.int64), 0
         for at in range(0, len(text), 1 << 20):
             found = grams(text[at:at + (1 << 20)])
             first, *rest = positions(found)
-            sets = self.masks[first]
-            for more in rest:
-                sets &= self.masks[more]
-            hits += [np.count_nonzero(sets & self.masks.dtype.type(1 << k)) for k in range(len(hits))]
+            for start, masks in zip(range(0, len(hits), GROUP), self.masks):
+                sets = masks[first]
+                for more in rest:
+                    sets &= masks[more]
+                own = hits[start:start + GROUP]
+                own += [np.count_nonzero(sets & masks.dtype.type(1 << k)) for k in range(len(own))]
             total += len(found)
         shares = np.clip((hits / max(total, 1) - self.false_hits) / np.maximum(1 - self.false_hits, 1e-9), 0, 1)
         best = int(np.argmax(shares))
@@ -98,19 +103,18 @@ def needed_documents(sampled: int) -> int:
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageFilters:
-    """Filters from about ``per_language`` documents of each of up to 64 languages.
+    """Filters from about ``per_language`` documents of each language.
 
     Rows without text or language are left out.  Only counts per language and
-    the filter's bits, whose number is fixed, reach the driver.
+    the filter's bits, a fixed number per language, reach the driver.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(F.col(lang).cast("string")).count().collect()}
     languages = sorted(counts, key=lambda name: (-counts[name], name))
-    if len(languages) > 64:
-        raise ValueError(f"at most 64 languages, found {len(languages)}")
-    masks = np.zeros(POSITIONS, dtype=np.uint8 if len(languages) <= 8 else np.uint64)
+    masks = np.zeros((-(-len(languages) // GROUP), POSITIONS), dtype=np.uint8 if len(languages) <= 8 else np.uint64)
+    shares = np.zeros(len(languages))
     if not languages:
-        return LanguageFilters(languages, masks)
+        return LanguageFilters(languages, masks, shares)
     buckets = 1 << 30
     share = F.create_map(*(F.lit(v) for name in languages
                            for v in (name, min(buckets, buckets * per_language // counts[name]))))
@@ -140,25 +144,32 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
                 F.lit(needed_documents(min(counts[name], per_language))) for name in languages)), F.col("language") + 1)))
     words = (kept.mapInArrow(place, "language int, at bigint")
              .groupBy("language", F.expr("at div 64").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits"))).toArrow()
-    language, word, bits = (words.column(c).to_numpy() for c in range(3))
-    for k in range(len(languages)):
-        own = language == k
-        plane = np.zeros(POSITIONS // 64, dtype="<i8")
-        plane[word[own]] = bits[own]
-        masks |= np.unpackbits(plane.view(np.uint8), bitorder="little").astype(masks.dtype) << masks.dtype.type(k)
-    return LanguageFilters(languages, masks)
+             .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")))
+    if len(masks) > 1:
+        words = saved(words, "languages")
+    for group, sets in enumerate(masks):
+        start = group * GROUP
+        part = words.where(F.col("language").between(start, start + GROUP - 1)).toArrow()
+        language, word, bits = (part.column(c).to_numpy() for c in range(3))
+        for k in range(min(GROUP, len(languages) - start)):
+            own = language == start + k
+            plane = np.zeros(POSITIONS // 64, dtype="<i8")
+            plane[word[own]] = bits[own]
+            held = np.unpackbits(plane.view(np.uint8), bitorder="little")
+            shares[start + k] = held.mean()
+            sets |= held.astype(masks.dtype) << masks.dtype.type(k)
+    return LanguageFilters(languages, masks, shares ** HASHES)
 
 
 def identified(docs: DataFrame, filters: LanguageFilters, text: str = "text",
                keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``score`` per row of ``docs``.
 
-    Null texts and texts without a letter are ``und``.  The filters have a
-    fixed size and travel with the tasks.
+    Null texts and texts without a letter are ``und``.  The filters, of a fixed
+    size per ``GROUP`` languages, travel with the tasks.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.masks))
-    return map_texts(docs, lambda: LanguageFilters(*shared.value).predict, "lang_pred string, score double", text, keep)
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
+    return map_texts(docs, lambda: shared.value.predict, "lang_pred string, score double", text, keep)
 
 
 def known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -171,10 +182,10 @@ def known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
     filters = learn_languages(docs, key, text, lang)
     if not filters.languages:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.masks))
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def accepted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = LanguageFilters(*shared.value).predict
+        predict = shared.value.predict
         for batch in batches:
             texts = [t.as_py() or "" for t in batch.column(text)]
             found = [predict(t.encode()) for t in texts]

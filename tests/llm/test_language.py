@@ -36,6 +36,16 @@ def test_many_languages_use_wider_masks(documents, prose):
     assert all(r.lang == r.lang_pred for r in found)
 
 
+def test_any_number_of_languages(spark, prose):
+    # 150 labels, each with a script range of its own.
+    rows = [(3 * n + k, prose(40, 3 * n + k, " ".join(chr(0x4E00 + 12 * n + c) for c in range(12))), f"l{n}")
+            for n in range(150) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identified(docs, learn_languages(docs), keep=("doc_id", "lang")).collect()
+    assert len(found) == 450 and all(r.lang == r.lang_pred for r in found)
+    assert known_language(docs).count() == 450
+
+
 def test_odd_rows(labelled, documents, odd_rows):
     filters = learn_languages(labelled)
     found = {r.doc_id: r for r in identified(documents(odd_rows), filters).collect()}
