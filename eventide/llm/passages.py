@@ -2,8 +2,9 @@
 
 A rolling hash over the text decides where chunks end, so an insertion moves
 only the chunks around it and equal passages fall into equal chunks wherever
-they stand.  Chunks are compared by digest; a passage is a run of chunks that
-all occur in an earlier document.
+they stand.  Runs of chunks that other documents hold too only show where to
+look: there, every window of as many words as the shortest passage is compared,
+so a passage has its exact ends and stands as a whole in one earlier document.
 """
 
 from __future__ import annotations
@@ -26,9 +27,14 @@ DOUBLINGS = 4
 # A chunk ends at a word whose hash is the smallest among so many on either side.
 REACH = 3
 MAX_CHUNK_WORDS = 32
-# A repeated passage loses up to about 25 words at its edges, where its chunks
-# still depend on what surrounds it; 27 words of whole chunks stand for over 50.
-MIN_RUN_WORDS = 27
+# The shortest passage that counts as repeated.
+MIN_WORDS = 51
+# The chunks at a passage's edges still depend on what surrounds it, so its run of
+# equal chunks is shorter: look at runs from so many words on, and so far around them.
+MIN_RUN_WORDS = 16
+EDGE_WORDS = 40
+# Odd, so that its powers have inverses modulo 2**64.
+MULTIPLIER = 0x9E3779B97F4A7C15
 
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
@@ -68,34 +74,82 @@ def chunks(text: bytes) -> tuple[list[dict]]:
                                            starts.tolist(), (ends - starts).tolist())],)
 
 
+def window_hashes(words: list[bytes], size: int) -> np.ndarray:
+    """One signed number per window of ``size`` words, equal for equal windows."""
+    count = len(words) - size + 1
+    if count <= 0:
+        return np.empty(0, dtype=np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    powers, inverses = (np.cumprod(np.full(len(words), factor, dtype=np.uint64))
+                        for factor in (MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers))
+    return ((sums[size:] - sums[:count]) * inverses[:count]).view(np.int64)
+
+
+def windows_around(text: bytes, runs: list[dict], size: int) -> list[dict]:
+    """First word and hashes of the windows around each of the sorted ``runs``, none twice."""
+    words, found, done = text.split(), [], 0
+    for run in runs:
+        first = max(done, run["first"] - EDGE_WORDS)
+        hashes = window_hashes(words[first:run["last"] + EDGE_WORDS], size)
+        if len(hashes):
+            found.append({"at": first, "hashes": hashes})
+            done = first + len(hashes)
+    return found
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                      min_words: int = MIN_RUN_WORDS) -> DataFrame:
+                      min_words: int = MIN_WORDS) -> DataFrame:
     """``ROW``, ``key``, ``holder``, ``first`` and ``last`` word (exclusive) of every repeated passage.
 
-    ``holder`` is the key of the earlier document that has most of it.  A chunk is repeated if a document with a smaller key holds it too, so the
-    first document keeps its passages.  Repeats inside one document do not
-    count.  Null and empty texts have no passages; rows without a key neither
-    lose nor own any; rows that repeat a key count as one document.
+    A passage has at least ``min_words`` words, each in a window of so many
+    words that ``holder`` has too; ``holder`` is the smallest key that does, so
+    the first document keeps its passages.  Passages with different holders may
+    overlap.  Repeats inside one document do not count.  Null and empty texts
+    have no passages; rows without a key neither lose nor own any; rows that
+    repeat a key count as one document.
     """
-    rows = with_row_key(docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()), key, text)
-    pieces = saved(
-        map_texts(rows.withColumn("__key", F.col(key)), lambda: chunks,
-                  "chunks array<struct<digest: bigint, first: int, words: int>>", text, (*ROW, "__key")),
-        "chunks")
-    known = (pieces.select("__key", F.explode("chunks.digest").alias("digest"))
-             .groupBy("digest").agg(F.min("__key").alias("owner"), F.max("__key").alias("other"))
-             .where("owner < other").drop("other"))
-    found = (pieces.select("__key", *ROW, F.inline("chunks")).join(known, "digest")
-             .where("__key > owner").select("__key", *ROW, "first", "words", "owner").distinct())
+    rows = with_row_key(docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()), key, text).select(
+        F.col(key).alias("__key"), F.col(text).alias("__text"), *ROW)
+    pieces = saved(map_texts(rows, lambda: chunks, "chunks array<struct<digest: bigint, first: int, words: int>>",
+                             "__text", (*ROW, "__key")), "chunks")
+    shared = shared_by_documents(pieces.select("__key", F.explode("chunks.digest").alias("digest")), "digest")
+    found = (pieces.select(*ROW, F.inline("chunks")).join(shared, "digest", "left_semi")
+             .select(*ROW, "first", "words").distinct())
     along = Window.partitionBy(*ROW).orderBy("first")
     # Chunks that follow each other have the same first word less the words before.
-    runs = found.withColumn("run", F.col("first") + F.col("words") - F.sum("words").over(along))
-    return (runs.groupBy("__key", *ROW, "run")
-            .agg(F.min("first").alias("first"), F.sum("words").cast("int").alias("words"),
-                 F.mode("owner", deterministic=True).alias("holder"))
-            .where(F.col("words") >= min_words)
-            .select(*ROW, F.col("__key").alias(key), "holder", "first",
-                    (F.col("first") + F.col("words")).alias("last")))
+    runs = (found.withColumn("run", F.col("first") + F.col("words") - F.sum("words").over(along))
+            .groupBy(*ROW, "run").agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("words")).alias("last"))
+            .where(F.col("last") - F.col("first") >= MIN_RUN_WORDS)
+            .groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
+
+    def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("at", pa.int32()), ("hashes", pa.list_(pa.int64()))]))
+        for batch in batches:
+            made = [windows_around(t.as_py().encode(), r.as_py(), min_words)
+                    for t, r in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(made, kind)], ["__key", "__hash", "areas"])
+
+    kind = rows.schema["__key"].dataType.simpleString()
+    areas = saved(rows.join(runs, ROW).select("__key", "__hash", "__text", "runs").mapInArrow(
+        look, f"__key {kind}, __hash bigint, areas array<struct<at: int, hashes: array<bigint>>>"), "windows")
+    windows = (areas.select("__key", "__hash", F.inline("areas"))
+               .select("__key", "__hash", "at", F.posexplode("hashes").alias("step", "window"))
+               .select("__key", "__hash", (F.col("at") + F.col("step")).alias("at"), "window"))
+    held = (windows.join(shared_by_documents(windows, "window"), "window").where("__key > holder")
+            .select("__key", "__hash", "holder", "at"))
+    # Windows that follow each other make one passage; rows that repeat have equal ones.
+    steps = F.dense_rank().over(Window.partitionBy("__key", "__hash", "holder").orderBy("at"))
+    return (held.withColumn("run", F.col("at") - steps).groupBy("__key", "__hash", "holder", "run")
+            .agg(F.min("at").alias("first"), (F.max("at") + min_words).alias("last"))
+            .select(F.col("__key").cast("string").alias("__id"), "__hash", F.col("__key").alias(key),
+                    "holder", "first", "last"))
+
+
+def shared_by_documents(found: DataFrame, value: str) -> DataFrame:
+    """Each ``value`` that rows with different ``__key`` have, with the smallest as ``holder``."""
+    return (found.groupBy(value).agg(F.min("__key").alias("holder"), F.max("__key").alias("other"))
+            .where("holder < other").drop("other"))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,12 +175,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def remove_words(text: bytes, spans: list[dict]) -> bytes:
-    """``text`` without the words of ``spans`` and the white space after them."""
+    """``text`` without the words of the sorted ``spans`` and the white space after them."""
     places = [m.start() for m in WORD.finditer(text)] + [len(text)]
     kept, at = [], 0
     for span in spans:
         kept.append(text[at:places[span["first"]]])
-        at = places[span["last"]]
+        at = max(at, places[span["last"]])
     return b"".join([*kept, text[at:]])
 
 

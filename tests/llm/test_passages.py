@@ -37,6 +37,23 @@ def test_long_shared_passages_are_cut_and_short_ones_left(documents, prose):
             assert len(text.split()) < 175
 
 
+def test_only_passages_of_over_50_words_in_one_document_count(documents, prose):
+    rows = []
+    for k in range(30):
+        parts = [prose(30, 5000 + 10 * k + n) for n in range(4)]
+        for words in (50, 51):
+            shared = prose(words, 9000 + 100 * k + words)
+            rows += [(10 * k + words - 50, f"{prose(40, 100 + k + words)} a {shared} b {prose(40, 300 + k + words)}"),
+                     (1000 * (words - 49) + k, f"{prose(40, 500 + k + words)} c {shared} d {prose(40, 700 + k + words)}")]
+        # Four short parts from four documents, then the whole of them twice.
+        rows += [(10_000 + 10 * k + n, f"{prose(40, 20_000 + 10 * k + n)} {part}") for n, part in enumerate(parts)]
+        rows += [(20_000 + k, " ".join([prose(40, 30_000 + k), *parts])),
+                 (30_000 + k, " ".join([*parts, prose(40, 40_000 + k)]))]
+    found = {(r.doc_id, r.holder, r.first, r["last"]) for r in repeated_passages(documents(rows)).collect()}
+    assert found == ({(2000 + k, 10 * k + 1, 41, 92) for k in range(30)}
+                     | {(30_000 + k, 20_000 + k, 0, 120) for k in range(30)})
+
+
 def test_odd_rows(documents, odd_rows, prose):
     docs = documents([*odd_rows, (50, prose(120, 1)), (51, "x " * 30_000)])
     found = without_repeats(docs)
