@@ -212,7 +212,9 @@ def hard_negatives(rows: DataFrame, anchors: Column, key: str = "vec_id", vector
     near = saved(search.best(asked, True, positives), "positives")
     windows = F.transform(F.sort_array(F.collect_list(F.struct("rank", "low", "score"))), lambda p: F.struct(
         p["low"].alias("low"), p["score"].alias("high")))
-    limits = (near.withColumn("low", F.expr(f"(score * {least_percent} + 99) div 100"))
+    # Rounded up, and in two steps so that no product leaves the range.
+    least = F.expr(f"score div 100 * {least_percent} + (score % 100 * {least_percent} + 99) div 100")
+    limits = (near.withColumn("low", least)
               .groupBy("id").agg(windows.alias("windows")))
     below = search.best(saved(asked.drop("windows").join(limits, "id"), "windows"), False, negatives)
     named = near.select("id", (F.col("rank") - 1).alias("window"), F.col("found").alias("positive_id"),
