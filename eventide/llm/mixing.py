@@ -174,7 +174,8 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
         (F.least((F.col("block") + 1) * block_words, F.col("start") + F.col("size"))
          - F.greatest(F.col("block") * block_words, F.col("start"))).alias("words"))
     slots = filled_slots(rows.sparkSession, plan, shard_blocks, seed)
-    spans = slots.join(cut, ["source", "block"]).select("shard", "slot", "at", *ROW, "row", "key", "first", "words")
+    # Both sides are much larger than the files they are made from, so neither may be broadcast.
+    spans = slots.join(cut.hint("merge"), ["source", "block"]).select("shard", "slot", "at", *ROW, "row", "key", "first", "words")
     return Mixture(documents.select(*ROW, "row", F.col("key").alias(key), "size", "source_size", "target"),
                    spans.withColumnRenamed("key", key))
 

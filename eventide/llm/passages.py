@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import ROW, map_texts, read_table, saved, with_row_key
+from eventide.llm.tables import ROW, map_texts, read_table, saved, short_lived_shuffles, with_row_key
 
 # One random number per byte value, for the rolling hash.
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
@@ -31,7 +31,7 @@ MAX_CHUNK_WORDS = 32
 MIN_WORDS = 51
 # The chunks at a passage's edges still depend on what surrounds it, so its run of
 # equal chunks is shorter: look at runs from so many words on, and so far around them.
-MIN_RUN_WORDS = 16
+MIN_RUN_WORDS = 12
 EDGE_WORDS = 40
 # Odd, so that its powers have inverses modulo 2**64.
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -111,18 +111,44 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     rows = with_row_key(docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()), key, text).select(
         F.col(key).alias("__key"), F.col(text).alias("__text"), *ROW)
-    pieces = saved(map_texts(rows, lambda: chunks, "chunks array<struct<digest: bigint, first: int, words: int>>",
-                             "__text", (*ROW, "__key")), "chunks")
-    shared = shared_by_documents(pieces.select("__key", F.explode("chunks.digest").alias("digest")), "digest")
-    found = (pieces.select(*ROW, F.inline("chunks")).join(shared, "digest", "left_semi")
-             .select(*ROW, "first", "words").distinct())
-    along = Window.partitionBy(*ROW).orderBy("first")
+    with short_lived_shuffles(docs.sparkSession):
+        pieces = saved(map_texts(
+            rows.withColumn("twin", F.unhex(F.md5("__text"))), lambda: chunks,
+            "chunks array<struct<digest: bigint, first: int, words: int>>", "__text", (*ROW, "__key", "twin")), "chunks")
+        copies = saved(later_copies(pieces), "copies")
+        found = saved(passages_of(rows, saved(candidate_runs(pieces.join(copies, ROW, "left_anti")), "runs"), min_words),
+                      "passages")
+        return saved(found.unionByName(passages_of_copies(copies, found, min_words)), "passages").select(
+            F.col("__key").cast("string").alias("__id"), "__hash", F.col("__key").alias(key), "holder", "first", "last")
+
+
+def later_copies(pieces: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has too, with that one's key as ``original`` and their length."""
+    originals = (pieces.groupBy("twin").agg(F.min("__key").alias("original"), F.max("__key").alias("latest"))
+                 .where("original < latest").drop("latest"))
+    length = F.coalesce(F.try_element_at("chunks", F.lit(-1))["first"] + F.try_element_at("chunks", F.lit(-1))["words"],
+                        F.lit(0))
+    return (pieces.select(*ROW, "__key", "twin", length.alias("words")).join(originals, "twin")
+            .where("__key > original").drop("twin").distinct())
+
+
+def candidate_runs(pieces: DataFrame) -> DataFrame:
+    """``ROW`` and ``runs`` of neighbouring chunks that other documents hold too."""
+    own = pieces.select("__key", "__hash", F.inline("chunks"))
+    found = (own.join(shared_by_documents(own.select("__key", "digest"), "digest"), "digest", "left_semi")
+             .select("__key", "__hash", "first", "words").distinct())
+    along = Window.partitionBy("__key", "__hash").orderBy("first")
     # Chunks that follow each other have the same first word less the words before.
-    runs = (found.withColumn("run", F.col("first") + F.col("words") - F.sum("words").over(along))
-            .groupBy(*ROW, "run").agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("words")).alias("last"))
+    return (found.withColumn("run", F.col("first") + F.col("words") - F.sum("words").over(along))
+            .groupBy("__key", "__hash", "run")
+            .agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("words")).alias("last"))
             .where(F.col("last") - F.col("first") >= MIN_RUN_WORDS)
-            .groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
+            .groupBy("__key", "__hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+            .select(F.col("__key").cast("string").alias("__id"), "__hash", "runs"))
 
+
+def passages_of(rows: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """``(__key, __hash, holder, first, last)``: the exact passages around the ``runs`` of ``rows``."""
     def look(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("at", pa.int32()), ("hashes", pa.list_(pa.int64()))]))
         for batch in batches:
@@ -136,14 +162,42 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     windows = (areas.select("__key", "__hash", F.inline("areas"))
                .select("__key", "__hash", "at", F.posexplode("hashes").alias("step", "window"))
                .select("__key", "__hash", (F.col("at") + F.col("step")).alias("at"), "window"))
-    held = (windows.join(shared_by_documents(windows, "window"), "window").where("__key > holder")
-            .select("__key", "__hash", "holder", "at"))
+    held = (windows.join(shared_by_documents(windows.select("__key", "window"), "window"), "window")
+            .where("__key > holder").select("__key", "__hash", "holder", "at"))
     # Windows that follow each other make one passage; rows that repeat have equal ones.
     steps = F.dense_rank().over(Window.partitionBy("__key", "__hash", "holder").orderBy("at"))
     return (held.withColumn("run", F.col("at") - steps).groupBy("__key", "__hash", "holder", "run")
-            .agg(F.min("at").alias("first"), (F.max("at") + min_words).alias("last"))
-            .select(F.col("__key").cast("string").alias("__id"), "__hash", F.col("__key").alias(key),
-                    "holder", "first", "last"))
+            .agg(F.min("at").alias("first"), (F.max("at") + min_words).alias("last")).drop("run"))
+
+
+def passages_of_copies(copies: DataFrame, found: DataFrame, min_words: int) -> DataFrame:
+    """The passages of :func:`later_copies`: those of the original, and the rest from the original itself."""
+    known = (found.groupBy(F.col("__key").alias("original"), "__hash")
+             .agg(F.sort_array(F.collect_list(F.struct("first", "last", "holder"))).alias("known")))
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [[*(spans or []), *({"first": first, "last": last, "holder": original} for first, last in
+                                       uncovered(spans or [], words, min_words))]
+                    for spans, words, original in zip(*(batch[c].to_pylist() for c in ("known", "words", "original")))]
+            yield pa.RecordBatch.from_arrays(
+                [batch["__key"], batch["__hash"], pa.array(made, batch["known"].type)], ["__key", "__hash", "known"])
+
+    kinds = {name: found.schema[name].dataType.simpleString() for name in found.columns}
+    return (copies.join(known, ["original", "__hash"], "left").mapInArrow(
+        fill, f"__key {kinds['__key']}, __hash bigint, "
+              f"known array<struct<first: {kinds['first']}, last: {kinds['last']}, holder: {kinds['holder']}>>")
+        .select("__key", "__hash", F.inline("known")).select(*found.columns))
+
+
+def uncovered(spans: list[dict], words: int, size: int) -> list[tuple[int, int]]:
+    """The parts of a text whose windows of ``size`` words lie in none of the sorted ``spans``."""
+    found, at = [], 0
+    for span in [*spans, {"first": words - size + 1, "last": words}]:
+        if span["first"] > at:
+            found.append((at, span["first"] + size - 1))
+        at = max(at, span["last"] - size + 1)
+    return found
 
 
 def shared_by_documents(found: DataFrame, value: str) -> DataFrame:

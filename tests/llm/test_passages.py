@@ -54,6 +54,39 @@ def test_only_passages_of_over_50_words_in_one_document_count(documents, prose):
                      | {(30_000 + k, 20_000 + k, 0, 120) for k in range(30)})
 
 
+def all_passages(rows: list[tuple], size: int) -> set[tuple]:
+    """The result by comparing every window of every document."""
+    windows = {(key, text): [tuple(text.split()[k:k + size]) for k in range(len(text.split()) - size + 1)]
+               for key, text in rows}
+    holders = {}
+    for (key, _), own in windows.items():
+        for window in own:
+            holders[window] = min(key, holders.get(window, key))
+    found = set()
+    for (key, _), own in windows.items():
+        first = 0
+        for at in range(1, len(own) + 1):
+            if at == len(own) or holders[own[at]] != holders[own[first]]:
+                if holders[own[first]] < key:
+                    found.add((key, holders[own[first]], first, at - 1 + size))
+                first = at
+    return found
+
+
+def test_equals_a_search_over_all_windows(documents, prose):
+    rng = np.random.default_rng(8)
+    parts = [prose(int(rng.integers(20, 120)), 50_000 + k) for k in range(40)]
+    rows = []
+    for key in rng.permutation(300).tolist():
+        own = prose(int(rng.integers(0, 60)), 60_000 + key)
+        rows.append((key, " ".join([own, *(parts[k] for k in rng.integers(0, 40, int(rng.integers(0, 4))))])))
+    # Copies of whole texts, some of which also hold passages of earlier documents.
+    rows += [(1000 + k, rows[k % 100][1]) for k in rng.permutation(150).tolist()]
+    found = [(r.doc_id, r.holder, r.first, r["last"]) for r in repeated_passages(documents(rows)).collect()]
+    assert len(found) == len(set(found)) > 300
+    assert set(found) == all_passages(rows, 51)
+
+
 def test_odd_rows(documents, odd_rows, prose):
     docs = documents([*odd_rows, (50, prose(120, 1)), (51, "x " * 30_000)])
     found = without_repeats(docs)
