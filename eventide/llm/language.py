@@ -32,10 +32,10 @@ SAMPLE_PER_LANGUAGE = 1000
 MIN_DOCUMENTS = 3
 DOCUMENTS_PER_STEP = 10
 UNDETERMINED = "und"
-# Below this share of known n-grams a text counts as being in no learned language,
-# unless it is too short to tell.
+# A text counts as being in no learned language if its share of known n-grams lies so
+# far below this one that chance can't explain it: by so many standard errors.
 MIN_SCORE = 0.25
-MIN_CHARACTERS = 100
+DOUBT = 2.0
 
 LETTER = regex.compile(r"\p{L}")
 
@@ -172,6 +172,11 @@ def identified(docs: DataFrame, filters: LanguageFilters, text: str = "text",
     return map_texts(docs, lambda: shared.value.predict, "lang_pred string, score double", text, keep)
 
 
+def least_score(characters: int) -> float:
+    """The score that a text of this length needs; the shorter it is, the less it can tell."""
+    return MIN_SCORE - DOUBT * 0.5 / max(characters, 1) ** 0.5
+
+
 def known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages its labels name.
 
@@ -190,7 +195,7 @@ def known_language(docs: DataFrame, key: str = "doc_id", text: str = "text", lan
             texts = [t.as_py() or "" for t in batch.column(text)]
             found = [predict(t.encode()) for t in texts]
             yield batch.filter(pa.array(
-                [name != UNDETERMINED and (score >= MIN_SCORE or len(t) < MIN_CHARACTERS)
+                [name != UNDETERMINED and score >= least_score(len(t))
                  for t, (name, score) in zip(texts, found)], pa.bool_()))
 
     return docs.mapInArrow(accepted, docs.schema)

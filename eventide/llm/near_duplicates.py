@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.tables import map_texts, read_table, saved
+from eventide.llm.tables import ROW, map_texts, read_table, saved, with_row_key
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -49,12 +49,6 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(packed.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(key, fp)`` per row of ``docs``."""
-    return map_texts(docs, lambda: lambda t: (simhash(t, shingle_words),), "fp bigint", text, (key,))
-
-
 def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``(a, b)`` that join all of ``points(fp)`` at most ``max_distance`` bits apart.
 
@@ -68,15 +62,26 @@ def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
              for bits in combinations(range(64), n)]
     signed = ", ".join(f"{m - (1 << 64) if m >> 63 else m}L" if m != 1 << 63 else
                        "-9223372036854775807L - 1L" for m in masks)
-    # Few bytes make many rows here, so the points are spread over all tasks first.
+    # Few bytes make many rows here, so the points are spread over all tasks first.  They may
+    # lie in few partitions by ``fp`` already, which Spark would keep: a hash deals them anew.
     tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    balls = points.repartition(tasks, "fp").select("fp", F.explode(F.expr(f"transform(array({signed}), m -> fp ^ m)")).alias("value"))
+    balls = points.repartition(tasks, F.xxhash64("fp")).select(
+        "fp", F.explode(F.expr(f"transform(array({signed}), m -> fp ^ m)")).alias("value"))
     met = balls.groupBy("value").agg(F.min("fp").alias("a"), F.collect_list("fp").alias("all"))
     return (met.where(F.size("all") > 1).select("a", F.explode("all").alias("b"))
             .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
             .distinct())
 
 
+def grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(ROW, key, fp, root)`` per row of ``docs``; rows of one group share a ``root``."""
+    rows = saved(map_texts(with_row_key(docs, key, text), lambda: lambda t: (simhash(t, shingle_words),),
+                           "fp bigint", text, (*ROW, key)), "fingerprints")
+    roots = saved(connected_components(close_pairs(rows.select("fp").distinct(), max_distance)), "near_duplicates")
+    return (rows.join(roots, rows.fp == roots.node, "left")
+            .select(*ROW, key, "fp", F.coalesce("root", "fp").alias("root")))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS,
                           max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -88,14 +93,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     occur; a row without a key gets the group of its fingerprint, which is null
     if no row of the group has a key.  Extra columns are ignored.
     """
-    rows = saved(fingerprints(docs, key, text, shingle_words), "fingerprints")
-    points = rows.groupBy("fp").agg(F.min(key).alias("first"))
-    roots = connected_components(close_pairs(points, max_distance))
-    rooted = (points.join(roots, points.fp == roots.node, "left")
-              .select("fp", "first", F.coalesce("root", "fp").alias("root")))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = saved(rooted.join(groups, "root").select("fp", "component_id"), "near_duplicates")
-    return rows.join(named, "fp").select(
+    rows = grouped(docs, key, text, shingle_words, max_distance)
+    named = rows.groupBy("root").agg(F.min(key).alias("component_id"))
+    return rows.join(named, "root").select(
         key, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -103,13 +103,15 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                   shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` without near copies: of each group the row with the smallest key stays.
 
-    Of rows that repeat a key one stays.  Rows without a key can't be named as
-    a group's member and all stay.
+    Rows without a key come last in their group, and of equal keys one text is
+    chosen.  Different texts that share a key are judged apart, so both stay
+    unless they are near copies.
     """
-    groups = near_duplicate_groups(docs, key, text, shingle_words, max_distance)
-    chosen = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return (docs.join(chosen, key, "left_semi").dropDuplicates([key])
-            .unionByName(docs.where(F.col(key).isNull())))
+    rows = grouped(docs, key, text, shingle_words, max_distance)
+    first = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), *ROW)
+    chosen = rows.groupBy("root").agg(F.min(first).alias("first")).select("first.__id", "first.__hash").distinct()
+    return (with_row_key(docs, key, text).join(chosen, ROW, "left_semi").dropDuplicates(ROW)
+            .select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

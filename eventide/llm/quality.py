@@ -20,8 +20,8 @@ CAPITALS = bytes(range(65, 91))
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A language and source with fewer documents takes its whole language's cutoffs.
-MIN_GROUP = 200
+# A language and source with so many documents counts half, its whole language the other half.
+HALF_WEIGHT = 200
 # How many quartile ranges beyond the quartiles a rate may lie.
 SPREAD = 3.0
 
@@ -72,21 +72,22 @@ def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
 def cutoffs(measured: DataFrame, groups: tuple[str, str]) -> DataFrame:
     """Lowest and highest accepted value of each rate per pair of ``groups``.
 
-    The sketches of a language's sources are merged into one, so a source with
-    few documents takes its language's cutoffs without another pass.
+    The sketches of a language's sources are merged into one.  The quartiles of
+    a source and those of its language are averaged; the source weighs the more
+    the more documents it has, so one more document never changes much.
     """
     outer, inner = groups
     parts = measured.groupBy(outer, inner).agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATES))
     wider = parts.groupBy(outer).agg(*(F.kll_merge_agg_double(r).alias(f"{r}_outer") for r in RATES))
-    bounds = parts.join(wider, outer).select(
-        outer, inner,
-        *(F.when(F.col("n") >= MIN_GROUP, F.col(r)).otherwise(F.col(f"{r}_outer")).alias(r) for r in RATES))
+    weight = F.col("n") / (F.col("n") + HALF_WEIGHT)
+    bounds = parts.join(wider, outer)
     for rate, (_, slack) in RATES.items():
-        low, high = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (weight * F.kll_sketch_get_quantile_double(rate, F.lit(q))
+                     + (1 - weight) * F.kll_sketch_get_quantile_double(f"{rate}_outer", F.lit(q)) for q in (0.25, 0.75))
         reach = SPREAD * (high - low) + slack
         bounds = bounds.withColumn(f"{rate}_low", low - reach).withColumn(f"{rate}_high", high + reach)
-    return bounds.drop(*RATES)
+    return bounds.select(outer, inner, *(f"{rate}_{end}" for rate in RATES for end in ("low", "high")))
 
 
 def adaptive_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.llm.language import identified, known_language, learn_languages
+from eventide.llm.language import identified, known_language, learn_languages, least_score
 
 SYLLABLES = {"en": "the an er on ing re at en nd ou", "fr": "eau oui é les que ment ou aux tre ç",
              "ru": "про ста ни ко ра то ль ен ов ый"}
@@ -63,6 +63,16 @@ def test_documents_in_no_language_go_and_others_stay(labelled, documents, odd_ro
     assert kept.where("doc_id >= 1000").count() == 180
 
 
+def test_short_texts_need_less_and_no_length_is_a_switch(labelled, documents, prose):
+    needed = [least_score(n) for n in range(1, 2000)]
+    assert needed == sorted(needed) and needed[9] < 0 < needed[30] < needed[-1] < 0.25
+    assert max(b - a for a, b in zip(needed[30:], needed[31:])) < 0.01
+    foreign = "".join(chr(0x4E00 + n) for n in range(400))
+    rows = [(n, foreign[:n]) for n in (5, 60, 99, 101, 400)] + [(1000 + n, prose(n, n)) for n in (1, 3, 10, 40)]
+    kept = known_language(labelled.unionByName(documents(rows, None))).where("lang is null").collect()
+    assert {r.doc_id for r in kept} == {5, 1001, 1003, 1010, 1040}
+
+
 @pytest.mark.parametrize("count", [2, 3, 5, 9])
 def test_documents_of_rare_languages_stay(labelled, documents, count):
     # Texts of one language that have hardly an n-gram in common.

@@ -79,8 +79,16 @@ def test_one_document_of_each_group_stays(documents, odd_rows, prose):
     docs = documents(odd_rows + copies)
     kept = one_per_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 2, 5, 6, 7, 8, 100]
-    assert kept.where(F.col("doc_id").isNull()).count() == 1
+    # Two different texts share the id 1; the row without an id is a copy of the first.
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [1, 1, 2, 5, 6, 7, 8, 100]
+    assert kept.where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_rows_without_an_id_are_judged_like_others(documents, prose):
+    texts = [prose(80, 70 + k) for k in range(3)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]), (5, texts[2]), (5, texts[2])]
+    kept = one_per_group(documents(rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, texts[0]), (4, texts[1]), (5, texts[2])} and len(kept) == 3
 
 
 def test_empty_table(documents):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from eventide.llm.quality import adaptive_quality, measure, repeated_words
 
 
@@ -38,6 +40,19 @@ def test_cutoffs_follow_the_group(documents, prose):
     assert all(kept[1000 + k] for k in range(3, 300))
 
 
+def test_one_more_document_never_flips_a_source(spark, documents, prose):
+    plain = documents([(k, prose(60, k)) for k in range(600)]).withColumn("source", F.lit("prose"))
+    # Every document of the other source has capitals, some more than others.
+    texts = [" ".join(w.capitalize() if n % 10 < k % 10 else w for n, w in enumerate(prose(60, k).split()))
+             for k in range(400)]
+    kept = []
+    for count in (100, 101, 199, 200, 400):
+        other = documents([(1000 + k, text) for k, text in enumerate(texts[:count])]).withColumn("source", F.lit("titles"))
+        found = adaptive_quality(plain.unionByName(other)).where("doc_id >= 1000 and kept").count()
+        kept.append(found / count)
+    assert abs(kept[0] - kept[1]) < 0.05 and abs(kept[2] - kept[3]) < 0.05 and kept == sorted(kept)
+
+
 def test_odd_rows(documents, odd_rows):
     found = adaptive_quality(documents(odd_rows, None)).collect()
     assert len(found) == len(odd_rows)
