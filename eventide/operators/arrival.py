@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 BLOCK = "_blk"
 DEFAULT_ROWS_PER_BLOCK = 500_000
+# Ranges that are cut at quantiles in one step.
+MAX_RANGES = 64
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -37,25 +39,51 @@ def _parallelism(df: DataFrame) -> int:
 def range_blocks(df: DataFrame, order_col: str,
                  rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                  min_blocks: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_blk``: equal-width ranges of ``order_col`` in ascending order.
+    """Add ``_blk``: ranges of ``order_col`` in ascending order, with about equally many rows each.
 
-    One small aggregate (count, and the quantiles between which nearly all rows
-    lie) sizes the blocks; no row reaches the driver.  The few rows beyond
-    those quantiles join the first and last block, so a far-off value widens
-    none.  Block ids rise with the order column, so "all earlier blocks" is a
-    prefix of the block ids.
+    Counts and quantiles size the blocks; no row reaches the driver.  The ranges
+    between quantiles hold equally many rows even if most arrive in a burst.
+    Where more than ``MAX_RANGES`` blocks are needed, each range is cut at its
+    own quantiles, and what lies between those evenly.  Block ids rise with the
+    order column, so "all earlier blocks" is a prefix of the block ids.
     """
-    st = df.agg(F.percentile_approx(order_col, [0.001, 0.999], 10_000).alias("ends"),
-                F.count(F.lit(1)).alias("n")).first()
+    def cuts(parts: int) -> Column:
+        return F.percentile_approx(order_col, [k / parts for k in range(parts + 1)], 10_000).alias("ends")
+
+    st = df.agg(cuts(MAX_RANGES), F.count(F.lit(1)).alias("n")).first()
     if st is None or st["ends"] is None:
         return df.withColumn(BLOCK, F.lit(0)), 1
-    low, high = st["ends"]
     if min_blocks is None:
         min_blocks = 2 * _parallelism(df)
     n_blocks = max(1, min_blocks, -(-int(st["n"]) // rows_per_block))
-    width = (float(high) - float(low) + 1.0) / n_blocks
-    blk = F.floor((F.col(order_col) - F.lit(low)) / F.lit(width))
-    return df.withColumn(BLOCK, F.greatest(F.lit(0), F.least(F.lit(n_blocks - 1), blk)).cast("int")), n_blocks
+    ranges = min(n_blocks, MAX_RANGES)
+    ends = sorted({st["ends"][k * MAX_RANGES // ranges] for k in range(ranges + 1)})
+    value, last = F.col(order_col), max(len(ends) - 2, 0)
+
+    def within(low: int, high: int) -> Column:
+        """The range of ``value`` among those from ``low`` to ``high``, found by halving."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < ends[middle + 1], within(low, middle)).otherwise(within(middle + 1, high))
+
+    blocked = df.withColumn(BLOCK, F.coalesce(within(0, last), F.lit(0)))
+    if n_blocks <= MAX_RANGES or not last:
+        return blocked, last + 1
+    finer = min(-(-n_blocks // ranges), MAX_RANGES)
+    found = {r[BLOCK]: r["ends"] for r in blocked.where(value.isNotNull()).groupBy(BLOCK).agg(cuts(finer)).collect()}
+    inner = [[*found.get(k, [ends[k]] * finer)[:finer]] for k in range(last + 1)]
+    own = F.get(F.lit(inner), F.col(BLOCK))
+    place = F.greatest(F.lit(0), F.size(F.filter(own, lambda cut: cut <= value)) - 1)
+    blocked = blocked.withColumn(BLOCK, F.coalesce(F.col(BLOCK) * finer + place, F.lit(0)))
+    parts = -(-n_blocks // (ranges * finer))
+    if parts > 1:
+        starts = [cut for part in inner for cut in part]
+        widths = [max(float(b - a), 1e-9) for a, b in zip(starts, [*starts[1:], ends[-1]])]
+        step = F.floor((value - F.get(F.lit(starts), F.col(BLOCK))) * parts / F.get(F.lit(widths), F.col(BLOCK)))
+        blocked = blocked.withColumn(BLOCK, F.coalesce(
+            F.col(BLOCK) * parts + F.greatest(F.lit(0), F.least(F.lit(parts - 1), step)), F.lit(0)).cast("int"))
+    return blocked, (last + 1) * finer * parts
 
 
 def prefix_max(df: DataFrame, order_col: str, value_col: str | Sequence[str],

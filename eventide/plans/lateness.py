@@ -31,14 +31,18 @@ def assign_event_time(spark: SparkSession, base_dir: str, delay_ms: int = 1) ->
 
 
 def tag_window_lateness(df: DataFrame, time_ms: str, size_ms: int, bound_ms: int,
-                        lateness_ms: int = 0) -> DataFrame:
+                        lateness_ms: int = 0, reached_ms: int | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``wm`` and ``status``.
 
+    ``reached_ms`` is the largest time of the rows before ``df``, if there are any.
+
     A window counts as closed for a row once ``wm >= end - 1 ms``.  Status is
     ``on_time`` before that, ``correction`` while ``wm < end - 1 ms +
     lateness``, and ``dropped`` after.
     """
     r = with_watermark_column(df, time_ms, bound_ms)
+    if reached_ms is not None:
+        r = r.withColumn("wm", F.greatest("wm", F.lit(reached_ms - bound_ms)))
     start = tumbling_start_ms(time_ms, size_ms)
     closes = F.col("window_end_ms") - 1
     status = (F.when(F.col("wm").isNull() | (F.col("wm") < closes), F.lit("on_time"))

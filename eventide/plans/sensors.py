@@ -19,6 +19,7 @@ from eventide.operators.grouped import apply_sorted_groups
 from eventide.operators.ranking import top_n_values
 from eventide.operators.windows import (
     ms_to_ts, sliding_agg, tumbling_agg, tumbling_start_ms)
+from eventide.session import new_run_dir
 from eventide.sources import sensor_files as SF
 from eventide.sinks.files import print_rows, through_branches
 from eventide.sources.tables import read_table
@@ -347,8 +348,11 @@ def sensor_csv_table_filter(spark: SparkSession, base_dir: str,
                             view: str = "sensor_csv") -> DataFrame:
     """The raw lines registered as a CSV table with the declared schema, then
     ``id, temperature`` of sensor_1 -- here as SQL; :func:`csv_sensor_1_expr`
-    gives the same rows through expressions."""
-    SF.register_csv_table(read_table(spark, base_dir, "sensor_lines"), view)
+    gives the same rows through expressions.  How many lines were read, parsed
+    and skipped is written to a table beside the job's other outputs."""
+    lines = read_table(spark, base_dir, "sensor_lines")
+    SF.skipped_report(lines).write.parquet(new_run_dir(spark, "sensor_csv_skipped"))
+    SF.register_csv_table(lines, view)
     return spark.sql(SENSOR_1_CSV_SQL.format(view=view))
 
 

@@ -6,13 +6,15 @@ the future so the watermark passes everything before it.
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
-from eventide.plans import flagship
+from eventide.plans import flagship, lateness
+from eventide.plans import patterns as event_patterns
 from eventide.sources.tables import SCHEMAS, read_stream_table
-from eventide.streaming import jobs, patterns
+from eventide.streaming import corrections, gate, jobs, patterns
 
 FAR_MS = 4 * 10**12
 
@@ -194,3 +196,51 @@ def test_hash_and_index_streams(spark, tmp_path):
     assert docs.count() == 5
     requests = spark.read.json(f"{idx}/sensor").groupBy("task", "request").count()
     assert requests.agg({"count": "max"}).first()[0] <= 10
+
+
+def _live_readings(seed, count=160):
+    """Readings of a few sensors with jumps in time, some of them late or delivered twice."""
+    rng, clock, rows = random.Random(seed), 100_000, []
+    for seq in range(count):
+        clock += rng.choice([0, 200, 900, 2500])
+        row = (f"s{rng.randint(0, 3)}", clock - rng.choice([0, 0, 0, 3000, 7000, 9000, 14_000]), float(seq), seq)
+        rows += [row] * rng.choice([1, 1, 1, 2])
+    return rows
+
+
+@pytest.mark.parametrize("cuts", [[], [30], [10, 11, 60, 61, 62, 140]])
+def test_live_corrections_do_not_depend_on_the_batches(spark, tmp_path, cuts):
+    rows = _live_readings(5)
+    base = str(tmp_path / "base")
+    spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).write.parquet(f"{base}/sensor_readings.parquet")
+    src, out, state, ck = (str(tmp_path / n) for n in ("src", "out", "state", "ck"))
+    for first, end in zip([0, *cuts], [*cuts, 1 << 60]):
+        # Each part is a batch of its own in a job that starts anew.
+        _land(spark, src, "sensor_readings", [[r for r in rows if first <= r[3] < end]])
+        _drain(corrections.allowed_lateness_stream(read_stream_table(spark, src, "sensor_readings"), out, state, ck))
+        early = jobs.read_batches(spark, out, corrections.RESULT).count()
+        assert early > 0 or end < 30
+    found = jobs.read_batches(spark, out, corrections.RESULT).unionByName(corrections.unpublished(spark, state))
+    expected = [tuple(r) for r in lateness.allowed_lateness(spark, base).collect()]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert {r[-1] for r in expected} == {True, False}
+
+
+def test_gate_on_two_live_feeds(spark, tmp_path):
+    rng = random.Random(3)
+    # Spark's first watermark is 0, so times start later.
+    readings = [(f"s{k % 3}", 1000 * rng.randint(100, 160), None if k % 9 == 0 else float(k), k) for k in range(200)]
+    switches = [(f"s{k % 4}", None if k == 5 else 1000 * rng.randint(0, 9), 1000 * rng.randint(100, 160), k)
+                for k in range(24)]
+    ends = ("end", FAR_MS, None, 1000), ("end", 0, FAR_MS, 1000)
+    src, src2, out, ck = (str(tmp_path / n) for n in ("src", "src2", "out", "ck"))
+    for part in range(2):
+        _land(spark, src, "sensor_readings", [readings[100 * part:100 * part + 100], *([[ends[0]]] if part else [])])
+        _land(spark, src2, "sensor_switches", [switches[12 * part:12 * part + 12], *([[ends[1]]] if part else [])])
+        live = gate.control_gate_stream(read_stream_table(spark, src, "sensor_readings"),
+                                        read_stream_table(spark, src2, "sensor_switches"), delay_ms=60_000)
+        _drain(live.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck))
+    expected = event_patterns.gate(spark.createDataFrame(readings, SCHEMAS["sensor_readings"]),
+                                   spark.createDataFrame(switches, SCHEMAS["sensor_switches"])).collect()
+    assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter(map(tuple, expected))
+    assert 20 < len(expected) < 180

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import timers
 
@@ -122,6 +123,20 @@ def test_blocks_stay_balanced_with_one_far_off_value(spark):
     assert [r[1] for r in ends] == sorted(r[1] for r in ends)
 
 
+@pytest.mark.parametrize("blocks,ranges", [(20, 64), (300, 64), (300, 8)])
+def test_blocks_stay_balanced_in_a_burst(spark, monkeypatch, blocks, ranges):
+    from eventide.operators import arrival
+    from eventide.operators.arrival import BLOCK, range_blocks
+
+    monkeypatch.setattr(arrival, "MAX_RANGES", ranges)
+    # 90 % of the rows come within a thousandth of the time.
+    df = spark.range(60_000).selectExpr("if(id % 10 = 0, id * 1000, 30000000 + id) as t")
+    blocked, count = range_blocks(df, "t", min_blocks=blocks)
+    found = blocked.groupBy(BLOCK).agg(F.count("*").alias("n"), F.min("t"), F.max("t")).orderBy(BLOCK).collect()
+    assert max(r.n for r in found) <= max(2 * 60_000 / blocks, 60_000 / ranges ** 2) and found[-1][0] < count
+    assert all(a[3] < b[2] for a, b in zip(found, found[1:]))
+
+
 def test_setup_and_teardown_run_once_per_task_also_on_failure(spark, tmp_path):
     from eventide.functions.udfs import per_task_transform
 
