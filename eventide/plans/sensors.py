@@ -190,7 +190,11 @@ def window_apply(df: DataFrame, keys: list[str], ts_ms: str, size_ms: int, fn,
         [*keys, "_wstart"], per_group, schema)
 
 
-def _mean_of_window(key, bounds, rows: pd.DataFrame) -> dict:
+MEAN_SCHEMA = "id string, window_end_ms long, avg_temp double, n long"
+
+
+def mean_of_window(key, bounds, rows: pd.DataFrame) -> dict:
+    """A window function: the mean temperature and the number of rows."""
     t = rows["temperature"]
     n_temp = int(t.count())
     return {"id": key[0], "window_end_ms": bounds[1],
@@ -202,8 +206,7 @@ def window_apply_avg(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -
     """A caller's window function (here: the mean) over each sensor's rows
     of each 5 s window, given the window bounds."""
     r = _readings(spark, base_dir).select("id", "timestamp", "temperature")
-    out = window_apply(r, ["id"], "timestamp", size_ms, _mean_of_window,
-                       "id string, window_end_ms long, avg_temp double, n long")
+    out = window_apply(r, ["id"], "timestamp", size_ms, mean_of_window, MEAN_SCHEMA)
     return out.select("id", ms_to_ts("window_end_ms").alias("window_end"), "avg_temp", "n")
 
 

@@ -10,11 +10,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventide.plans import flagship, lateness
+from eventide.plans import flagship, lateness, running
 from eventide.plans import patterns as event_patterns
 from eventide.sources.tables import SCHEMAS, read_stream_table
-from eventide.streaming import corrections, gate, jobs, patterns
+from eventide.streaming import corrections, gate, jobs, patterns, totals
 
 FAR_MS = 4 * 10**12
 
@@ -244,3 +245,35 @@ def test_gate_on_two_live_feeds(spark, tmp_path):
                                    spark.createDataFrame(switches, SCHEMAS["sensor_switches"])).collect()
     assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter(map(tuple, expected))
     assert 20 < len(expected) < 180
+
+
+@pytest.mark.parametrize("history", [0, 70, 200])
+def test_live_totals_and_changes_continue_a_history(spark, tmp_path, history):
+    rng = random.Random(history)
+    rows = [(f"s{rng.randint(0, 4)}", 1000 + rng.randint(0, 99), rng.choice([None, 20.5, 20.5, rng.random() * 90]), seq)
+            for seq in range(200) for _ in range(rng.choice([1, 1, 2]))]
+    base = str(tmp_path / "base")
+    every = spark.createDataFrame(rows, SCHEMAS["sensor_readings"])
+    every.write.parquet(f"{base}/sensor_readings.parquet")
+    before = totals.totals_of(every.where(F.col("seq") < history)) if history else None
+    found = {}
+    for name, job in (("running", totals.running_results_stream), ("changes", totals.aggregate_changelog_stream)):
+        src, out, ck = (str(tmp_path / name / part) for part in ("src", "out", "ck"))
+        _land(spark, src, "sensor_readings", [[]])
+        for first, end in ((history, 120), (120, 200)):
+            _land(spark, src, "sensor_readings", [[r for r in rows if max(first, history) <= r[3] < end]])
+            _drain(job(read_stream_table(spark, src, "sensor_readings"), before).writeStream.format("parquet")
+                   .option("path", out).option("checkpointLocation", ck))
+        found[name] = spark.read.schema(totals.RUNNING if name == "running" else totals.CHANGES).parquet(out)
+
+    def rounded(frame):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in frame.collect())
+
+    sums, lows = (job(spark, base).where(F.col("seq") >= history) for job in (running.running_sum, running.running_min))
+    assert rounded(found["running"].select("seq", "id", "first_ms", "sum_temp")) == rounded(sums)
+    assert rounded(found["running"].select("seq", "id", "first_ms", "min_temp")) == rounded(lows)
+    changes = running.aggregate_changelog(spark, base)
+    assert rounded(found["changes"]) == rounded(changes.where(F.col("seq") >= history))
+    if not history:
+        means = {r[0]: r[1] for r in every.groupBy("id").agg(F.avg("temperature")).collect()}
+        assert {r.id: r.avg_temp for r in totals.apply_changes(found["changes"]).collect()} == pytest.approx(means)
