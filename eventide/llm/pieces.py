@@ -160,7 +160,10 @@ def piece_coder(path: str) -> PieceCoder:
 
 
 def encoded(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None) -> DataFrame:
-    """``key`` and ``ids`` per row of ``docs``; null and empty texts have no ids."""
+    """``key`` and ``ids`` per row of ``docs``; null and empty texts have no ids.
+
+    Rows that repeat are encoded each; extra columns are ignored.
+    """
     path = model or model_path()
     source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("__text"))
 
@@ -191,6 +194,16 @@ def decoded(rows: DataFrame, key: str = "doc_id", ids: str = "ids", model: str |
     return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, text string")
 
 
+def round_trips(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None) -> DataFrame:
+    """``key``, ``ids`` and ``exact``: whether the ids give the text back, character by character."""
+    source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    # Both steps carry what the row needs later, so nothing is joined back.
+    rows = encoded(source.select(F.struct(key, "text").alias("row"), "text"), "row", model=model)
+    back = decoded(rows.select(F.struct("row", "ids").alias("row"), "ids"), "row", model=model)
+    return back.select(F.col(f"row.row.{key}").alias(key), "row.ids", (F.col("text") == F.col("row.row.text")).alias("exact"))
+
+
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's piece ids."""
-    return encoded(read_table(spark, base_dir, "documents")).select("doc_id", F.size("ids").alias("n_ids"), "ids")
+    """Every document's piece ids, and whether decoding them gives the document back."""
+    return (round_trips(read_table(spark, base_dir, "documents"))
+            .select("doc_id", F.size("ids").alias("n_ids"), "exact", "ids"))

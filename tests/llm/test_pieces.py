@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from eventide.llm.pieces import LITERAL, SPACE, decoded, encoded, model_path, piece_coder
+from eventide.llm.pieces import LITERAL, SPACE, decoded, encoded, model_path, piece_coder, round_trips
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +59,6 @@ def test_round_trip_of_odd_rows(documents, odd_rows):
     found = {r.doc_id: r.text for r in decoded(encoded(documents(rows))).collect()}
     assert found == {key: text or "" for key, text in rows}
     assert encoded(documents([])).count() == 0
+    checked = round_trips(documents([*rows, rows[0]])).collect()
+    assert len(checked) == len(rows) + 1 and all(r.exact for r in checked)
+    assert round_trips(documents([])).count() == 0

@@ -12,7 +12,7 @@ from eventide.llm import tokens
 from eventide.llm.hilbert import hilbert_keys
 from eventide.llm.packing import pack_documents
 from eventide.llm.tokens import WordTokenizer, vocabulary_path
-from eventide.llm.training_order import permuted, read_shards, sequences, write_in_order
+from eventide.llm.training_order import END_OF_TEXT, permuted, read_shards, sequences, write_in_order
 
 
 @pytest.fixture(scope="module")
@@ -84,5 +84,11 @@ def test_shards_hold_every_sequence_once_and_can_be_resumed(spark, documents, od
     total = write_in_order(rows, path, shard_sequences=100)
     found = read_shards(spark, path, 256, 100)
     assert sorted(r.place for r in found.collect()) == list(range(total))
-    assert (sorted(bytes(r.tokens) for r in found.collect()) == sorted(bytes(r.tokens) for r in rows.collect()))
+    written = sorted(rows.collect(), key=lambda r: (r.task, r.number))
+    in_order = {place: (r.used, bytes(r.tokens)) for place, r in zip(permuted(np.arange(total), total).tolist(), written)}
+    assert {r.place: (r.used, bytes(r.tokens)) for r in found.collect()} == in_order
+    assert any(r.used < 256 for r in written) and all(
+        set(np.frombuffer(r.tokens, "<u2")[r.used:].tolist()) <= {END_OF_TEXT} for r in written)
+    none = new_run_dir(spark, "shards")
+    assert write_in_order(sequences(documents([])), none) == 0 == read_shards(spark, none).count()
     assert read_shards(spark, path, 256, 100, start=150).agg(F.min("place"), F.count("*")).first() == (150, total - 150)
