@@ -196,11 +196,25 @@ def decoded(rows: DataFrame, key: str = "doc_id", ids: str = "ids", model: str |
 
 def round_trips(docs: DataFrame, key: str = "doc_id", text: str = "text", model: str | None = None) -> DataFrame:
     """``key``, ``ids`` and ``exact``: whether the ids give the text back, character by character."""
-    source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # Both steps carry what the row needs later, so nothing is joined back.
-    rows = encoded(source.select(F.struct(key, "text").alias("row"), "text"), "row", model=model)
-    back = decoded(rows.select(F.struct("row", "ids").alias("row"), "ids"), "row", model=model)
-    return back.select(F.col(f"row.row.{key}").alias(key), "row.ids", (F.col("text") == F.col("row.row.text")).alias("exact"))
+    path = model or model_path()
+    source = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("__text"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = piece_coder(path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                found, exact = [], []
+                for value in part.column(1):
+                    own = value.as_py()
+                    found.append(coder.encode(own))
+                    exact.append(coder.decode(found[-1]) == own)
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(found)), pa.array(exact)],
+                    [key, "ids", "exact"])
+
+    return source.mapInArrow(run, f"`{key}` {source.schema[0].dataType.simpleString()}, ids array<int>, exact boolean")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
