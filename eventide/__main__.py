@@ -15,12 +15,12 @@ import inspect
 from pyspark.sql import functions as F
 
 from eventide.plans import (
-    clicks, delivery, flagship, lateness, patterns, progress, reports, running, sensors, text, timers)
+    clicks, delivery, early, flagship, lateness, patterns, progress, reports, running, sensors, text, timers)
 from eventide.session import build_session
 from eventide.sinks.files import print_rows
 
 MODULES = [flagship, sensors, lateness, running, text, clicks, patterns, timers, delivery,
-           progress, reports]
+           progress, reports, early]
 
 
 def jobs() -> dict:

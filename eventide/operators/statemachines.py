@@ -218,3 +218,23 @@ class TopNChanges(KeyMachine):
                                 seq=r["seq"]))
         self.top = new
         return out
+
+
+class RankingEntries(KeyMachine):
+    """Items that enter a window's top ``n`` one by one, each with its final
+    count; reports every rank that then holds another item."""
+
+    def __init__(self, window_end_ms: int, n: int):
+        self.window_end_ms, self.n = window_end_ms, n
+        self.top: list[tuple] | None = None   # (-count, item), best first
+
+    def row(self, r):
+        if self.top is None:
+            self.top = [(e["less"], e["item"]) for e in r["top"]]
+        item, less = r["item_id"], -r["views"]
+        # Items come by rising id, so equal counts stay ahead.
+        place = sum(e[0] <= less for e in self.top)
+        self.top.insert(place, (less, item))
+        del self.top[self.n:]
+        return [{"window_end_ms": self.window_end_ms, "entered": item, "row_num": rank, "item_id": e[1], "icount": -e[0]}
+                for rank, e in enumerate(self.top[place:], start=place + 1)]

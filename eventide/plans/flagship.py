@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import BLOCK, range_blocks
 from eventide.operators.ranking import top_n
-from eventide.operators.statemachines import TopNChanges, ordered_scan
+from eventide.operators.statemachines import RankingEntries, TopNChanges, ordered_scan
 from eventide.operators.windows import ms_to_ts, sliding_count_by_panes
 from eventide.sources.tables import read_table
 
@@ -127,8 +127,42 @@ def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return render_report(hot_items(spark, base_dir))
 
 
+def ranking_messages(counts: DataFrame, n: int = TOP) -> DataFrame:
+    """The add messages of a ranking that a window's items enter one by one.
+
+    ``counts`` holds the final ``views`` per ``item_id`` and ``window_end_ms``.
+    The items of a window enter by rising id; whenever one of the numbers 1 to
+    ``n`` then holds another item, a message tells which and with how many views.
+
+    A window's items are cut into blocks of ids.  The best ``n`` of each block
+    are all that later blocks need to know, so the blocks are replayed side by
+    side, and only the items that can still enter the ranking take part.
+    """
+    blocked, _ = range_blocks(counts.select("window_end_ms", "item_id", "views"), "item_id")
+    group = ["window_end_ms", BLOCK]
+    best = top_n(blocked, group, [F.col("views").desc(), F.col("item_id").asc()], n)
+    # Sorted by falling views, then by rising id.
+    entry = F.struct((-F.col("views")).alias("less"), F.col("item_id").alias("item"))
+    before = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    entering = best.groupBy(*group).agg(F.collect_list(entry).alias("best")).select(
+        *group, F.slice(F.array_sort(F.flatten(F.collect_list("best").over(before))), 1, n).alias("top"))
+    rivals = blocked.join(entering, group).where(
+        (F.size("top") < n) | (-F.col("views") <= F.try_element_at("top", F.lit(n))["less"]))
+    messages = ordered_scan(rivals, group, ["item_id"], lambda key: RankingEntries(key[0], n),
+                            "window_end_ms long, entered long, row_num int, item_id long, icount long",
+                            columns=["item_id", "views", "top"])
+    return messages.select(ms_to_ts("window_end_ms").alias("window_end"), "entered", "row_num", "item_id", "icount")
+
+
 def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
-    """Every add message of the incrementally maintained ranking: after each
+    """Every add message of the hot-items ranking as windows close, including
+    numbers that a later item of the same window takes over."""
+    views = page_views(read_table(spark, base_dir, "user_behavior"))
+    return ranking_messages(views_per_window(views, "item_id"), n)
+
+
+def hot_items_view_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
+    """Every add message of a ranking kept up to date view by view: after each
     view (in arrival order), each rank of each of its windows whose
     (item, views) changed, including ranks that later views replace.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.arrival import keyed_running, with_watermark_column
+from eventide.operators.arrival import with_watermark_column
 from eventide.operators.windows import ms_to_ts, tumbling_start_ms
 from eventide.session import new_run_dir
 from eventide.sinks.files import through_branches
@@ -144,13 +144,21 @@ def early_results_periodic(spark: SparkSession, base_dir: str, size_ms: int = 10
                            tick_ms: int = 1_000) -> DataFrame:
     """Count so far at every whole second after a window's first line, then
     the final count at the window end (arrival clock = ``ts``)."""
-    lines = read_table(spark, base_dir, "text_lines").select("ts")
+    buckets = line_buckets(read_table(spark, base_dir, "text_lines"), size_ms, tick_ms)
+    return periodic_counts(buckets, size_ms, tick_ms)
+
+
+def line_buckets(lines: DataFrame, size_ms: int = 10_000, tick_ms: int = 1_000) -> DataFrame:
+    """Lines per window (``ws``) and first tick that counts them (``tb``)."""
     w = lines.select(tumbling_start_ms("ts", size_ms).alias("ws"),
                      # first tick at or after the line: it is counted from there
                      (F.ceil(F.col("ts") / tick_ms) * tick_ms).cast("long").alias("tb"),
                      "ts")
-    per_bucket = w.groupBy("ws", "tb").agg(F.count(F.lit(1)).alias("n"),
-                                           F.min("ts").alias("first"))
+    return w.groupBy("ws", "tb").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"))
+
+
+def periodic_counts(per_bucket: DataFrame, size_ms: int = 10_000, tick_ms: int = 1_000) -> DataFrame:
+    """The ticks and final counts of the windows in ``per_bucket``."""
     per_window = per_bucket.groupBy("ws").agg(
         F.collect_list(F.struct("tb", "n")).alias("buckets"),
         F.min("first").alias("first"), F.sum("n").alias("total"))
@@ -170,56 +178,6 @@ def early_results_periodic(spark: SparkSession, base_dir: str, size_ms: int = 10
         ms_to_ts("ws").alias("window_start"), ms_to_ts("at").alias("at"), "count", "final")
 
 
-def early_results_event_time(spark: SparkSession, base_dir: str, size_ms: int = 10_000,
-                             delay_ms: int = 1) -> DataFrame:
-    """Per sensor and 10 s window: the count received so far each time the
-    watermark first enters a new whole second inside the window, then the
-    final count once the watermark reaches the window end.
-
-    A watermark that jumps over several seconds fires once (skipped
-    seconds give no tick).  Rows of a window arriving after its final
-    result are late and not counted; at the end of input every window
-    still open gets its final count.
-    """
-    r = with_watermark_column(_readings(spark, base_dir).select("id", "timestamp", "seq"),
-                              "timestamp", delay_ms)
-    r = r.withColumn("ws", tumbling_start_ms("timestamp", size_ms))
-    # First arrival at which the watermark is inside each attained second.
-    crossings = (r.where(F.col("wm").isNotNull())
-                 .groupBy(F.floor(F.col("wm") / 1000).cast("long").alias("sec"))
-                 .agg(F.min("seq").alias("s_first")))
-    windows = r.groupBy("id", "ws").agg(F.min("seq").alias("s0"))
-    per = size_ms // 1000
-    # Per window end: the first attained second at or after it, looked up only
-    # for the ends that occur.
-    ends = windows.select(((F.col("ws") / 1000).cast("long") + per).alias("sec")).distinct()
-    points = (crossings.select("sec", "s_first", F.lit(0).alias("is_end"))
-              .unionByName(ends.select("sec", F.lit(None).cast("long").alias("s_first"), F.lit(1).alias("is_end"))))
-    reached = (keyed_running(points.withColumn("_neg", -F.col("sec")), [], ["_neg", "is_end"],
-                             [("s_next", "last_nonnull", F.col("s_first"))])
-               .where("is_end = 1").select("sec", "s_next"))
-    ticks = (windows.select("id", "ws", "s0", F.explode(F.sequence(
-        (F.col("ws") / 1000).cast("long") + 1, (F.col("ws") / 1000).cast("long") + per - 1))
-        .alias("sec"))
-        .join(crossings, "sec")
-        .where(F.col("s_first") > F.col("s0"))
-        .select("id", "ws", (F.col("sec") * 1000).alias("at"),
-                F.col("s_first").alias("upto"), F.lit(False).alias("final")))
-    finals = (windows.withColumn("sec", (F.col("ws") / 1000).cast("long") + per)
-              .join(reached, "sec", "left")
-              .select("id", "ws", (F.col("ws") + size_ms).alias("at"),
-                      F.col("s_next").alias("upto"), F.lit(True).alias("final")))
-    marks = ticks.unionByName(finals)
-    counted = (r.select("id", "ws", "seq").join(marks, ["id", "ws"])
-               .groupBy("id", "ws", "at", "final")
-               .agg(F.sum(F.when(F.col("upto").isNull() | (F.col("seq") < F.col("upto")), 1)
-                          .otherwise(0)).cast("long").alias("count")))
-    # A window whose rows all came after its final result emits nothing.
-    return (counted.where(~F.col("final") | (F.col("count") > 0))
-            .select("id", ms_to_ts("ws").alias("window_start"), ms_to_ts("at").alias("at"),
-                    "count", "final"))
-
-
 # --- reference SQL (DuckDB) for the tests ------------------------------------
 
 _WM = """max(timestamp) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.scalars import digits_only_to_long
 from eventide.operators.ranking import top_n
+from eventide.plans.flagship import ranking_messages
 from eventide.plans.text import SINGLE_SPACE_PATTERN, words
 
 
@@ -36,6 +37,16 @@ def inclusive_delay(delay_ms: int) -> str:
     return f"{delay_ms + 1} milliseconds"
 
 
+def closing_counts(behavior: DataFrame, delay: str) -> DataFrame:
+    """Views per item and 1 h window sliding by 5 min, once the watermark has
+    closed the window; all items of a window come in the same micro-batch."""
+    views = (behavior.withColumn("event_time", F.timestamp_seconds("ts"))
+             .withWatermark("event_time", delay)
+             .where(F.col("behavior") == F.lit("pv")))
+    return (views.groupBy(F.window("event_time", "1 hour", "5 minutes"), "item_id")
+            .agg(F.count(F.lit(1)).alias("views")))
+
+
 def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
                      delay: str = "1 hour", n: int = 3):
     """Top ``n`` viewed items per 1 h window sliding by 5 min, appended once
@@ -44,11 +55,7 @@ def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
     A window's item counts are finalised together in one micro-batch, so
     ranking that batch gives the window's final ranking.
     """
-    views = (behavior.withColumn("event_time", F.timestamp_seconds("ts"))
-             .withWatermark("event_time", delay)
-             .where(F.col("behavior") == F.lit("pv")))
-    counts = (views.groupBy(F.window("event_time", "1 hour", "5 minutes"), "item_id")
-              .agg(F.count(F.lit(1)).alias("views")))
+    counts = closing_counts(behavior, delay)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         ranked = top_n(batch.select(F.col("window.end").alias("window_end"), "item_id", "views"),
@@ -60,6 +67,20 @@ def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
             .option("checkpointLocation", checkpoint))
 
 
+def hot_items_changelog_stream(behavior: DataFrame, out_dir: str, checkpoint: str,
+                               delay: str = "1 hour", n: int = 3):
+    """The add messages of each window's ranking (:func:`ranking_messages`), as soon as the window closes."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select(F.unix_millis("window.end").alias("window_end_ms"), "item_id", "views").persist()
+        try:
+            write_batch(ranking_messages(counts, n), out_dir, batch_id)
+        finally:
+            counts.unpersist()
+
+    return (closing_counts(behavior, delay).writeStream.outputMode("append").foreachBatch(run)
+            .option("checkpointLocation", checkpoint))
+
+
 def read_batches(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(out_dir).select(*columns)
 

@@ -71,37 +71,48 @@ def order_state(df: pd.DataFrame, wait: int = 5_000) -> list[tuple]:
 
 
 def early_event_time(df: pd.DataFrame, size: int = 10_000, delay: int = 1) -> list[tuple]:
-    """Ticks when the watermark first enters a whole second inside a
-    window, finals when it reaches the window end; late rows dropped."""
-    df = df.sort_values("seq", kind="stable")
-    per_seq = df.groupby("seq")["timestamp"].max().sort_index()
-    wm_of = (per_seq.cummax().shift(1) - delay).to_dict()
+    """Counts so far of all open windows whenever the watermark gets to or past
+    a whole second, the final ones once it reaches a window's end."""
     counts: dict[tuple, int] = {}
-    final: set = set()
+    emitted: dict[tuple, int] = {}
+    out, now = [], None
+
+    def emit(window, seq, final):
+        emitted[window] = emitted.get(window, 0) + 1
+        out.append((window[0], window[1] + size, emitted[window], seq, counts[window], final))
+
+    for seq, rows in df.groupby("seq", sort=True):
+        for sensor, at in zip(rows["id"], rows["timestamp"]):
+            start = at - at % size
+            if now is None or start + size > now:
+                counts[sensor, start] = counts.get((sensor, start), 0) + 1
+        before, top = now, int(rows["timestamp"].max()) - delay
+        now = top if now is None else max(now, top)
+        if before is None or now // 1000 > before // 1000:
+            for window in list(counts):
+                final = window[1] + size <= now
+                emit(window, seq, final)
+                if final:
+                    del counts[window]
+    for window in counts:
+        emit(window, None, True)
+    return out
+
+
+def ranking_entries(df: pd.DataFrame, n: int = 3) -> list[tuple]:
+    """Items enter each window's ranking by rising id; one message per number that changes hands."""
+    views: dict[int, dict[int, int]] = {}
+    for item, ts in df.loc[df["behavior"] == "pv", ["item_id", "ts"]].itertuples(index=False):
+        for k in range(1, 13):
+            window = views.setdefault((ts // 300 + k) * 300, {})
+            window[item] = window.get(item, 0) + 1
     out = []
-    last_sec = None
-    for seq, g in df.groupby("seq", sort=True):
-        wm = wm_of[seq]
-        if wm == wm:
-            sec = int(wm // 1000)
-            if last_sec is None or sec > last_sec:
-                last_sec = sec
-                for (i, ws), n in counts.items():
-                    if (i, ws) in final:
-                        continue
-                    if ws < sec * 1000 < ws + size:
-                        out.append((i, ws, sec * 1000, n, False))
-                    elif sec * 1000 >= ws + size:
-                        out.append((i, ws, ws + size, n, True))
-                        final.add((i, ws))
-        for i, t in zip(g["id"], g["timestamp"]):
-            ws = t - t % size
-            if last_sec is not None and last_sec * 1000 >= ws + size:
-                continue
-            counts[(i, ws)] = counts.get((i, ws), 0) + 1
-    for (i, ws), n in counts.items():
-        if (i, ws) not in final:
-            out.append((i, ws, ws + size, n, True))
+    for end, window in views.items():
+        top = []
+        for item in sorted(window):
+            new = sorted([*top, (-window[item], item)])[:n]
+            out += [(end * 1000, item, k + 1, e[1], -e[0]) for k, e in enumerate(new) if top[k:k + 1] != [e]]
+            top = new
     return out
 
 

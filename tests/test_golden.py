@@ -243,8 +243,8 @@ def test_two_feed_progress(spark, tables):
                   product_browses=[("u", str(t), "browse", "b", "1", 10 + i)
                                    for i, t in enumerate([100, 101, 102, 103])])
     rows = sorted(progress.two_stream_progress(spark, base).collect(), key=lambda r: r["seq"])
-    assert rows[-1]["progress"] == 2999
-    assert rows[0]["progress"] is None
+    assert rows[-1]["progress_ms"] == 2999
+    assert rows[0]["progress_ms"] is None
 
 
 def test_co_map_and_co_flat_map(spark, tables):

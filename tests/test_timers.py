@@ -37,26 +37,57 @@ def test_order_state_matches_model(spark, data_dir, folder):
     assert Counter(got) == Counter(exp)
 
 
+def _ms(time) -> int:
+    return int(pd.Timestamp(time).value // 10**6)
+
+
+def _event_counts(df) -> Counter:
+    return Counter((r["id"], _ms(r["window_end"]), r["emission"], r["seq"], r["count"], r["final"]) for r in df.collect())
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_early_results_event_time_matches_model(spark, data_dir, folder):
-    from eventide.plans import lateness
+    from eventide.plans import early
 
     base = f"{data_dir}/{folder}"
-    df = lateness.early_results_event_time(spark, base).toPandas()
-    got = Counter(
-        (r.id, int(pd.Timestamp(r.window_start).value // 10**6),
-         int(pd.Timestamp(r.at).value // 10**6), r.count, r.final)
-        for r in df.itertuples())
     exp = models.early_event_time(pd.read_parquet(f"{base}/sensor_readings.parquet"))
-    assert got == Counter(exp)
+    assert _event_counts(early.early_results_event_time(spark, base)) == Counter(exp)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_early_results_of_crowded_windows_match_model(spark, seed):
+    """Made-up readings a few hundred milliseconds apart, some on whole seconds, some late."""
+    import random
+
+    from eventide.plans import early
+
+    rng = random.Random(seed)
+    rows, at = [], 95_000
+    for seq in range(400):
+        at += rng.choice([0, 1, 200, 999, 1000, 2500])
+        late = rng.choice([0, 0, 0, 500, 12_000])
+        rows.append((rng.choice(["a", "b", "c"]), rng.choice([at, at // 1000 * 1000, at // 10_000 * 10_000]) - late, seq))
+    readings = spark.createDataFrame(rows, "id string, timestamp long, seq long")
+    windows = early.window_counts(readings)
+    got = early.emissions(windows).unionByName(early.last_counts(early.still_open(windows)))
+    assert _event_counts(got) == Counter(models.early_event_time(readings.toPandas()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_ranking_messages_match_model(spark, data_dir, folder):
+    from eventide.plans import flagship
+
+    base = f"{data_dir}/{folder}"
+    got = Counter((_ms(r["window_end"]), *r[1:]) for r in flagship.hot_items_changelog(spark, base).collect())
+    assert got == Counter(models.ranking_entries(pd.read_parquet(f"{base}/user_behavior.parquet")))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_hot_items_changelog_matches_model(spark, data_dir, folder):
+def test_hot_items_view_changelog_matches_model(spark, data_dir, folder):
     from eventide.plans import flagship
 
     base = f"{data_dir}/{folder}"
-    df = flagship.hot_items_changelog(spark, base).toPandas()
+    df = flagship.hot_items_view_changelog(spark, base).toPandas()
     got = Counter((int(pd.Timestamp(r.window_end).value // 10**6), r.rank, r.item_id, r.views, r.seq)
                   for r in df.itertuples())
     exp = models.hot_items_changes(pd.read_parquet(f"{base}/user_behavior.parquet"))
