@@ -30,6 +30,7 @@ RECORD_NAMES = uuid.UUID("5a0d8a3e-51a5-4c0e-9d52-3a5b0d0f6f10")
 # row: every row ends with this member less its last byte, which is that byte.
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 HEADER_END = b"\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 
 def resolved(pages: DataFrame, key: str = "page_id", payload: str = "html") -> DataFrame:
@@ -52,7 +53,11 @@ def resolved(pages: DataFrame, key: str = "page_id", payload: str = "html") -> D
 
 
 def record(page: int | None, url: str | None, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record, as a gzip member."""
+    """One WARC record, as a gzip member.
+
+    Its block is an HTTP response: status line, headers and, unless the record
+    refers to another, the payload.
+    """
     def name(of: int | None) -> str:
         return f"<urn:uuid:{uuid.uuid5(RECORD_NAMES, str(of))}>"
 
@@ -64,14 +69,16 @@ def record(page: int | None, url: str | None, date: str, payload: bytes, digest:
         "WARC-Payload-Digest": f"sha256:{digest}",
         "X-Page-ID": "" if page is None else str(page),
         "X-Payload-Length": str(len(payload)),
-        "Content-Type": "text/html; charset=utf-8",
+        "Content-Type": "application/http; msgtype=response",
     }
+    block = HTTP_HEAD.format(len(payload)).encode()
     if refers_to is not None:
         headers |= {"WARC-Refers-To": name(refers_to), "WARC-Profile": PROFILE, "X-Refers-To-Page": str(refers_to)}
-        payload = b""
-    headers["Content-Length"] = str(len(payload))
+    else:
+        block += payload
+    headers["Content-Length"] = str(len(block))
     head = "\r\n".join(["WARC/1.1", *(f"{k}: {v}" for k, v in headers.items())]).encode()
-    return gzip.compress(head + HEADER_END + payload + HEADER_END, compresslevel=4, mtime=0)
+    return gzip.compress(head + HEADER_END + block + HEADER_END, compresslevel=4, mtime=0)
 
 
 def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id", url: str = "url",
@@ -126,7 +133,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for headers, body in records(content.as_py()):
+                for headers, block in records(content.as_py()):
+                    body = block.partition(HEADER_END)[2]
                     response = headers["WARC-Type"] == "response"
                     page, original = headers["X-Page-ID"], headers.get("X-Refers-To-Page")
                     rows.append({

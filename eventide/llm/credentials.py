@@ -76,18 +76,20 @@ def linked(spans: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The strong ``spans``, and the weak ones whose complementary parts are near.
 
     An interval join: texts are cut into stretches of ``scope`` characters, and
-    each weak part meets the first and last part of every role in its own and
-    the adjacent stretches, never all parts one by one.
+    each weak part meets those of every role in its own and the adjacent
+    stretches.  Matches of a kind don't overlap, so a stretch holds few.  Parts
+    that overlap are the same string twice and don't complete each other.
     """
     roles = F.create_map(*(F.lit(v) for name, kind in KINDS.items() for v in (name, kind.role)))
     needs = F.create_map(*(v for name, kind in KINDS.items() if kind.needs
                            for v in (F.lit(name), F.array(*map(F.lit, kind.needs)))))
     stretch = F.floor(F.col("start") / scope)
     parts = (spans.groupBy(*ROW, roles[F.col("kind")].alias("role"), stretch.alias("stretch"))
-             .agg(F.min("start").alias("first"), F.max("start").alias("last")))
+             .agg(F.collect_list(F.struct("start", "end")).alias("places")))
     weak = (spans.where(~F.col("kind").isin(STRONG))
             .withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))))
-    near = (F.col("first") <= F.col("start") + scope) & (F.col("last") >= F.col("start") - scope)
+    near = F.exists("places", lambda part: (F.abs(part["start"] - F.col("start")) <= scope)
+                    & ((part["end"] <= F.col("start")) | (part["start"] >= F.col("end"))))
     complete = (weak.join(parts, [*ROW, "stretch"]).where(near)
                 .groupBy(*ROW, "kind", "start", "end").agg(F.collect_set("role").alias("roles"))
                 .where(F.size(F.array_except(needs[F.col("kind")], "roles")) == 0).drop("roles"))

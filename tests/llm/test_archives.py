@@ -6,7 +6,7 @@ import gzip
 import hashlib
 from urllib.parse import urlparse
 
-from eventide.llm.archives import read_archives, records, write_archives
+from eventide.llm.archives import read_archives, record, records, write_archives
 from eventide.session import new_run_dir
 
 BODY = "<p>é shared</p>\r\n\r\nWARC/1.1\r\n" * 10
@@ -40,6 +40,19 @@ def test_files_are_plain_gzip(spark):
     assert gzip.decompress(row.content).count(b"WARC-Record-ID") == len(PAGES) == len(list(records(row.content)))
 
 
+def test_blocks_are_http_responses():
+    from email.parser import BytesParser
+
+    body = BODY.encode()
+    for original in (None, 3):
+        (headers, block), = records(record(5, "u", "2026-01-01T00:00:00Z", body, "0" * 64, original))
+        assert headers["Content-Type"] == "application/http; msgtype=response"
+        status, _, rest = block.partition(b"\r\n")
+        assert status == b"HTTP/1.1 200 OK"
+        assert BytesParser().parsebytes(rest, headersonly=True)["Content-Length"] == str(len(body))
+        assert rest.endswith(b"\r\n\r\n" + (b"" if original else body))
+
+
 def test_no_pages(spark):
     path = new_run_dir(spark, "archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path, "2026-01-01T00:00:00Z")
