@@ -134,3 +134,13 @@ def hot_items_changes(ub: pd.DataFrame, n: int = 3) -> list[tuple]:
                     out.append((we, rank, e[1], -e[0], seq))
             tops[we] = new
     return out
+
+
+def chain_starts(values, gap):
+    """The latest element of the greedy chain at or before each of the rising ``values``."""
+    start, found = None, []
+    for value in values:
+        if start is None or value > start + gap:
+            start = value
+        found.append(start)
+    return found

@@ -95,30 +95,47 @@ def test_hot_items_view_changelog_matches_model(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("batch", [1, 7, 10_000])
-def test_chains_carry_over_batches(spark, batch):
+@pytest.mark.parametrize("span_gaps", [1, 3, 100])
+def test_chains_carry_over_batches_and_spans(spark, monkeypatch, batch, span_gaps):
     """Made-up values in groups that span several Arrow batches."""
     import random
 
-    from eventide.operators.chains import with_chain_start
+    from eventide.operators import chains
 
+    monkeypatch.setattr(chains, "SPAN_GAPS", span_gaps)
     rng = random.Random(batch)
-    values = {g: sorted(rng.sample(range(3000), 300)) for g in (None, "a", "b")} | {"c": [5]}
-    exp = set()
-    for g, vs in values.items():
-        start = None
-        for v in vs:
-            if start is None or v > start + 10:
-                start = v
-            exp.add((g, v, start))
-    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v long")
+    values = {g: sorted(rng.sample(range(-500, top), 300)) for g, top in ((None, 3000), ("a", 0), ("b", 40_000))}
+    values["c"] = [5]
+    df = spark.createDataFrame([(g, v, None if v % 3 else 1 << 60) for g, vs in values.items() for v in vs],
+                               "g string, v long, n long")
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     try:
-        assert {tuple(r) for r in with_chain_start(df, ["g"], "v", 10).collect()} == exp
+        for gap in (0, 10):
+            exp = {(g, v, None if v % 3 else 1 << 60, start) for g, vs in values.items()
+                   for v, start in zip(vs, models.chain_starts(vs, gap))}
+            assert {tuple(r) for r in chains.with_chain_start(df, ["g"], "v", gap).collect()} == exp
+        assert chains.with_chain_start(df.limit(0), ["g"], "v", 10).count() == 0
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_one_hot_group_is_spread_over_tasks(spark):
+    from eventide.operators import chains
+
+    df = spark.range(0, 400_000, 7).selectExpr("'hot' as g", "id as v")
+    merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = chains.with_chain_start(df, ["g"], "v", 100).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merging)
+    shares = found.groupby("task").size() / len(found)
+    assert len(shares) > 2 and shares.max() < 0.6
+    found = found.sort_values("v")
+    assert found["chain_start"].tolist() == models.chain_starts(found["v"].tolist(), 100)
+
+
 def test_order_state_long_chains(spark, tmp_path):
     """Made-up orders with long create/pay chains, late rows and copies."""
     import random
