@@ -78,33 +78,6 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     return ordered.mapInPandas(run, schema)
 
 
-class AnchoredCount(KeyMachine):
-    """The first row opens a period ending at its clock + ``length``; every
-    row counts in the open period; a period closes before the first row
-    whose clock exceeds its end (or at the end of input)."""
-
-    def __init__(self, key: tuple, length_ms: int):
-        self.key, self.length = key[0], length_ms
-        self.end = None
-        self.count = 0
-
-    def row(self, r):
-        out = []
-        c = r["clock"]
-        if self.end is not None and c > self.end:
-            out.append({"id": self.key, "end_ms": self.end, "count": self.count})
-            self.end = None
-        if self.end is None:
-            self.end, self.count = c + self.length, 0
-        self.count += 1
-        return out
-
-    def finish(self):
-        if self.end is None:
-            return []
-        return [{"id": self.key, "end_ms": self.end, "count": self.count}]
-
-
 class RisingAlert(KeyMachine):
     """A rise with no timer set starts one at clock + ``duration``; a fall,
     or a previous value of 0.0, cancels it; an equal value changes nothing.

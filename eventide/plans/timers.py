@@ -23,18 +23,22 @@ RISE_MS = 1_000
 PAY_WAIT_MS = 5_000
 
 
-def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
-    """Rows per sensor and period, from the number of rows at each clock value.
+def anchored_periods(rows: DataFrame, period_ms: int) -> DataFrame:
+    """``(id, start_ms, count)`` per period, from ``n`` rows at each ``clock`` value of a sensor.
 
     Period starts are the greedy chain over a sensor's distinct clock values
-    (see :mod:`eventide.operators.chains`), so a hot sensor's rows are counted
-    in parallel before its values are read in order.
+    (see :mod:`eventide.operators.chains`).
     """
+    per_value = rows.groupBy("id", "clock").agg(F.sum("n").alias("n"))
+    return (with_chain_start(per_value, ["id"], "clock", period_ms, "start_ms")
+            .groupBy("id", "start_ms").agg(F.sum("n").alias("count")))
+
+
+def anchored_counts(readings: DataFrame, period_ms: int = PERIOD_MS) -> DataFrame:
+    """Rows per sensor and period, each period opened by the first row after the last one closed."""
     clocked = with_arrival_clock(readings.select("id", "timestamp", "seq"), "timestamp")
-    per_value = clocked.groupBy("id", "clock").agg(F.count(F.lit(1)).alias("n"))
-    return (with_chain_start(per_value, ["id"], "clock", period_ms)
-            .groupBy("id", "chain_start").agg(F.sum("n").alias("count"))
-            .select("id", (F.col("chain_start") + period_ms).alias("end_ms"), "count"))
+    return (anchored_periods(clocked.withColumn("n", F.lit(1)), period_ms)
+            .select("id", (F.col("start_ms") + period_ms).alias("end_ms"), "count"))
 
 
 def anchored_window_count(spark: SparkSession, base_dir: str, period_ms: int = PERIOD_MS) -> DataFrame:

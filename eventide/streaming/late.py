@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import with_watermark_column
 from eventide.streaming.jobs import write_batch
-from eventide.streaming.resumable import snapshot_path
+from eventide.streaming.snapshots import snapshot_path
 
 
 def late_rows_stream(readings: DataFrame, on_time_dir: str, late_dir: str, state_dir: str, checkpoint: str,

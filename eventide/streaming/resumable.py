@@ -1,20 +1,14 @@
-"""Checkpointed anchored-period counts on a stream.
+"""Restartable counts of anchored periods on a stream.
 
 A period's end depends on the arrival clock -- the largest time seen up to
 each row, across all sensors -- which a keyed stateful operator cannot see.
-The job therefore runs each micro-batch as a bounded computation:
+So each micro-batch is a bounded computation: it adds the periods that the
+batch before left open to its own rows, and counts periods as the batch job
+does.  What the clock has passed is written out; only periods that can still
+grow are stored, so an idle sensor leaves no state.
 
-1. read the snapshot written by the previous batch: open periods per
-   sensor and the clock reached so far;
-2. compute every row's clock (snapshot clock, then a prefix maximum over
-   the batch in arrival order);
-3. run the per-sensor period machine, seeded with the open periods;
-4. append the periods that closed, and write the new snapshot, both under
-   the batch id.
-
-Snapshots are versioned by batch id, so a batch replayed after a failure
-or restart recomputes exactly the same output from the same snapshot: no
-period is lost or emitted twice.
+A batch that runs again after a failure starts from the same stored periods and
+replaces its own output: no period is lost or written twice.
 """
 
 from __future__ import annotations
@@ -23,108 +17,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import with_arrival_clock
-from eventide.operators.statemachines import AnchoredCount, ordered_scan
-
-SNAPSHOT_SCHEMA = "kind string, id string, end_ms long, count long, clock long"
-
-
-class SeededAnchoredCount(AnchoredCount):
-    """:class:`AnchoredCount` that starts from a carried open period and
-    reports the period still open at the end of the batch."""
-
-    def row(self, r):
-        if r["kind"] == "carry":
-            self.end, self.count = r["end_ms"], r["count"]
-            return []
-        return [dict(o, open=False) for o in super().row(r)]
-
-    def finish(self):
-        if self.end is None:
-            return []
-        return [{"id": self.key, "end_ms": self.end, "count": self.count, "open": True}]
+from eventide.plans.timers import PERIOD_MS, anchored_periods
+from eventide.streaming.jobs import write_batch
+from eventide.streaming.snapshots import Snapshots
 
+# Open periods by sensor and start, and one row with the clock reached so far.
+STATE = "id string, start_ms long, count long, reached long"
 
-def snapshot_path(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/snapshot-{batch_id:012d}"
 
-
-def _previous(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
-        return None
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(state_dir, batch_id - 1))
-
-
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str,
-                  period_ms: int) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, states: Snapshots, period_ms: int) -> None:
     spark = batch.sparkSession
-    prev = _previous(spark, state_dir, batch_id)
-    rows = batch.select("id", "timestamp", "seq")
-    if prev is not None:
-        clock0 = prev.where("kind = 'clock'").agg(F.max("clock")).first()[0]
-        carry = prev.where("kind = 'open'").select(
-            "id", F.lit(None).cast("long").alias("clock"), F.lit(-1).cast("long").alias("seq"),
-            F.lit("carry").alias("kind"), "end_ms", "count")
-    else:
-        clock0, carry = None, None
-    clocked = (with_arrival_clock(rows, "timestamp")
-               .select("id", F.greatest("clock", F.lit(clock0).cast("long")).alias("clock"), "seq",
-                       F.lit("row").alias("kind"), F.lit(None).cast("long").alias("end_ms"),
-                       F.lit(None).cast("long").alias("count")))
-    events = clocked if carry is None else clocked.unionByName(carry)
-    scanned = ordered_scan(events, ["id"], ["seq"], lambda k: SeededAnchoredCount(k, period_ms),
-                           "id string, end_ms long, count long, open boolean",
-                           columns=["clock", "kind", "end_ms", "count"]).persist()
+    before = states.read(spark, batch_id - 1)
+    reached = F.lit(before.agg(F.max("reached")).first()[0]).cast("long")
+    clock = batch.agg(F.greatest(F.max("timestamp"), reached)).first()[0]
+    rows = with_arrival_clock(batch.select("id", "timestamp", "seq"), "timestamp").select(
+        "id", F.greatest("clock", reached).alias("clock"), F.lit(1).cast("long").alias("n"))
+    opened = before.where("reached is null").select("id", F.col("start_ms").alias("clock"), F.col("count").alias("n"))
+    periods = anchored_periods(rows.unionByName(opened), period_ms).persist()
     try:
-        (scanned.where(~F.col("open")).drop("open")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(out_dir))
-        new_clock = clocked.agg(F.greatest(F.max("clock"), F.lit(clock0).cast("long"))
-                                .alias("clock"))
-        snapshot = (scanned.where("open").select(
-            F.lit("open").alias("kind"), "id", "end_ms", "count",
-            F.lit(None).cast("long").alias("clock"))
-            .unionByName(new_clock.select(
-                F.lit("clock").alias("kind"), F.lit(None).cast("string").alias("id"),
-                F.lit(None).cast("long").alias("end_ms"), F.lit(None).cast("long").alias("count"),
-                "clock")))
-        snapshot.write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id))
+        end = F.col("start_ms") + period_ms
+        write_batch(periods.where(end < clock).select("id", end.alias("end_ms"), "count"), out_dir, batch_id)
+        states.write(periods.where(end >= clock).withColumn("reached", F.lit(None).cast("long")).unionByName(
+            spark.createDataFrame([(clock,)], "reached long"), allowMissingColumns=True), batch_id)
     finally:
-        scanned.unpersist()
+        periods.unpersist()
 
 
 def anchored_count_stream(readings: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                          period_ms: int = 10_000, trigger_interval: str = "1 second"):
+                          period_ms: int = PERIOD_MS, trigger_interval: str = "1 second"):
     """Writer for the stream; started with the default trigger it runs a
-    micro-batch (and so a snapshot) every ``trigger_interval``."""
+    micro-batch every ``trigger_interval``."""
+    states = Snapshots(state_dir, STATE)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, out_dir, state_dir, period_ms)
+        process_batch(batch, batch_id, out_dir, states, period_ms)
     return (readings.writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=trigger_interval))
 
 
 def closed_periods(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select("id", "end_ms", "count")
-
-
-def latest_snapshot_id(spark: SparkSession, state_dir: str) -> int | None:
-    """Batch id of the newest snapshot, listed through the Hadoop file
-    system of ``state_dir`` (works on any cluster storage)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = [int(st.getPath().getName().split("-")[1]) for st in fs.listStatus(path)
-           if st.getPath().getName().startswith("snapshot-")]
-    return max(ids) if ids else None
+    return (spark.read.schema("id string, end_ms long, count long, batch_id long").parquet(out_dir)
+            .drop("batch_id"))
 
 
-def flush_at_end(spark: SparkSession, state_dir: str) -> DataFrame:
+def flush_at_end(spark: SparkSession, state_dir: str, period_ms: int = PERIOD_MS) -> DataFrame:
     """Periods still open when the stream ends, closed by the end of input."""
-    last = latest_snapshot_id(spark, state_dir)
-    if last is None:
-        return spark.createDataFrame([], "id string, end_ms long, count long")
-    snap = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_path(state_dir, last))
-    return snap.where("kind = 'open'").select("id", "end_ms", "count")
+    return Snapshots(state_dir, STATE).latest(spark).where("reached is null").select(
+        "id", (F.col("start_ms") + period_ms).alias("end_ms"), "count")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.operators.arrival import with_arrival_clock
 from eventide.operators.statemachines import KeyMachine, OrderTimeout, RisingAlert, ordered_scan
 from eventide.streaming.jobs import write_batch
-from eventide.streaming.resumable import latest_snapshot_id, snapshot_path
+from eventide.streaming.snapshots import Snapshots
 
 PAY_WAIT_MS = 5_000
 RISE_MS = 1_000
@@ -57,11 +57,11 @@ def timer_stream(events: DataFrame, key: str, time_ms: str, columns: list[str],
     below ``out_dir``.
     """
     names = [field.split()[0] for field in schema.split(", ")]
-    kinds = dict(events.dtypes)
+    states = Snapshots(state_dir, state_schema(key, dict(events.dtypes)[key]))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = stored_state(spark, state_dir, batch_id - 1, key, kinds[key])
+        before = states.read(spark, batch_id - 1)
         reached = before.agg(F.max("clock")).first()[0]
         clocked = with_arrival_clock(batch, time_ms).select(
             key, "seq", *columns, F.greatest("clock", F.lit(reached).cast("long")).alias("clock"),
@@ -78,28 +78,24 @@ def timer_stream(events: DataFrame, key: str, time_ms: str, columns: list[str],
             for value in [None] if split_by is None else [r[0] for r in results.select(split_by).distinct().collect()]:
                 part = results if value is None else results.where(F.col(split_by) == value)
                 write_batch(part, out_dir if value is None else f"{out_dir}/{value}", batch_id)
-            (found.where("open").select(key, "timer", "held", F.lit(None).cast("long").alias("clock"))
-             .unionByName(spark.createDataFrame([(clock,)], "clock long"), allowMissingColumns=True)
-             .write.mode("overwrite").parquet(snapshot_path(state_dir, batch_id)))
+            states.write(found.where("open").select(key, "timer", "held", F.lit(None).cast("long").alias("clock"))
+                         .unionByName(spark.createDataFrame([(clock,)], "clock long"), allowMissingColumns=True),
+                         batch_id)
         finally:
             found.unpersist()
 
     return events.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 
 
-def stored_state(spark: SparkSession, state_dir: str, batch_id: int, key: str, kind: str) -> DataFrame:
-    """State rows of a batch (none before the first): one per key, and the clock."""
-    schema = f"{key} {kind}, timer long, held string, clock long"
-    if batch_id < 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(state_dir, batch_id))
+def state_schema(key: str, kind: str) -> str:
+    """Stored rows: one per key, and one that holds the clock."""
+    return f"{key} {kind}, timer long, held string, clock long"
 
 
 def remaining(spark: SparkSession, state_dir: str, key: str, kind: str,
               machine: Callable[[tuple], KeyMachine], schema: str) -> DataFrame:
     """What the timers still open at the end of the feed report."""
-    last = latest_snapshot_id(spark, state_dir)
-    rows = (stored_state(spark, state_dir, -1 if last is None else last, key, kind).where("timer is not null")
+    rows = (Snapshots(state_dir, state_schema(key, kind)).latest(spark).where("timer is not null")
             .select(key, F.lit(-1).cast("long").alias("seq"), F.lit(True).alias("carried"), "timer", "held"))
     names = [field.split()[0] for field in schema.split(", ")]
     return (ordered_scan(rows, [key], ["seq"], lambda k: LiveKey(machine(k), names, 1 << 62),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from eventide.plans import flagship, lateness, running
 from eventide.plans import patterns as event_patterns
+from eventide.plans import timers as timer_plans
 from eventide.sources.tables import SCHEMAS, read_stream_table
-from eventide.streaming import corrections, gate, jobs, patterns, totals
+from eventide.streaming import corrections, gate, jobs, patterns, resumable, totals
 
 FAR_MS = 4 * 10**12
 
@@ -227,6 +228,32 @@ def test_live_corrections_do_not_depend_on_the_batches(spark, tmp_path, cuts):
     assert {r[-1] for r in expected} == {True, False}
 
 
+@pytest.mark.parametrize("cuts", [[0, 300], [0, 1, 150, 151, 300]])
+def test_live_periods_do_not_depend_on_the_batches(spark, tmp_path, cuts):
+    rng = random.Random(5)
+    rows = [("idle", 50_000, None, -1)] + [
+        (f"s{rng.choice([0, 0, 0, 1, 2])}", 50_000 + 700 * seq - rng.choice([0, 0, 20_000]), None, seq)
+        for seq in range(299)]
+    src, out, state, ck = (str(tmp_path / n) for n in ("src", "out", "state", "ck"))
+    for start, end in zip(cuts, cuts[1:]):
+        _land(spark, src, "sensor_readings", [rows[start:end]])
+        # A new job each time, as after a restart.
+        _drain(resumable.anchored_count_stream(read_stream_table(spark, src, "sensor_readings"), out, state, ck))
+    left = resumable.flush_at_end(spark, state)
+    expected = timer_plans.anchored_counts(spark.createDataFrame(rows, SCHEMAS["sensor_readings"])).collect()
+    found = resumable.closed_periods(spark, out).unionByName(left).collect()
+    assert Counter(map(tuple, found)) == Counter(map(tuple, expected))
+    assert "idle" not in {r["id"] for r in left.collect()}
+
+
+def test_old_state_is_removed_while_a_job_runs(spark, tmp_path):
+    rows = [("s", 1000 * k, None, k) for k in range(5)]
+    src, out, state, ck = (str(tmp_path / n) for n in ("src", "out", "state", "ck"))
+    _land(spark, src, "sensor_readings", [[r] for r in rows])
+    _drain(resumable.anchored_count_stream(read_stream_table(spark, src, "sensor_readings"), out, state, ck))
+    assert len(list((tmp_path / "state").iterdir())) == 2
+
+
 def test_gate_on_two_live_feeds(spark, tmp_path):
     rng = random.Random(3)
     # Spark's first watermark is 0, so times start later.
