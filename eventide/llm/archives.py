@@ -22,7 +22,8 @@ from eventide.session import new_run_dir
 
 # Smaller payloads are stored again: a reference would save nothing.
 MIN_SHARED_BYTES = 100
-RECORDS_PER_FILE = 5000
+# Archives are read whole, so they stay far below the size that one row can hold.
+FILE_BYTES = 32 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Names the records of a page, so that a rewritten archive has the same ones.
 RECORD_NAMES = uuid.UUID("5a0d8a3e-51a5-4c0e-9d52-3a5b0d0f6f10")
@@ -36,8 +37,9 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConten
 def resolved(pages: DataFrame, key: str = "page_id", payload: str = "html") -> DataFrame:
     """``pages`` with ``__digest`` and ``__refers_to``, the id of the page that holds the payload.
 
-    Only digests and ids are shuffled to find the originals.  ``__refers_to``
-    is null for a page that is its own original, for payloads under 100 bytes,
+    The originals are found among digests and ids alone; pages then meet them by
+    digest, and move only if the shared digests are too many to be sent to all
+    tasks.  ``__refers_to`` is null for a page that is its own original, for payloads under 100 bytes,
     and for a page without an id.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
@@ -82,26 +84,36 @@ def record(page: int | None, url: str | None, date: str, payload: bytes, digest:
 
 
 def write_archives(pages: DataFrame, path: str, date: str, key: str = "page_id", url: str = "url",
-                   payload: str = "html") -> None:
+                   payload: str = "html", file_bytes: int = FILE_BYTES) -> None:
     """Write ``pages`` as deduplicated archives below ``path``, a new folder.
 
-    ``date`` is the capture time in ISO form.  A null payload is empty.
+    ``date`` is the capture time in ISO form.  A null payload is empty, rows that
+    repeat are all written, and columns other than those named are left out.  A
+    file holds up to ``file_bytes``, or one record that is larger.
     """
     source = resolved(pages, key, payload).select(
         F.col(key).cast("long"), F.col(url), F.coalesce(F.col(payload), F.lit("")).cast("binary"),
         "__digest", F.col("__refers_to").cast("long"))
 
+    def archive(members: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"".join([*members, EMPTY_MEMBER[:-1]])], pa.binary())], ["archive"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                rows = zip(*(c.to_pylist() for c in batch.slice(at, 256).columns))
-                yield pa.RecordBatch.from_arrays([pa.array(
-                    [record(page, link, date, body, digest, original) + EMPTY_MEMBER[:-1]
-                     for page, link, body, digest, original in rows], pa.binary())], ["record"])
-
-    (source.mapInArrow(run, "record binary").select(F.col("record").cast("string").alias("value"))
-     .write.option("lineSep", EMPTY_MEMBER[-1:].decode()).option("maxRecordsPerFile", RECORDS_PER_FILE)
-     .text(path))
+                for page, link, body, digest, original in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
+                    member = record(page, link, date, body, digest, original)
+                    if held and size + len(member) > file_bytes:
+                        yield archive(held)
+                        held, size = [], 0
+                    held.append(member)
+                    size += len(member)
+        if held:
+            yield archive(held)
+
+    (source.mapInArrow(run, "archive binary").select(F.col("archive").cast("string").alias("value"))
+     .write.option("lineSep", EMPTY_MEMBER[-1:].decode()).option("maxRecordsPerFile", 1).text(path))
 
 
 def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

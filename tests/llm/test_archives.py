@@ -40,6 +40,21 @@ def test_files_are_plain_gzip(spark):
     assert gzip.decompress(row.content).count(b"WARC-Record-ID") == len(PAGES) == len(list(records(row.content)))
 
 
+def test_archives_are_cut_by_size(spark):
+    import random
+
+    rng = random.Random(1)
+    # Texts that don't compress well, one of them larger than a file.
+    pages = [(k, "u", "%x" % rng.getrandbits(4 * size)) for k, size in enumerate([3000] * 40 + [90_000] + [200] * 100)]
+    path = new_run_dir(spark, "archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path,
+                   "2026-01-01T00:00:00Z", file_bytes=20_000)
+    files = [r.content for r in spark.read.format("binaryFile").load(path).collect()]
+    assert len(files) > 5
+    assert all(len(data) <= 20_100 or len(list(records(data))) == 1 for data in files)
+    assert {r.page_id: r.payload.decode() for r in read_archives(spark, path).collect()} == {k: t for k, _, t in pages}
+
+
 def test_blocks_are_http_responses():
     from email.parser import BytesParser
 
