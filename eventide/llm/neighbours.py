@@ -56,21 +56,30 @@ def nearest_axes(vectors: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """``(id, vector)`` of the rows that can be compared.
+def comparable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
+    """``(id, vector)`` of the rows that can be compared with others.
 
-    Null and zero vectors, vectors with a null or non-finite component, rows
-    without a key and vectors of another length than most take no part.
+    Null and zero vectors, vectors with a null or non-finite component and rows
+    without a key take no part.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).dropDuplicates(["id"])
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (lengths["n"] if lengths else 0))
+    return vectors.where(F.col(key).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+
+
+def common_length(rows: DataFrame) -> int:
+    """The length that most vectors have; the smaller of equally common ones, and 0 without vectors."""
+    found = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return found["n"] if found else 0
+
+
+def one_per_id(rows: DataFrame, length: int) -> DataFrame:
+    """The vectors of a ``length``; of several with the same id, the smallest."""
+    return rows.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def hashed(rows: DataFrame, probes: int) -> DataFrame:
-    """``rows`` of :func:`usable` with the ``buckets`` they lie in or look at."""
+    """``rows`` of :func:`one_per_id` with the ``buckets`` they lie in or look at."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
@@ -94,13 +103,16 @@ def nearest(queries: DataFrame, vectors: DataFrame, key: str = "vec_id", vector:
     """``(query_id, rank, vec_id, score)``: up to ``count`` nearest ``vectors`` of each query.
 
     Nearest first by inner product in double precision, ties to the smaller id;
-    a query never finds its own id.  Rows that repeat an id count once.  A query
-    gets fewer than ``count`` rows only if there are no more vectors.  The
+    a query never finds its own id.  Of rows that repeat an id, the one with the
+    smallest vector counts, and only vectors as long as most of ``vectors`` take
+    part.  A query gets fewer than ``count`` rows only if there are no more vectors.  The
     hashes follow directions, so vectors should be of similar length.  Buckets
     of any size are compared whole: large ones are split into blocks.
     """
-    index = saved(hashed(usable(vectors, key, vector), 1), "vectors")
-    asked = saved(hashed(usable(queries, key, vector), PROBES), "queries")
+    candidates = comparable(vectors, key, vector)
+    length = common_length(candidates)
+    index = saved(hashed(one_per_id(candidates, length), 1), "vectors")
+    asked = saved(hashed(one_per_id(comparable(queries, key, vector), length), PROBES), "queries")
     met = saved(ranked(index.withColumn("bucket", F.explode("buckets")),
                        asked.withColumn("bucket", F.explode("buckets")), count), "neighbours")
     full = met.where(F.col("rank") == count).select(F.col("query_id").alias("id"))

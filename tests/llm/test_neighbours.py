@@ -77,3 +77,15 @@ def test_odd_vectors_take_no_part(spark):
     assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}
     empty = frame(spark, [])
     assert nearest(empty, empty).count() == 0
+
+
+def test_queries_follow_the_length_of_the_vectors(spark):
+    vectors = frame(spark, [(k, [1.0, k / 10]) for k in range(1, 6)])
+    queries = frame(spark, [(7, [1.0, 0.0, 0.0]), (8, [1.0, 0.0, 0.5]), (9, [1.0, 0.0])])
+    assert {r.query_id for r in nearest(queries, vectors).collect()} == {9}
+
+
+def test_the_smallest_vector_of_an_id_counts(spark):
+    vectors = frame(spark, [(1, [1.0, 0.0]), (2, [0.9, 0.0]), (2, [0.3, 0.5]), (2, [0.3, 0.6])]).repartition(3)
+    found = nearest(vectors, vectors).where("query_id = 1").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(2, pytest.approx(0.3))]
