@@ -1,9 +1,9 @@
 """Hard negatives: for each anchor and positive, the nearest rows of other labels just below the positive.
 
-All rows lie in the leaves of a multiway hyperplane tree.  A search first looks
-into the anchor's own leaf, which narrows its windows of scores, and then
-compares every row of the leaves that the windows still reach, so results are
-exact whatever the tree looks like.
+All rows lie in the leaves of a multiway hyperplane tree, and neighbouring
+leaves form blocks.  A search first looks into the anchor's own block, which
+narrows its windows of scores, and then compares every row of the blocks that
+the windows still reach, so results are exact whatever the tree looks like.
 """
 
 from __future__ import annotations
@@ -24,16 +24,22 @@ NEGATIVES = 5
 LEAST_PERCENT = 80
 # Vectors are compared in whole steps of 1/256, so that scores are exact.
 STEPS = 256
-# The tree is fitted on so many rows at most, aims at leaves of LEAF_ROWS and has about MAX_LEAVES at most.
+# The tree is fitted on so many rows at most, aims at one leaf per block, of LEAF_ROWS at least, and has about
+# MAX_LEAVES at most.
 SAMPLE_ROWS = 16_384
 LEAF_ROWS = 512
 MAX_LEAVES = 2048
-# Larger leaves are compared in parts of so many rows, with so many anchors at a time.
-PART_ROWS = 1024
-BATCH_ANCHORS = 16_384
+# Rows are compared in blocks: about BLOCKS of them, and more once each would hold over PART_ROWS rows.
+# Every block meets at most about BATCH_ANCHORS anchors at a time.
+BLOCKS = 128
+PART_ROWS = 65_536
+BATCH_ANCHORS = 65_536
+# Copies of anchors that leave a task in one batch, and scores that are held at once.
+COPIES = 8192
+SCORES = 1 << 22
 LOWEST, HIGHEST = -(1 << 62), 1 << 62
 
-ANCHOR = "id bigint, label bigint, vector array<bigint>, leaf int, windows array<struct<low: bigint, high: bigint>>"
+WINDOWS = "windows array<struct<low: bigint, high: bigint>>"
 
 
 def usable(rows: DataFrame, key: str, vector: str, label: Column) -> DataFrame:
@@ -50,8 +56,16 @@ def usable(rows: DataFrame, key: str, vector: str, label: Column) -> DataFrame:
             .where("id is not null and label is not null and vector is not null and size(vector) > 0")
             .groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*"))
     rows = saved(kept, "vectors")
-    usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (usual["n"] if usual else 0))
+    usual = (rows.groupBy(F.size("vector").alias("n"))
+             .agg(F.count("*").alias("rows"), F.min(F.array_min("vector")).alias("least"),
+                  F.max(F.array_max("vector")).alias("most"))
+             .orderBy(F.desc("rows"), "n").first())
+    if usual is None:
+        return rows
+    # The smallest type that holds every component: vectors are most of what is moved.
+    kind = next(name for name, bits in (("smallint", 15), ("int", 31), ("bigint", 63))
+                if -(1 << bits) <= usual["least"] and usual["most"] < 1 << bits)
+    return rows.where(F.size("vector") == usual["n"]).withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -62,17 +76,39 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact inner products of whole vectors; those beyond ``HIGHEST`` are held there."""
-    bound = float(np.abs(left.astype(float)).max(initial=0)) * float(np.abs(right.astype(float)).max(initial=0)) * left.shape[1]
-    if bound < 1 << 53:
-        return (left.astype(float) @ right.astype(float).T).astype(np.int64)
+    bound = largest(left) * largest(right) * left.shape[1]
+    for kind, exact in ((np.float32, 1 << 24), (np.float64, 1 << 53)):
+        if bound < exact:
+            return left.astype(kind, copy=False) @ right.astype(kind, copy=False).T
     return np.clip(left.astype(object) @ right.astype(object).T, LOWEST, HIGHEST).astype(np.int64)
 
 
-def indexed(rows: DataFrame) -> tuple[DataFrame, HyperplaneTree, dict[int, int]]:
-    """``rows`` with their ``leaf`` and ``part``, the tree with its ranges, and the number of parts per leaf."""
+def largest(vectors: np.ndarray) -> float:
+    """The largest absolute component."""
+    return max(-float(vectors.min(initial=0)), float(vectors.max(initial=0)))
+
+
+def blocks_of(sizes: dict[int, int], rows: int) -> dict[int, tuple[int, int]]:
+    """``(block, parts)`` of each leaf, given the number of rows per leaf.
+
+    Neighbouring leaves share a block while it holds at most ``rows`` rows; a
+    larger leaf has a block of its own, cut into parts.
+    """
+    found, block, held = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if held and held + size > rows:
+            block, held = block + 1, 0
+        held += size
+        found[leaf] = block, -(-size // rows)
+    return found
+
+
+def indexed(rows: DataFrame) -> tuple[DataFrame, HyperplaneTree, dict[int, tuple[int, int]]]:
+    """``rows`` with their ``leaf``, ``block`` and ``part``, the tree with its ranges, and :func:`blocks_of`."""
     total = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    leaves = min(MAX_LEAVES, max(1, total // LEAF_ROWS))
+    size = min(PART_ROWS, max(LEAF_ROWS, total // BLOCKS))
+    leaves = min(MAX_LEAVES, max(1, total // size))
     points = matrix(sample["vector"]).astype(float) if total else np.empty((0, 1))
     tree = HyperplaneTree(points, max(1, len(points) // leaves))
 
@@ -86,7 +122,7 @@ def indexed(rows: DataFrame) -> tuple[DataFrame, HyperplaneTree, dict[int, int]]
             if batch.num_rows and (found := tree.ranges(matrix(batch["vector"]).astype(float))):
                 yield pa.RecordBatch.from_pylist(found)
 
-    fields = "id bigint, label bigint, vector array<bigint>, leaf int"
+    fields = f"id bigint, label bigint, vector {dict(rows.dtypes)['vector']}, leaf int"
     placed = saved(rows.mapInArrow(place, fields), "leaves")
     # One line per node, split point and subtree, whatever the number of rows.
     tree.learn([line.asDict() for line in placed.mapInArrow(
@@ -94,26 +130,37 @@ def indexed(rows: DataFrame) -> tuple[DataFrame, HyperplaneTree, dict[int, int]]
         .groupBy("node", "point", "below").agg(*(getattr(F, how)(name).alias(name) for how, name in (
             ("min", "near"), ("max", "far"), ("min", "short"), ("max", "long")))).collect()])
     # One line per leaf.
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    return (placed.join(F.broadcast(parts), "leaf")
-            .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts"),
-            tree, dict(parts.collect()))
+    sizes = {line["leaf"]: line["count"] for line in placed.groupBy("leaf").count().collect()}
+    blocks = blocks_of(sizes, size)
+    lines = rows.sparkSession.createDataFrame([(leaf, *place) for leaf, place in blocks.items()],
+                                              "leaf int, block int, parts int")
+    return (placed.join(F.broadcast(lines), "leaf")
+            .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts"), tree, blocks)
+
+
+def copied(anchors: pa.RecordBatch, number: np.ndarray, block: np.ndarray, part: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Row ``number`` of ``anchors`` for each ``block`` and ``part``, at most ``COPIES`` rows at a time."""
+    for at in range(0, len(number), COPIES):
+        some = slice(at, at + COPIES)
+        yield (anchors.take(pa.array(number[some])).append_column("block", pa.array(block[some].astype(np.int32)))
+               .append_column("part", pa.array(part[some].astype(np.int32))))
 
 
 class Search:
     """Searches for the best rows of given windows over all rows of an index."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows, self.tree, self.parts = indexed(rows)
+        self.rows, self.tree, self.blocks = indexed(rows)
 
     def best(self, anchors: DataFrame, same_label: bool, count: int) -> DataFrame:
         """``(id, window, rank, found, score)``: the ``count`` best other rows in each window of ``anchors``.
 
-        ``anchors`` has the columns ``ANCHOR``.  Higher scores come first, ties by smaller id.
+        ``anchors`` are rows of the index with ``WINDOWS``.  Higher scores come first, ties by smaller id.
         """
         batches = -(-anchors.count() // BATCH_ANCHORS) or 1
-        own = saved(self._compared(anchors, True, same_label, count, batches), "own_leaf")
-        # Where the own leaf has enough, the rest must be at least as good.
+        most = anchors.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+        own = saved(self._compared(anchors, True, same_label, count, -(-most // BATCH_ANCHORS) or 1), "own_block")
+        # Where the own block has enough, the rest must be at least as good.
         least = (own.groupBy("id", "window").agg(F.sort_array(F.collect_list("score"), False).alias("scores"))
                  .where(F.size("scores") >= count)
                  .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct(
@@ -125,35 +172,43 @@ class Search:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     def _compared(self, anchors: DataFrame, own: bool, same_label: bool, count: int, batches: int) -> DataFrame:
-        """The best rows of each anchor's own leaf, or of every other leaf that its windows reach."""
-        tree, parts = self.tree, self.parts
+        """The best rows of each anchor's own block, or of every other block that its windows reach."""
+        tree = self.tree
+        # Leaves without rows lead nowhere.
+        block_of = np.full(tree.leaves, -1)
+        parts_of = np.zeros(max((block for block, _ in self.blocks.values()), default=0) + 1, dtype=np.int64)
+        for leaf, (block, parts) in self.blocks.items():
+            block_of[leaf] = block
+            parts_of[block] = max(parts_of[block], parts)
 
         def route(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rows:
                 for at in range(0, batch.num_rows, 256):
                     some = batch.slice(at, 256)
-                    home = some["leaf"].to_numpy()
+                    home = block_of[some["leaf"].to_numpy()]
                     if own:
-                        number, leaf = np.arange(len(home)), home
+                        number, block = np.arange(len(home)), home
                     else:
                         number, leaf = tree.reached(matrix(some["vector"]).astype(float), *windows_of(some["windows"]))
-                        other = leaf != home[number]
-                        number, leaf = number[other], leaf[other]
-                    copies = np.array([parts.get(k, 0) for k in leaf.tolist()], dtype=np.int64)
+                        reached = np.zeros((len(home), len(parts_of)), dtype=bool)
+                        full = block_of[leaf] >= 0
+                        reached[number[full], block_of[leaf[full]]] = True
+                        reached[np.arange(len(home)), home] = False
+                        number, block = np.nonzero(reached)
+                    copies = parts_of[block]
                     last = np.cumsum(copies)
-                    yield (some.take(pa.array(np.repeat(number, copies))).drop_columns("leaf")
-                           .append_column("leaf", pa.array(np.repeat(leaf, copies).astype(np.int32)))
-                           .append_column("part", pa.array((np.arange(copies.sum()) - np.repeat(last - copies, copies))
-                                                           .astype(np.int32))))
+                    yield from copied(some.drop_columns("leaf"), np.repeat(number, copies), np.repeat(block, copies),
+                                      np.arange(copies.sum()) - np.repeat(last - copies, copies))
 
         def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
             return best_in_windows(rows, asked, same_label, count)
 
-        block = ["leaf", "part", "batch"]
+        block = ["block", "part", "batch"]
+        vector = f"vector {dict(anchors.dtypes)['vector']}"
         asked = (anchors.select("id", "label", "vector", "leaf", "windows").mapInArrow(
-            route, ANCHOR.replace("leaf int, ", "") + ", leaf int, part int")
+            route, f"id bigint, label bigint, {vector}, {WINDOWS}, block int, part int")
             .withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches)).cast("int")))
-        rows = self.rows.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        rows = self.rows.drop("leaf").withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
         return (rows.groupBy(*block).cogroup(asked.groupBy(*block))
                 .applyInArrow(compare, "id bigint, window int, found bigint, score bigint"))
 
@@ -175,20 +230,26 @@ def best_in_windows(rows: pa.Table, asked: pa.Table, same_label: bool, count: in
     if len(rows) and len(asked):
         rows = rows.sort_by("id")
         ids, labels, vectors = rows["id"].to_numpy(), rows["label"].to_numpy(), matrix(rows["vector"])
-        for at in range(0, len(asked), 256):
-            some = asked.slice(at, 256)
+        step = max(1, SCORES // len(rows))
+        for at in range(0, len(asked), step):
+            some = asked.slice(at, step)
             lowest, highest = windows_of(some["windows"].combine_chunks())
             scores = products(matrix(some["vector"]), vectors)
-            fits = (labels == some["label"].to_numpy()[:, None]) == same_label
-            fits &= (ids != some["id"].to_numpy()[:, None]) & (scores >= lowest.min(axis=1)[:, None])
+            fits = scores >= lowest.min(axis=1)[:, None]
+            fits &= (labels == some["label"].to_numpy()[:, None]) == same_label
             for number, own in enumerate(some["id"].to_pylist()):
                 places = np.flatnonzero(fits[number])
-                places = places[np.argsort(-scores[number, places], kind="stable")]
-                order = -scores[number, places]
+                places = places[ids[places] != own]
+                if not len(places):
+                    continue
+                values = scores[number, places].astype(np.int64)
+                order = np.argsort(-values, kind="stable")
+                places, values = places[order], values[order]
                 for window, (low, high) in enumerate(zip(lowest[number], highest[number])):
-                    first = np.searchsorted(order, -high)
-                    best = places[first:min(first + count, np.searchsorted(order, -low, side="right"))]
-                    found.append((np.full(len(best), own), np.full(len(best), window), ids[best], scores[number, best]))
+                    first = np.searchsorted(-values, -high)
+                    best = slice(first, min(first + count, np.searchsorted(-values, -low, side="right")))
+                    found.append((np.full(len(places[best]), own), np.full(len(places[best]), window),
+                                  ids[places[best]], values[best]))
     own, window, ids, scores = (np.concatenate(part) for part in zip(*found))
     return pa.table({"id": own, "window": window.astype(np.int32), "found": ids, "score": scores})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +82,18 @@ def test_odd_rows(spark):
     assert hard_negatives(frame.limit(0), F.lit(True)).count() == 0
     huge = spark.createDataFrame([(k, [1e30, 1e30], k % 2, 0, 0) for k in range(6)], SCHEMA)
     assert hard_negatives(huge, F.lit(True)).count() == 6 * 2 * 3
+
+
+def test_copies_of_anchors_leave_in_bounded_batches():
+    anchors = pa.RecordBatch.from_pydict({"id": list(range(256))})
+    number, block = np.divmod(np.arange(256 * 300), 300)
+    found = list(module.copied(anchors, number, block, block % 2))
+    assert max(batch.num_rows for batch in found) <= module.COPIES
+    assert [tuple(row.values()) for batch in found for row in batch.to_pylist()] == [
+        (n, b, b % 2) for n in range(256) for b in range(300)]
+
+
+def test_the_number_of_blocks_follows_the_rows_and_not_the_leaves():
+    blocks = module.blocks_of({leaf: 500 for leaf in range(2000)} | {2000: 250_000}, 100_000)
+    assert {block for block, _ in blocks.values()} == set(range(11)) and blocks[2000] == (10, 3)
+    assert all(parts == 1 for leaf, (_, parts) in blocks.items() if leaf < 2000)
