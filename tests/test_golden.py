@@ -298,3 +298,17 @@ def test_report_text_is_utc_whatever_the_session_zone(spark, tables):
     first = sorted(texts)[0].split("\n")
     assert first[0] == "=" * 26 and first[2] == "No.1:  item = 9  views = 1"
     assert first[3] == "=" * 27 and first[4:] == ["", "", ""]
+
+
+def test_running_lists_are_cut_after_sorting(spark):
+    from eventide.operators.arrival import keyed_running
+    from pyspark.sql import functions as F
+
+    rows = [(k % 2, k, None if k % 7 == 0 else [str(k), None][:k % 3]) for k in range(40)]
+    df = spark.createDataFrame(rows, "k int, seq long, v array<string>")
+    out = keyed_running(df, ["k"], ["seq"], [("all", "concat", F.col("v"))], rows_per_block=5)
+    for row in out.collect():
+        assert row["all"] == [x for k, seq, v in rows if k == row["k"] and seq <= row["seq"] for x in v or []]
+    # The plan is printed from its end: the lists join the rows after the last window.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Window")
