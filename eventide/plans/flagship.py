@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from eventide.operators.arrival import BLOCK, range_blocks
 from eventide.operators.ranking import top_n
 from eventide.operators.statemachines import RankingEntries, TopNChanges, ordered_scan
-from eventide.operators.windows import ms_to_ts, sliding_count_by_panes
+from eventide.operators.windows import (
+    contending_panes, counts_from_panes, ms_to_ts, pane_counts, sliding_count_by_panes)
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 3_600_000
@@ -46,10 +47,16 @@ def rank_windows(counts: DataFrame, key: str, n: int = TOP,
     return top_n(counts, ["window_end_ms"], [F.col(value).desc(), F.col(key).asc()], n)
 
 
+def rank_panes(panes: DataFrame, key: str, n: int = TOP) -> DataFrame:
+    """:func:`rank_windows` of views counted per ``key`` and pane."""
+    able = contending_panes(panes, key, WINDOW_MS, SLIDE_MS, n)
+    return rank_windows(counts_from_panes(able, [key], WINDOW_MS, SLIDE_MS, "views"), key, n)
+
+
 def hot_items(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
     """Top ``n`` viewed items per 1 h window sliding by 5 min."""
     views = page_views(read_table(spark, base_dir, "user_behavior"))
-    ranked = rank_windows(views_per_window(views, "item_id"), "item_id", n)
+    ranked = rank_panes(pane_counts(views, ["item_id"], "ts_ms", SLIDE_MS), "item_id", n)
     return ranked.select(ms_to_ts("window_end_ms").alias("window_end"),
                          "item_id", "views", F.col("rank").cast("int").alias("rank"))
 
@@ -59,7 +66,7 @@ def hot_categories(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFram
     without a category are left out."""
     views = page_views(read_table(spark, base_dir, "user_behavior")).where(
         F.col("category_id").isNotNull())
-    ranked = rank_windows(views_per_window(views, "category_id"), "category_id", n)
+    ranked = rank_panes(pane_counts(views, ["category_id"], "ts_ms", SLIDE_MS), "category_id", n)
     return ranked.select(ms_to_ts("window_end_ms").alias("window_end"),
                          "category_id", "views", F.col("rank").cast("int").alias("rank"))
 
