@@ -8,10 +8,13 @@ so it is *final* and is fed, in (event time, seq) order, to the pattern.
 State per key is the rows not yet final (bounded by the key's rate times the
 allowed delay) and the few final rows that a match could still begin with;
 a timer drops those once they are too old, so an idle key keeps no state.
+Keys are held in groups, as most have a row or two per batch: a call for each
+key would cost far more than its rows.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,6 +27,8 @@ from eventide.streaming.jobs import inclusive_delay
 # What a pattern does with a key's final rows: from the rows it kept, the new
 # final rows and the watermark to its results and the rows it keeps.
 Advance = Callable[[list[tuple], list[tuple], int], tuple[list[tuple], list[tuple]]]
+# A checkpoint belongs to this number.
+KEY_GROUPS = 1024
 
 
 def keyed_pattern(events: DataFrame, key: str, columns: list[str], delay_ms: int, keep_ms: int,
@@ -34,32 +39,44 @@ def keyed_pattern(events: DataFrame, key: str, columns: list[str], delay_ms: int
     position.  Rows up to and including ``delay_ms`` late take part.  Kept rows
     are looked at again ``keep_ms`` after the latest of them.
     """
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("_group")
+    # The key comes last, so ``advance`` finds the columns at their own places.
+    columns = [*columns, key]
     source = (events.withColumn("_time", F.timestamp_millis(columns[0]))
-              .withWatermark("_time", inclusive_delay(delay_ms)).select(key, *columns, "_time"))
+              .withWatermark("_time", inclusive_delay(delay_ms)).select(group, *columns, "_time"))
     kinds = dict(source.dtypes)
     row = "array<struct<" + ", ".join(f"{c}: {kinds[c]}" for c in columns) + ">>"
     names = [field.split()[0] for field in schema.split(", ")]
 
-    def step(group: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    def step(_: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         waiting, kept = ([[tuple(r) for r in rows] for rows in state.get] if state.exists else [[], []])
         if not state.hasTimedOut:
             for frame in frames:
                 values = frame[columns].astype(object)
                 waiting += [tuple(r) for r in values.where(values.notna(), None).values.tolist()]
         watermark = state.getCurrentWatermarkMs()
-        final = sorted((r for r in waiting if r[0] < watermark), key=lambda r: r[:2])
+        by_key = defaultdict(lambda: ([], []))
+        for r in kept:
+            by_key[r[-1]][0].append(r)
+        for r in sorted((r for r in waiting if r[0] < watermark), key=lambda r: r[:2]):
+            by_key[r[-1]][1].append(r)
         waiting = [r for r in waiting if r[0] >= watermark]
-        found, kept = advance(kept, final, watermark)
-        if waiting or kept:
+        found, kept, due = [], [], [r[0] for r in waiting]
+        for own, (before, final) in by_key.items():
+            results, rest = advance(before, final, watermark)
+            found += [(own, *r) for r in results]
+            if rest:
+                kept += rest
+                due.append(rest[-1][0] + keep_ms - 1)
+        if due:
             state.update((waiting, kept))
-            due = [r[0] for r in waiting] + ([kept[-1][0] + keep_ms - 1] if kept else [])
             state.setTimeoutTimestamp(max(min(due), watermark + 1))
         elif state.exists:
             state.remove()
         if found:
-            yield pd.DataFrame.from_records([(group[0], *r) for r in found], columns=names)
+            yield pd.DataFrame.from_records(found, columns=names)
 
-    return source.groupBy(key).applyInPandasWithState(
+    return source.groupBy("_group").applyInPandasWithState(
         step, schema, f"waiting {row}, kept {row}", "append", GroupStateTimeout.EventTimeTimeout)
 
 

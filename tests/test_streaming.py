@@ -304,3 +304,22 @@ def test_live_totals_and_changes_continue_a_history(spark, tmp_path, history):
     if not history:
         means = {r[0]: r[1] for r in every.groupBy("id").agg(F.avg("temperature")).collect()}
         assert {r.id: r.avg_temp for r in totals.apply_changes(found["changes"]).collect()} == pytest.approx(means)
+
+
+def _state_rows(query) -> int:
+    return query.recentProgress[0]["stateOperators"][0]["numRowsTotal"]
+
+
+def _first_batch(spark, tmp_path, table, rows, stream):
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    _land(spark, src, table, [rows])
+    query = (stream(read_stream_table(spark, src, table)).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
+
+
+def test_many_orders_share_state(spark, tmp_path):
+    orders = [(f"o{k}", "create", 1000, k) for k in range(3000)]
+    query = _first_batch(spark, tmp_path, "order_events", orders, patterns.order_timeouts_stream)
+    assert _state_rows(query) <= patterns.KEY_GROUPS
