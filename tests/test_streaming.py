@@ -323,3 +323,9 @@ def test_many_orders_share_state(spark, tmp_path):
     orders = [(f"o{k}", "create", 1000, k) for k in range(3000)]
     query = _first_batch(spark, tmp_path, "order_events", orders, patterns.order_timeouts_stream)
     assert _state_rows(query) <= patterns.KEY_GROUPS
+
+
+def test_many_users_share_state(spark, tmp_path):
+    users = [(f"u{k}", None, "fail", 1000, k) for k in range(3000)]
+    query = _first_batch(spark, tmp_path, "login_events", users, patterns.failures_stream)
+    assert _state_rows(query) <= patterns.KEY_GROUPS
