@@ -329,3 +329,16 @@ def test_many_users_share_state(spark, tmp_path):
     users = [(f"u{k}", None, "fail", 1000, k) for k in range(3000)]
     query = _first_batch(spark, tmp_path, "login_events", users, patterns.failures_stream)
     assert _state_rows(query) <= patterns.KEY_GROUPS
+
+
+def test_interval_join_state_is_kept_per_time_slice(spark, tmp_path, capsys):
+    c, b, out, ck = (str(tmp_path / n) for n in ("c", "b", "out", "ck"))
+    _land(spark, c, "page_clicks", [[("u", "700", "click", "p", 1)]])
+    _land(spark, b, "product_browses", [[("u", "650", "browse", "q", "1", 2)]])
+    query = jobs.interval_join_stream(read_stream_table(spark, c, "page_clicks"),
+                                      read_stream_table(spark, b, "product_browses"), out, ck
+                                      ).trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line)
+    assert "user_id" in join.split("]")[0] and "_bucket" in join.split("]")[0]
