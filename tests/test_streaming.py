@@ -342,3 +342,13 @@ def test_interval_join_state_is_kept_per_time_slice(spark, tmp_path, capsys):
     query.explain()
     join = next(line for line in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line)
     assert "user_id" in join.split("]")[0] and "_bucket" in join.split("]")[0]
+
+
+def test_live_rankings_keep_one_count_per_item_and_pane(spark, tmp_path):
+    views = [(1, item, 1, "pv", 3600 + item, item) for item in range(20)] * 3
+    for name, job in (("top", jobs.hot_items_stream), ("log", jobs.hot_items_changelog_stream)):
+        src, out, ck = (str(tmp_path / f"{name}-{n}") for n in ("src", "out", "ck"))
+        _land(spark, src, "user_behavior", [views])
+        _drain(job(read_stream_table(spark, src, "user_behavior"), out, ck))
+        kept = spark.read.option("recursiveFileLookup", True).parquet(f"{ck}/panes")
+        assert [tuple(r) for r in kept.groupBy("_pane", "_n").count().collect()] == [(3_600_000, 3, 20)]
