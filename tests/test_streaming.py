@@ -352,3 +352,18 @@ def test_live_rankings_keep_one_count_per_item_and_pane(spark, tmp_path):
         _drain(job(read_stream_table(spark, src, "user_behavior"), out, ck))
         kept = spark.read.option("recursiveFileLookup", True).parquet(f"{ck}/panes")
         assert [tuple(r) for r in kept.groupBy("_pane", "_n").count().collect()] == [(3_600_000, 3, 20)]
+
+
+def test_live_ranking_log_equals_batch(spark, tmp_path):
+    views = [(s, item, 1, "pv", t, s) for s, (item, t) in enumerate(
+        [(9, 100), (9, 200), (3, 400), (2, 4000), (1, 5000), (7, 9000), (7, 9100), (3, 12000)])]
+    batch_dir = str(tmp_path / "batch")
+    spark.createDataFrame(views, SCHEMAS["user_behavior"]).write.parquet(f"{batch_dir}/user_behavior.parquet")
+    columns = ["window_end", "entered", "row_num", "item_id", "icount"]
+    exp = flagship.hot_items_changelog(spark, batch_dir).select(*columns).collect()
+    src, out, ck = (str(tmp_path / n) for n in ("src", "out", "ck"))
+    for batch in (views[:4], views[4:], [(0, None, None, "pv", FAR_MS // 1000, 99)]):
+        _land(spark, src, "user_behavior", [batch])
+        _drain(jobs.hot_items_changelog_stream(read_stream_table(spark, src, "user_behavior"), out, ck))
+    got = jobs.read_batches(spark, out, columns).collect()
+    assert Counter(map(tuple, got)) == Counter(map(tuple, exp))
