@@ -8,14 +8,15 @@ category, as SQL text, and as a printable report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.arrival import BLOCK, range_blocks
+from eventide.operators.arrival import BLOCK, MAX_RANGES, range_blocks
 from eventide.operators.ranking import top_n
 from eventide.operators.statemachines import RankingEntries, TopNChanges, ordered_scan
 from eventide.operators.windows import (
-    contending_panes, counts_from_panes, ms_to_ts, pane_counts, sliding_count_by_panes)
+    contending_panes, counts_from_panes, leading_keys, ms_to_ts, of_keys, pane_counts, reaching_panes,
+    sliding_count_by_panes)
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 3_600_000
@@ -134,38 +135,58 @@ def hot_items_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return render_report(hot_items(spark, base_dir))
 
 
-def ranking_messages(counts: DataFrame, n: int = TOP) -> DataFrame:
+def entering_best(counts: DataFrame, n: int) -> DataFrame:
+    """Per window and block of ids, the best ``n`` items of all earlier blocks, as ``top``."""
+    group = ["window_end_ms", BLOCK]
+    best = top_n(counts, group, [F.col("views").desc(), F.col("item_id").asc()], n)
+    # Sorted by falling views, then by rising id.
+    entry = F.struct((-F.col("views")).alias("less"), F.col("item_id").alias("item"))
+    before = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return best.groupBy(*group).agg(F.collect_list(entry).alias("best")).select(
+        *group, F.slice(F.array_sort(F.flatten(F.collect_list("best").over(before))), 1, n).alias("top"))
+
+
+def ranking_messages(panes: DataFrame, n: int = TOP, closing: Column | None = None) -> DataFrame:
     """The add messages of a ranking that a window's items enter one by one.
 
-    ``counts`` holds the final ``views`` per ``item_id`` and ``window_end_ms``.
+    ``panes`` holds the views per item and pane, with the item's block of ids
+    (:func:`id_blocks`); ``closing`` is a condition on ``window_end_ms``.
     The items of a window enter by rising id; whenever one of the numbers 1 to
     ``n`` then holds another item, a message tells which and with how many views.
 
-    A window's items are cut into blocks of ids.  The best ``n`` of each block
-    are all that later blocks need to know, so the blocks are replayed side by
-    side, and only the items that can still enter the ranking take part.
+    The best ``n`` items of each block are all that later blocks need to know, so
+    the blocks are replayed side by side.  An item only takes part if it can beat
+    what the leading items of earlier blocks have, which is known before counts
+    are copied to the windows.
     """
-    blocked, _ = range_blocks(counts.select("window_end_ms", "item_id", "views"), "item_id")
+    def per_window(part: DataFrame) -> DataFrame:
+        counts = counts_from_panes(part, ["item_id", BLOCK], WINDOW_MS, SLIDE_MS, "views")
+        return counts if closing is None else counts.where(closing)
+
+    last = F.try_element_at("top", F.lit(n))["less"]
+    leaders = of_keys(panes, "item_id", leading_keys(panes, "item_id", BLOCK))
+    floors = entering_best(per_window(leaders), n).select(
+        "window_end_ms", BLOCK, F.coalesce(-last, F.lit(0)).alias("_floor"))
+    counts = per_window(reaching_panes(panes, "item_id", floors, WINDOW_MS, SLIDE_MS))
     group = ["window_end_ms", BLOCK]
-    best = top_n(blocked, group, [F.col("views").desc(), F.col("item_id").asc()], n)
-    # Sorted by falling views, then by rising id.
-    entry = F.struct((-F.col("views")).alias("less"), F.col("item_id").alias("item"))
-    before = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    entering = best.groupBy(*group).agg(F.collect_list(entry).alias("best")).select(
-        *group, F.slice(F.array_sort(F.flatten(F.collect_list("best").over(before))), 1, n).alias("top"))
-    rivals = blocked.join(entering, group).where(
-        (F.size("top") < n) | (-F.col("views") <= F.try_element_at("top", F.lit(n))["less"]))
+    rivals = counts.join(entering_best(counts, n), group).where((F.size("top") < n) | (-F.col("views") <= last))
     messages = ordered_scan(rivals, group, ["item_id"], lambda key: RankingEntries(key[0], n),
                             "window_end_ms long, entered long, row_num int, item_id long, icount long",
                             columns=["item_id", "views", "top"])
     return messages.select(ms_to_ts("window_end_ms").alias("window_end"), "entered", "row_num", "item_id", "icount")
 
 
+def id_blocks(rows: DataFrame) -> DataFrame:
+    """Rows with their item's block of ids; all items of the first block enter a
+    ranking, so it is a small share of them."""
+    return range_blocks(rows, "item_id", rows_per_block=1 << 62, min_blocks=MAX_RANGES)[0]
+
+
 def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
     """Every add message of the hot-items ranking as windows close, including
     numbers that a later item of the same window takes over."""
-    views = page_views(read_table(spark, base_dir, "user_behavior"))
-    return ranking_messages(views_per_window(views, "item_id"), n)
+    views = id_blocks(page_views(read_table(spark, base_dir, "user_behavior")).select("item_id", "ts_ms"))
+    return ranking_messages(pane_counts(views, ["item_id", BLOCK], "ts_ms", SLIDE_MS), n)
 
 
 def hot_items_view_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:

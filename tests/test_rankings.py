@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from eventide.operators.windows import contending_panes, pane_counts
 from eventide.plans import flagship
 
+from . import models
+
 
 @pytest.mark.parametrize("spread", [0.0, 1.5])
 def test_hot_items_leaves_out_only_rare_items(spark, spread):
@@ -26,3 +29,31 @@ def test_hot_items_leaves_out_only_rare_items(spark, spread):
     if spread:
         able = contending_panes(panes, "item_id", flagship.WINDOW_MS, flagship.SLIDE_MS, flagship.TOP)
         assert able.select("item_id").distinct().count() < panes.select("item_id").distinct().count() / 2
+
+
+def shop_log(folder, n: int = 12_000):
+    """A made-up log in which few items have most views; some rows are late or come twice."""
+    chance = random.Random(11)
+    ids = list(range(1, 301))
+    chance.shuffle(ids)
+    rows = []
+    for seq in range(n):
+        item = chance.choices(ids, [1 / (k + 1) ** 1.5 for k in range(len(ids))])[0]
+        at = seq - chance.choice([0, 0, 0, 30, 5000])
+        rows += [(seq % 9, item, None, chance.choice(["pv", "pv", "buy"]), 1_000_000 + at, seq)] * chance.choice([1, 1, 2])
+    log = pd.DataFrame(rows, columns=["user_id", "item_id", "category_id", "behavior", "ts", "seq"])
+    log["category_id"] = log["category_id"].astype("Int64")
+    log.to_parquet(folder / "user_behavior.parquet", index=False)
+    return log
+
+
+def window_ms(time) -> int:
+    return int(pd.Timestamp(time).value // 10**6)
+
+
+def test_changelog_copies_few_items_to_windows(spark, tmp_path, monkeypatch):
+    log, copied, copy = shop_log(tmp_path), [], flagship.counts_from_panes
+    monkeypatch.setattr(flagship, "counts_from_panes", lambda panes, *a: copied.append(panes) or copy(panes, *a))
+    found = flagship.hot_items_changelog(spark, str(tmp_path)).collect()
+    assert Counter((window_ms(r[0]), *r[1:]) for r in found) == Counter(models.ranking_entries(log))
+    assert copied[-1].select("item_id").distinct().count() < log["item_id"].nunique() / 2
