@@ -164,29 +164,52 @@ class OrderTimeout(KeyMachine):
         return out
 
 
+class Standings(KeyMachine):
+    """A window's top ``n`` at the start of each block, from the best items of the
+    blocks before; an item's later count replaces its earlier one."""
+
+    def __init__(self, window_end_ms: int, n: int, block: str):
+        self.window_end_ms, self.n, self.name = window_end_ms, n, block
+        self.block: int | None = None
+        self.best: dict[int, int] = {}
+
+    def row(self, r):
+        out = []
+        if r[self.name] != self.block:
+            self.block = r[self.name]
+            top = sorted(self.best.items(), key=lambda e: (-e[1], e[0]))[:self.n]
+            self.best = dict(top)
+            out = [{"window_end_ms": self.window_end_ms, self.name: self.block,
+                    "top": [{"c": count, "item": item} for item, count in top]}]
+        self.best[r["item_id"]] = r["c"]
+        return out
+
+
 class TopNChanges(KeyMachine):
-    """Keeps a group's top ``n`` of (item, running count) and reports an
-    add message for every rank whose (item, count) changes.  A ``carry``
-    row seeds the ranking that held before the group's first row."""
+    """Counts a group's items view by view, keeps the top ``n`` and reports an
+    add message for every rank whose (item, count) changes.  The row with a
+    ``top`` gives the ranking that held before the group's first view."""
 
     def __init__(self, key: tuple, n: int, key_names: tuple[str, ...]):
         self.key = dict(zip(key_names, key))
         self.n = n
+        self.counts: dict[int, int] = {}
         self.top: list[tuple[int, int]] = []   # (-count, item), best first
 
     def row(self, r):
-        if r["kind"] == "carry":
-            carried = [] if r["top"] is None else list(r["top"])
-            self.top = sorted((-e["c"], e["item"]) for e in carried)[: self.n]
+        if r["top"] is not None:
+            self.top = [(-e["c"], e["item"]) for e in r["top"]]
             return []
-        item, count = r["item_id"], r["views"]
+        item = r["item_id"]
+        count = self.counts[item] = self.counts.get(item, r["enter"]) + 1
         top = self.top
-        if len(top) == self.n and (-count, item) > top[-1] and all(e[1] != item for e in top):
+        # An item that is ranked already has grown, so it is not behind the last.
+        if len(top) == self.n and (-count, item) > top[-1]:
             return []
-        new = sorted([e for e in self.top if e[1] != item] + [(-count, item)])[: self.n]
+        new = sorted([e for e in top if e[1] != item] + [(-count, item)])[: self.n]
         out = []
         for rank, entry in enumerate(new, start=1):
-            if rank > len(self.top) or self.top[rank - 1] != entry:
+            if rank > len(top) or top[rank - 1] != entry:
                 out.append(dict(self.key, rank=rank, item_id=entry[1], views=-entry[0],
                                 seq=r["seq"]))
         self.top = new

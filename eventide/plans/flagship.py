@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from eventide.operators.arrival import BLOCK, MAX_RANGES, range_blocks
 from eventide.operators.ranking import top_n
-from eventide.operators.statemachines import RankingEntries, TopNChanges, ordered_scan
+from eventide.operators.statemachines import RankingEntries, Standings, TopNChanges, ordered_scan
 from eventide.operators.windows import (
-    contending_panes, counts_from_panes, leading_keys, ms_to_ts, of_keys, pane_counts, reaching_panes,
+    LEADERS, contending_panes, counts_from_panes, leading_keys, ms_to_ts, of_keys, pane_counts, reaching_panes,
     sliding_count_by_panes)
 from eventide.sources.tables import read_table
 
 WINDOW_MS = 3_600_000
 SLIDE_MS = 300_000
 TOP = 3
+# Arrivals that are replayed together.
+VIEWS_PER_BLOCK = 10_000
 
 
 def page_views(behavior: DataFrame) -> DataFrame:
@@ -189,71 +191,76 @@ def hot_items_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> Dat
     return ranking_messages(pane_counts(views, ["item_id", BLOCK], "ts_ms", SLIDE_MS), n)
 
 
+def views_by_block(panes: DataFrame) -> DataFrame:
+    """Views ``c`` per window and item up to the end of each block of arrivals,
+    and those before it (``enter``)."""
+    earlier = Window.partitionBy("window_end_ms", "item_id").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    return (panes.groupBy("window_end_ms", BLOCK, "item_id").agg(F.sum("_n").alias("_n"))
+            .withColumn("enter", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+            .withColumn("c", F.col("enter") + F.col("_n")))
+
+
+def standing_before(totals: DataFrame, n: int) -> DataFrame:
+    """The ranking ``top`` that each window has when a block of arrivals begins."""
+    group = ["window_end_ms", BLOCK]
+    best = top_n(totals, group, [F.col("c").desc(), F.col("item_id").asc()], n)
+    return ordered_scan(best, ["window_end_ms"], [BLOCK], lambda key: Standings(key[0], n, BLOCK),
+                        f"window_end_ms long, {BLOCK} int, top array<struct<c:bigint,item:bigint>>",
+                        columns=[BLOCK, "item_id", "c"])
+
+
 def hot_items_view_changelog(spark: SparkSession, base_dir: str, n: int = TOP) -> DataFrame:
     """Every add message of a ranking kept up to date view by view: after each
     view (in arrival order), each rank of each of its windows whose
     (item, views) changed, including ranks that later views replace.
 
-    Counts only grow, so the ranking after a stretch of rows is the top
-    ``n`` of (ranking before it) merged with (the stretch's own top ``n`` by
-    count at its end).  Per (window, block of arrival positions) those tops
-    are small summaries; merging the earlier ones gives every block the
-    ranking it starts from.  An item can only change a block's ranking if it
-    was ranked on entry or its count at the block's end beats the entering
-    ``n``-th entry (which only improves during the block); the other items'
-    events are dropped before the exact per-event counts are taken, and the
-    blocks are then replayed in parallel.
+    Counts only grow, so the ranking before a block of arrivals follows from the
+    best ``n`` of each earlier block, and the blocks are replayed in parallel.
+    An item can only change a block's ranking if its count at the block's end
+    reaches the ``n``-th place that held before the block.  The leading items
+    alone give a floor for that place.  Items with too few views around a pane
+    to reach it are left out before anything is copied to the windows.
     """
-    views = page_views(read_table(spark, base_dir, "user_behavior"))
-    exploded = views.select("item_id", "seq", F.explode(F.sequence(
-        F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + SLIDE_MS,
-        F.col("ts_ms") - F.pmod("ts_ms", F.lit(SLIDE_MS)) + WINDOW_MS,
-        F.lit(SLIDE_MS))).alias("window_end_ms"))
-    blocked, _ = range_blocks(exploded, "seq")
+    views = page_views(read_table(spark, base_dir, "user_behavior")).select("item_id", "seq", "ts_ms")
+    # Any item may rank when a window has just begun, so blocks are short.
+    blocked, _ = range_blocks(views, "seq", VIEWS_PER_BLOCK)
+    panes = pane_counts(blocked, ["item_id", BLOCK], "ts_ms", SLIDE_MS)
     grp = ["window_end_ms", BLOCK]
-    # Views per (window, block, item) and the item's count entering the block.
-    earlier_blocks = Window.partitionBy("window_end_ms", "item_id").orderBy(BLOCK) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    totals = (blocked.groupBy(*grp, "item_id").agg(F.count(F.lit(1)).alias("bt"))
-              .withColumn("enter", F.coalesce(F.sum("bt").over(earlier_blocks), F.lit(0)))
-              .withColumn("c", F.col("enter") + F.col("bt")))
-    best = top_n(totals, grp, [F.col("c").desc(), F.col("item_id").asc()], n)
-    tops = best.groupBy(*grp).agg(F.collect_list(F.struct(
-        F.col("c"), F.col("item_id").alias("item"))).alias("top"))
-    earlier = Window.partitionBy("window_end_ms").orderBy(BLOCK).rowsBetween(
-        Window.unboundedPreceding, -1)
-    merged = F.flatten(F.collect_list("top").over(earlier))
-    # Keep each item's highest count, then the n best (count desc, item asc).
-    by_item = F.array_sort(F.transform(merged, lambda e: F.struct(
-        e["item"].alias("item"), (-e["c"]).alias("nc"))))
-    firsts = F.filter(by_item, lambda e, i: (i == 0) | (e["item"] != by_item[i - 1]["item"]))
-    entering = F.slice(F.array_sort(F.transform(firsts, lambda e: F.struct(
-        e["nc"].alias("nc"), e["item"].alias("item")))), 1, n)
-    carry = tops.select(*grp, F.transform(entering, lambda e: F.struct(
-        (-e["nc"]).alias("c"), e["item"].alias("item"))).alias("top"))
-    # Items that may touch the ranking during the block.
-    top_col = F.coalesce(F.col("top"), F.array().cast("array<struct<c:bigint,item:bigint>>"))
-    last = F.try_element_at(top_col, F.lit(-1))
-    may_rank = (F.exists(top_col, lambda e: e["item"] == F.col("item_id"))
-                | (F.size(top_col) < n)
-                | (F.col("c") > last["c"])
-                | ((F.col("c") == last["c"]) & (F.col("item_id") < last["item"])))
-    active = (totals.join(carry, grp, "left").where(may_rank)
-              .select(*grp, "item_id", "enter"))
-    within = Window.partitionBy(*grp, "item_id").orderBy("seq")
-    counted = (blocked.join(active, [*grp, "item_id"])
-               .withColumn("views", F.col("enter") + F.row_number().over(within)))
-    events = (counted.select(*grp, "item_id", "views", "seq", F.lit("row").alias("kind"),
-                             F.lit(None).cast("array<struct<c:bigint,item:bigint>>").alias("top"))
-              .unionByName(carry.select(*grp, F.lit(None).cast("bigint").alias("item_id"),
-                                        F.lit(None).cast("bigint").alias("views"),
-                                        F.lit(-1).cast("bigint").alias("seq"),
-                                        F.lit("carry").alias("kind"), "top")))
-    changes = ordered_scan(events, grp, ["seq", "views"],
+    ends = F.sequence(F.col("_pane") + SLIDE_MS, F.col("_pane") + WINDOW_MS, F.lit(SLIDE_MS))
+
+    led = of_keys(panes, "item_id", leading_keys(panes, "item_id", F.pmod("item_id", F.lit(LEADERS))))
+    floors = standing_before(views_by_block(led.withColumn("window_end_ms", F.explode(ends))), n).where(
+        F.size("top") == n).select(
+        BLOCK, F.struct("window_end_ms", F.element_at("top", n)["c"].alias("floor")).alias("floor"),
+        F.explode(F.sequence(F.col("window_end_ms") - WINDOW_MS, F.col("window_end_ms") - SLIDE_MS,
+                             F.lit(SLIDE_MS))).alias("_pane")).groupBy("_pane", BLOCK).agg(
+        F.collect_list("floor").alias("floors"))
+    # No window that holds the pane has more of the item's views than these.
+    near = F.sum("_n").over(Window.partitionBy("item_id").orderBy("_pane").rangeBetween(
+        SLIDE_MS - WINDOW_MS, WINDOW_MS - SLIDE_MS))
+    beyond = F.transform(F.filter("floors", lambda f: f["floor"] > F.col("near")), lambda f: f["window_end_ms"])
+    able = panes.withColumn("near", near).join(floors, ["_pane", BLOCK], "left").select(
+        "item_id", BLOCK, "_n", F.explode(F.array_except(ends, F.coalesce(beyond, F.array().cast("array<bigint>"))))
+        .alias("window_end_ms"))
+
+    totals = views_by_block(able)
+    carry = standing_before(totals, n)
+    last = F.try_element_at("top", F.lit(n))
+    may_rank = ((F.size("top") < n) | (F.col("c") > last["c"])
+                | ((F.col("c") == last["c"]) & (F.col("item_id") <= last["item"])))
+    active = totals.join(carry, grp).where(may_rank).groupBy(BLOCK, "item_id").agg(
+        F.collect_list(F.struct("window_end_ms", "enter")).alias("windows"))
+    own = F.filter("windows", lambda w: (w["window_end_ms"] > F.col("ts_ms"))
+                   & (w["window_end_ms"] <= F.col("ts_ms") + WINDOW_MS))
+    events = blocked.join(active, [BLOCK, "item_id"]).select(BLOCK, "item_id", "seq", F.inline(own)).select(
+        *grp, "item_id", "enter", "seq", F.lit(None).cast("array<struct<c:bigint,item:bigint>>").alias("top"))
+    start = carry.select(*grp, F.lit(0).cast("long").alias("item_id"), F.lit(0).cast("long").alias("enter"),
+                         F.lit(-1).cast("long").alias("seq"), "top")
+    changes = ordered_scan(events.unionByName(start), grp, ["seq", "item_id"],
                            lambda k: TopNChanges(k, n, ("window_end_ms", BLOCK)),
                            f"window_end_ms long, {BLOCK} int, rank int, item_id long, "
                            "views long, seq long",
-                           columns=["kind", "item_id", "views", "seq", "top"])
+                           columns=["item_id", "enter", "seq", "top"])
     return changes.select(ms_to_ts("window_end_ms").alias("window_end"), "rank", "item_id",
                           "views", "seq")
 

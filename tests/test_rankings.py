@@ -57,3 +57,13 @@ def test_changelog_copies_few_items_to_windows(spark, tmp_path, monkeypatch):
     found = flagship.hot_items_changelog(spark, str(tmp_path)).collect()
     assert Counter((window_ms(r[0]), *r[1:]) for r in found) == Counter(models.ranking_entries(log))
     assert copied[-1].select("item_id").distinct().count() < log["item_id"].nunique() / 2
+
+
+def test_view_changelog_copies_few_items_to_windows(spark, tmp_path, monkeypatch):
+    log, copied, totals = shop_log(tmp_path), [], flagship.views_by_block
+    monkeypatch.setattr(flagship, "VIEWS_PER_BLOCK", 200)
+    monkeypatch.setattr(flagship, "views_by_block", lambda panes: copied.append(panes) or totals(panes))
+    found = flagship.hot_items_view_changelog(spark, str(tmp_path)).collect()
+    assert Counter((window_ms(r[0]), *r[1:]) for r in found) == Counter(models.hot_items_changes(log))
+    # Twelve windows hold each view.
+    assert copied[-1].agg({"_n": "sum"}).first()[0] < 12 * (log["behavior"] == "pv").sum() * 0.9
