@@ -312,3 +312,15 @@ def test_running_lists_are_cut_after_sorting(spark):
     # The plan is printed from its end: the lists join the rows after the last window.
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Window")
+
+
+def test_keyed_scans_take_tasks_by_row_count(spark):
+    from eventide.operators.arrival import keyed_lag, keyed_running
+    from pyspark.sql import functions as F
+    # All rows share one order value, so there is one block.
+    df = spark.range(4000).select(F.col("id").cast("string").alias("k"), F.lit(7).alias("at"), F.lit(1).alias("v"))
+    for out in (keyed_running(df, ["k"], ["at"], [("s", "sum", F.col("v"))], rows_per_block=100),
+                keyed_lag(df, ["k"], ["at"], "at", F.col("v"), 1, rows_per_block=100).withColumn("s", F.lit(1))):
+        tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("s")).collect()
+        assert sum(r[1] for r in tasks) == sum(r[2] for r in tasks) == 4000
+        assert max(r[1] for r in tasks) < 400
