@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from eventide.plans import (
-    clicks, flagship, lateness, patterns, progress, running, sensors, text, timers)
+    clicks, flagship, lateness, patterns, progress, reports, running, sensors, text, timers)
 from eventide.sources.tables import SCHEMAS
 
 
@@ -324,3 +324,13 @@ def test_keyed_scans_take_tasks_by_row_count(spark):
         tasks = out.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("s")).collect()
         assert sum(r[1] for r in tasks) == sum(r[2] for r in tasks) == 4000
         assert max(r[1] for r in tasks) < 400
+
+
+def test_visits_put_half_hours_in_order_not_rows(spark, tables):
+    # Made-up log: item 5 is viewed in two half hours of one visit, and a copy arrives late.
+    rows = [(1, 5, 1, "pv", 0, 1), (1, 5, 1, "pv", 1800, 2), (1, 6, 1, "buy", 1900, 3), (1, 7, None, "PV", 3700, 4),
+            (1, 5, 1, "pv", 5501, 5), (2, 5, 1, "cart", 1799, 6), (2, 5, 1, "buy", 3600, 7), (1, 5, 1, "pv", 1800, 2)]
+    visits = reports.shop_visits(spark, tables(user_behavior=rows))
+    assert Counter(map(tuple, visits.collect())) == Counter([
+        (1, 0, 3700, 4, 2, 1, 1), (1, 5501, 5501, 1, 1, 1, 0), (2, 1799, 1799, 1, 0, 0, 0), (2, 3600, 3600, 1, 0, 0, 1)])
+    assert "seq ASC" not in visits._jdf.queryExecution().toString()
