@@ -3,99 +3,96 @@
 Switch commands and readings of a sensor meet in one stateful operator.  A
 reading waits until the watermark has passed it: from then on no command that
 could still open or close its gate can arrive in time.
+
+Readings far outnumber commands.  So a sensor's readings are shared out among
+several groups, each of which gets all of its commands, and a busy sensor takes
+many tasks.  A group holds many sensors and handles them in one call.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.streaming.jobs import inclusive_delay
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-READING = ["seq", "timestamp", "temperature"]
 RESULT = "seq long, id string, timestamp long, temperature double"
-
-
-def open_at(times: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
-    """Whether the gate is open for readings at ``times``; the other two are sorted.
-
-    The last move before the reading decides: at equal times opens come first,
-    then readings, then closes.
-    """
-    never = np.iinfo(np.int64).min
-    opened = np.append(never, opens)[np.searchsorted(opens, times, side="right")]
-    closed = np.append(never, closes)[np.searchsorted(closes, times, side="left")]
-    return opened > closed
-
-
-def still_needed(moves: np.ndarray, watermark: int) -> np.ndarray:
-    """The sorted ``moves`` that can decide about readings after ``watermark``."""
-    return moves[max(0, np.searchsorted(moves, watermark, side="right") - 1):]
-
-
-class GateKeeper(StatefulProcessor):
-    """Waiting readings and the moves of one sensor's gate."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "seq long, timestamp long, temperature double")
-        self.opens = handle.getListState("opens", "at long")
-        self.closes = handle.getListState("closes", "at long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        due = []
-        for frame in rows:
-            readings, switches = frame[frame["duration_ms"].isna()], frame[frame["duration_ms"].notna()]
-            if len(readings):
-                values = readings[READING].astype(object)
-                self.waiting.appendList([tuple(r) for r in values.where(values.notna(), None).values.tolist()])
-                due.append(int(readings["timestamp"].min()))
-            if len(switches):
-                ends = (switches["timestamp"] + switches["duration_ms"]).astype("int64")
-                self.opens.appendList([(int(t),) for t in switches["timestamp"]])
-                self.closes.appendList([(int(t),) for t in ends])
-                # Once all gates have closed, nothing of them needs to be kept.
-                due.append(int(ends.max()))
-        for time in due:
-            self.handle.registerTimer(max(time, timerValues.getCurrentWatermarkInMs()) + 1)
-        yield pd.DataFrame()
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        opens, closes = (np.sort(np.array([r[0] for r in moves.get()], dtype=np.int64))
-                         for moves in (self.opens, self.closes))
-        rows = list(self.waiting.get())
-        final = [r for r in rows if r[1] <= watermark]
-        rest = [r for r in rows if r[1] > watermark]
-        if final:
-            passing = open_at(np.array([r[1] for r in final]), opens, closes)
-            found = [(r[0], key[0], r[1], r[2]) for r, passes in zip(final, passing) if passes]
-            if found:
-                yield pd.DataFrame(found, columns=["seq", "id", "timestamp", "temperature"])
-        self._keep(self.waiting, rest)
-        if rest:
-            self.handle.registerTimer(min(r[1] for r in rest) + 1)
-        opens, closes = still_needed(opens, watermark), still_needed(closes, watermark)
-        if len(opens) and len(closes) and opens[-1] <= closes[-1] <= watermark:
-            opens = closes = opens[:0]
-        self._keep(self.opens, [(int(t),) for t in opens])
-        self._keep(self.closes, [(int(t),) for t in closes])
-
-    @staticmethod
-    def _keep(state, rows: list[tuple]) -> None:
-        if rows:
-            state.put(rows)
-        else:
-            state.clear()
-
-    def close(self) -> None:
-        pass
+READING = ["seq", "id", "timestamp", "temperature"]
+# A checkpoint belongs to these numbers.
+SENSOR_GROUPS = 64
+SHARES = 8
+# At equal times opens come first, then readings, then closes.
+OPENS, READS, CLOSES = range(3)
+
+
+def place(times: pd.Series, kind: int) -> pd.Series:
+    """Where a move or reading stands in the order that decides about gates."""
+    return 3 * times + kind
+
+
+def gate_moves(switches: pd.DataFrame) -> pd.DataFrame:
+    """The moves of the gates: each switch opens one and later closes it."""
+    ends = switches["timestamp"] + switches["duration_ms"]
+    return pd.concat([pd.DataFrame({"id": switches["id"], "place": place(at, kind), "open": kind == OPENS})
+                      for at, kind in ((switches["timestamp"], OPENS), (ends, CLOSES))])
+
+
+def passing(readings: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+    """The readings whose sensor's last move before them opened the gate; ``moves`` are sorted."""
+    placed = readings.assign(place=place(readings["timestamp"], READS)).sort_values("place")
+    return placed[pd.merge_asof(placed, moves, on="place", by="id")["open"].eq(True).to_numpy()][READING]
+
+
+def still_needed(moves: pd.DataFrame, watermark: int) -> pd.DataFrame:
+    """The sorted ``moves`` that can decide about readings after ``watermark``:
+    those to come, and the last one of each gate that is open."""
+    past = moves["place"] <= place(watermark, CLOSES)
+    last = moves[past].drop_duplicates("id", keep="last")
+    return pd.concat([last[last["open"]], moves[~past]])
+
+
+def packed(frame: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(frame, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_all().to_pandas()
+
+
+def keep_gates(_: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """The readings of one group that are final and pass; the others wait in ``state``."""
+    waiting, moves = ([unpacked(bytes(part))] if part else [] for part in (state.get if state.exists else (None, None)))
+    if not state.hasTimedOut:
+        for frame in frames:
+            waiting.append(frame.loc[~frame["switch"], READING])
+            moves.append(gate_moves(frame[frame["switch"]]))
+    readings = pd.concat([w for w in waiting if len(w)] or [pd.DataFrame(columns=READING)])
+    gates = [m for m in moves if len(m)]
+    watermark = state.getCurrentWatermarkMs()
+    final = readings["timestamp"] <= watermark
+    rest, moves = readings[~final], None
+    if gates:
+        moves = pd.concat(gates).sort_values("place")
+        if final.any():
+            yield passing(readings[final], moves)
+        moves = still_needed(moves, watermark)
+    # Once all gates have closed, nothing of them needs to be kept.
+    due = rest["timestamp"].min() if len(rest) else moves["place"].max() // 3 if moves is not None and len(moves) else None
+    if due is not None:
+        state.update(tuple(packed(f) if f is not None and len(f) else None for f in (rest, moves)))
+        state.setTimeoutTimestamp(max(int(due) - 1, watermark, 1))
+    elif state.exists:
+        state.remove()
 
 
 def control_gate_stream(readings: DataFrame, switches: DataFrame, delay_ms: int = 600_000) -> DataFrame:
@@ -103,16 +100,20 @@ def control_gate_stream(readings: DataFrame, switches: DataFrame, delay_ms: int
 
     Gates follow the rules of :func:`eventide.plans.patterns.gate`.  Readings and
     commands up to and including ``delay_ms`` late take part; later ones may be
-    lost.  Switches the session to the state store that such operators need.
+    lost.  Switches the session to a state store that keeps waiting readings on disk.
     """
     readings.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    group = F.pmod(F.xxhash64("id"), F.lit(SENSOR_GROUPS)) * SHARES
 
     def timed(feed: DataFrame) -> DataFrame:
         return (feed.withColumn("at", F.timestamp_millis("timestamp"))
                 .withWatermark("at", inclusive_delay(delay_ms)))
 
-    moves = switches.where("duration_ms is not null").select(
-        "id", "seq", F.col("ts").alias("timestamp"), F.lit(None).cast("double").alias("temperature"), "duration_ms")
-    rows = readings.select("id", *READING, F.lit(None).cast("long").alias("duration_ms"))
-    return timed(rows).union(timed(moves.select(*rows.columns))).groupBy("id").transformWithStateInPandas(
-        statefulProcessor=GateKeeper(), outputStructType=RESULT, outputMode="append", timeMode="EventTime")
+    rows = readings.select((group + F.pmod(F.xxhash64("seq"), F.lit(SHARES))).alias("_group"), *READING,
+                           F.lit(0).cast("long").alias("duration_ms"), F.lit(False).alias("switch"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    moves = switches.where("duration_ms is not null").select("*", shares.alias("_share")).select(
+        (group + F.col("_share")).alias("_group"), "seq", "id", F.col("ts").alias("timestamp"),
+        F.lit(None).cast("double").alias("temperature"), "duration_ms", F.lit(True).alias("switch"))
+    return timed(rows).union(timed(moves)).groupBy("_group").applyInPandasWithState(
+        keep_gates, RESULT, "waiting binary, moves binary", "append", GroupStateTimeout.EventTimeTimeout)

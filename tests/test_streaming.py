@@ -274,6 +274,18 @@ def test_gate_on_two_live_feeds(spark, tmp_path):
     assert 20 < len(expected) < 180
 
 
+def test_readings_of_a_busy_sensor_pass_the_gate_in_several_tasks(spark, tmp_path):
+    src, src2, out, ck = (str(tmp_path / n) for n in ("src", "src2", "out", "ck"))
+    _land(spark, src, "sensor_readings", [[("busy", 1000 + k, 20.0, k) for k in range(300)], [("end", FAR_MS, None, 1000)]])
+    _land(spark, src2, "sensor_switches", [[("busy", 99, 1100, 1)], [("end", 0, FAR_MS, 1000)]])
+    live = gate.control_gate_stream(read_stream_table(spark, src, "sensor_readings"),
+                                    read_stream_table(spark, src2, "sensor_switches"))
+    _drain(live.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck))
+    passed = spark.read.parquet(out).where("id = 'busy'")
+    assert sorted(r["timestamp"] for r in passed.collect()) == list(range(1100, 1200))
+    assert passed.select(F.input_file_name()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("history", [0, 70, 200])
 def test_live_totals_and_changes_continue_a_history(spark, tmp_path, history):
     rng = random.Random(history)
