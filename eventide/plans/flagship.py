hot_items_sql: count views per 5 minutes before copying them to windows

Symptom: The query spills on large logs, as each task holds a count for every item in each of its 12 windows.
Evidence: On 4.5 million log rows, 20.3 million counts were shuffled (202 MB) and one task held up to 336 MB; nothing spilled yet at this size.
Fix: The SQL counts views per item and 5 minutes first, and copies only the counts of items that can reach a window's first three places.
Effect: at 1 GB of input CPU 912 -> 250 s, shuffle 2.39 -> 0.58 GB, spill 2.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 50 -> 7 s, peak JVM execution memory of a task 1007 -> 235 MB; at 6 GB of input CPU 4636 -> 830 s, shuffle 13.20 -> 3.40 GB, spill 11.72 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 1242 -> 772 MB; with hot keys, at 1 GB of input CPU 832 -> 199 s, shuffle 2.02 -> 0.50 GB, spill 1.71 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 44 -> 6 s, peak JVM execution memory of a task 1007 -> 235 MB.

@@ -83,16 +83,61 @@ def sliding_item_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # The ranking as one SQL statement over a registered view with an event-time
 # column.  Spark's window(ts, size, slide) takes the size first.
+#
+# Views are counted per item and 5 minutes (a pane) before they are copied to the
+# 12 windows that hold a pane, and only for items that can be ranked: the leading
+# items of each pane give a number of views that a window's third place has at
+# least, and an item with that many has a twelfth of them in one of its panes.
+# With panes known not to be null, all uses of them share one scan and count.
 HOT_ITEMS_SQL_TEXT = """
+WITH panes AS (
+  SELECT item_id, window.start AS pane, COUNT(*) AS views
+  FROM {view}
+  GROUP BY item_id, window(ts, '5 minutes')
+  HAVING pane IS NOT NULL
+),
+leaders AS (
+  SELECT DISTINCT MAX_BY(item_id, views) AS item_id
+  FROM panes
+  GROUP BY pane, PMOD(HASH(item_id), 32)
+),
+third_places AS (
+  SELECT window_end, CASE WHEN COUNT(*) = 3 THEN MIN(icount) ELSE 0 END AS least
+  FROM (
+    SELECT window_end, icount,
+           ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY icount DESC) AS row_num
+    FROM (
+      SELECT item_id, window.end AS window_end, SUM(views) AS icount
+      FROM panes LEFT SEMI JOIN leaders ON panes.item_id <=> leaders.item_id
+      GROUP BY item_id, window(pane, '1 hour', '5 minutes')
+    )
+  )
+  WHERE row_num <= 3
+  GROUP BY window_end
+),
+pane_floors AS (
+  SELECT pane, MIN(least) AS least
+  FROM (
+    SELECT least, EXPLODE(SEQUENCE(window_end - INTERVAL 1 HOUR, window_end - INTERVAL 5 MINUTES,
+                                   INTERVAL 5 MINUTES)) AS pane
+    FROM third_places
+  )
+  GROUP BY pane
+),
+contenders AS (
+  SELECT DISTINCT item_id
+  FROM panes JOIN pane_floors USING (pane)
+  WHERE views * 12 >= least
+)
 SELECT item_id, icount, window_end, CAST(row_num AS INT) AS row_num
 FROM (
   SELECT item_id, icount, window_end,
          ROW_NUMBER() OVER (PARTITION BY window_end
                             ORDER BY icount DESC, item_id ASC) AS row_num
   FROM (
-    SELECT item_id, window.end AS window_end, COUNT(*) AS icount
-    FROM {view}
-    GROUP BY item_id, window(ts, '1 hour', '5 minutes')
+    SELECT item_id, window.end AS window_end, SUM(views) AS icount
+    FROM panes LEFT SEMI JOIN contenders ON panes.item_id <=> contenders.item_id
+    GROUP BY item_id, window(pane, '1 hour', '5 minutes')
   )
 )
 WHERE row_num <= 3

@@ -10,6 +10,7 @@ import pytest
 
 from eventide.operators.windows import contending_panes, pane_counts
 from eventide.plans import flagship
+from eventide.sources.tables import SCHEMAS
 
 from . import models
 
@@ -67,3 +68,23 @@ def test_view_changelog_copies_few_items_to_windows(spark, tmp_path, monkeypatch
     assert Counter((window_ms(r[0]), *r[1:]) for r in found) == Counter(models.hot_items_changes(log))
     # Twelve windows hold each view.
     assert copied[-1].agg({"_n": "sum"}).first()[0] < 12 * (log["behavior"] == "pv").sum() * 0.9
+
+
+@pytest.mark.parametrize("spread", [0.0, 1.5])
+def test_ranking_in_sql_copies_pane_counts_to_windows(spark, tmp_path, spread):
+    chance = random.Random(5)
+    ids = [None, *range(200)]
+    rows = [(chance.choices(ids, [1 / (k + 1) ** spread for k in range(len(ids))])[0], chance.choice(["pv", "pv", "buy", None]),
+             chance.choice([None, *[chance.randrange(-5000, 9000)] * 20])) for _ in range(3000)]
+    # Few items in the last windows, and rows that come twice.
+    rows += [(7, "pv", 90_000), (None, "pv", 90_100), *rows[:500]]
+    log = spark.createDataFrame([(1, item, None, kind, at, seq) for seq, (item, kind, at) in enumerate(rows)],
+                                SCHEMAS["user_behavior"])
+    log.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    got = flagship.hot_items_sql(spark, str(tmp_path))
+    views = flagship.page_views(log).where("ts_ms is not null")
+    exp = flagship.rank_windows(flagship.views_per_window(views, "item_id"), "item_id").select(
+        "item_id", "views", flagship.ms_to_ts("window_end_ms"), "rank")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, exp.collect()))
+    # What is copied to the windows has been counted before.
+    assert "Aggregate" in got._jdf.queryExecution().optimizedPlan().toString().rsplit("Expand", 1)[1]
