@@ -24,17 +24,26 @@ NEVER = -(1 << 62)
 OPEN = "id string, start_ms long, rows long, emitted long"
 
 
+def arrivals(readings: DataFrame, reached_ms: int | None = None, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Readings that have a time, each with the watermark it ``met``.
+
+    ``reached_ms``, the largest time seen, carries on from earlier readings.
+    """
+    timed = prefix_max(readings.select("id", "timestamp", "seq").where("timestamp is not null"),
+                       "seq", "timestamp", "_top", inclusive=False)
+    return timed.withColumn("met", F.greatest("_top", F.lit(reached_ms).cast("long")) - delay_ms).drop("_top")
+
+
 def window_counts(readings: DataFrame, before: DataFrame | None = None, reached_ms: int | None = None,
                   size_ms: int = SIZE_MS, delay_ms: int = DELAY_MS) -> DataFrame:
     """One row per sensor and window, with its ``events``: ``(seq, final, count)`` by rising ``seq``.
 
     ``before`` (``OPEN``) and ``reached_ms``, the largest time seen, carry on
-    from earlier rows.  Rows whose window has closed are dropped.
+    from earlier rows.  Rows whose window has closed are dropped.  Readings that
+    already hold the watermark they ``met`` (:func:`arrivals`) are taken as they are.
     """
-    timed = prefix_max(readings.select("id", "timestamp", "seq").where("timestamp is not null"),
-                       "seq", "timestamp", "_top", inclusive=False)
-    met = F.greatest("_top", F.lit(reached_ms).cast("long")) - delay_ms
-    rows = timed.withColumn("met", met).withColumn("second", F.coalesce(F.floor(F.col("met") / TICK_MS), F.lit(NEVER)))
+    arrived = readings if "met" in readings.columns else arrivals(readings, reached_ms, delay_ms)
+    rows = arrived.withColumn("second", F.coalesce(F.floor(F.col("met") / TICK_MS), F.lit(NEVER)))
     rows = rows.withColumn("start_ms", tumbling_start_ms("timestamp", size_ms))
 
     # An arrival counts a row that came no later: exactly those rows met an earlier second.

@@ -41,12 +41,15 @@ def early_results_event_time_stream(readings: DataFrame, out_dir: str, state_dir
     def run(batch: DataFrame, batch_id: int) -> None:
         before = states.read(batch.sparkSession, batch_id - 1)
         reached = before.agg(F.max("reached")).first()[0]
-        windows = early.window_counts(batch, before.where("start_ms is not null").drop("reached"), reached).persist()
+        # Counts, moves of the watermark and the clock all read the arrivals.
+        arrived = early.arrivals(batch, reached).persist()
+        windows = early.window_counts(arrived, before.where("start_ms is not null").drop("reached"), reached).persist()
         try:
             write_batch(early.emissions(windows), out_dir, batch_id)
-            states.write(with_clock(early.still_open(windows), furthest(batch, "timestamp", reached)), batch_id)
+            states.write(with_clock(early.still_open(windows), furthest(arrived, "timestamp", reached)), batch_id)
         finally:
             windows.unpersist()
+            arrived.unpersist()
 
     return readings.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 

@@ -379,3 +379,21 @@ def test_live_ranking_log_equals_batch(spark, tmp_path):
         _drain(jobs.hot_items_changelog_stream(read_stream_table(spark, src, "user_behavior"), out, ck))
     got = jobs.read_batches(spark, out, columns).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, exp))
+
+
+def test_live_early_counts_share_the_arrivals_of_a_batch(spark, tmp_path):
+    from eventide.streaming import early
+
+    rows = [("a", 95_000 + 700 * seq, 1.0, seq) for seq in range(50)]
+    _land(spark, str(tmp_path / "in"), "sensor_readings", [rows])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(tables):
+        for table in tables:
+            read.add(len(table))
+            yield table
+    readings = read_stream_table(spark, str(tmp_path / "in"), "sensor_readings").mapInPandas(
+        counted, SCHEMAS["sensor_readings"])
+    _drain(early.early_results_event_time_stream(readings, *[str(tmp_path / d) for d in ("out", "state", "ck")]))
+    # The watermark needs the row count, the largest time of each block, and the rows.
+    assert read.value <= 4 * len(rows)
