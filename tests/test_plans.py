@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import clicks, flagship, lateness, patterns, running, sensors, text
+from eventide.plans import clicks, flagship, lateness, patterns, reports, running, sensors, text
 
 NATIVE = [
     flagship.hot_items, flagship.hot_items_sql, flagship.hot_categories,
@@ -41,3 +41,19 @@ def test_flagship_scan_is_pruned_and_filtered(spark, data_dir):
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in plan
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_sensor_history_parses_each_line_once(spark, data_dir, monkeypatch):
+    read, load = spark.sparkContext.accumulator(0), reports.read_table
+
+    def counted(tables):
+        for table in tables:
+            read.add(len(table))
+            yield table
+
+    def read_table(spark, base_dir, name):
+        rows = load(spark, base_dir, name)
+        return rows.mapInPandas(counted, rows.schema) if name == "sensor_lines" else rows
+    monkeypatch.setattr(reports, "read_table", read_table)
+    reports.sensor_history(spark, f"{data_dir}/sf0.001")
+    assert read.value == load(spark, f"{data_dir}/sf0.001", "sensor_lines").count()
